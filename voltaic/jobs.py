@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltaic.plans import energy
-from voltaic.sources.sinks import publish
+from voltaic.plans import advice, audits, demand, energy, reports
+from voltaic.sources.sinks import publish, run_timestamp
 from voltaic.sources.tables import Tables
 
 
@@ -60,3 +60,115 @@ def deployment_targets(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     scores = energy.score_chain(t.indicators, t.climate, t.displacement)
     return publish(energy.deployment_targets(scores), "deployment_targets")
+
+
+def _scores_and_targets(t: Tables):
+    scores = energy.score_chain(t.indicators, t.climate, t.displacement)
+    return scores, energy.deployment_targets(scores)
+
+
+# ---------------------------------------------------------------------------
+# Advice
+
+
+def recommendation_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Branch of each advice rule and the value its sentence shows, per target."""
+    scores, targets = _scores_and_targets(_tables(spark, root))
+    return advice.recommendation_rules(advice.backfill_from_latest(targets, scores))
+
+
+def deployment_recommendations_frame(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
+    """Targets with filled-in indicators and written advice, stamped with the run time."""
+    scores, targets = _scores_and_targets(_tables(spark, root))
+    return advice.deployment_recommendations(targets, scores, run_timestamp(run_ts))
+
+
+# ---------------------------------------------------------------------------
+# Dashboard panels
+
+
+def overview_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """One row of headline figures over the targets and all scored years."""
+    scores, targets = _scores_and_targets(_tables(spark, root))
+    return reports.overview_kpis(targets, scores)
+
+
+def score_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Four labelled component scores per target."""
+    _, targets = _scores_and_targets(_tables(spark, root))
+    return reports.score_breakdown(targets)
+
+
+def targets_map(spark: SparkSession, root: str) -> DataFrame:
+    """Targets with display code and coordinates."""
+    t = _tables(spark, root)
+    _, targets = _scores_and_targets(t)
+    return reports.targets_map(targets, t.geo)
+
+
+def monthly_climate_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Unrounded monthly climate per area name."""
+    t = _tables(spark, root)
+    return reports.monthly_climate_trend(energy.kept_climate(t.climate))
+
+
+def top_targets(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """The ``k`` most urgent targets."""
+    _, targets = _scores_and_targets(_tables(spark, root))
+    return reports.top_targets(targets, k)
+
+
+def forecast_comparison(spark: SparkSession, root: str, codes: list[str] | None = None, k: int = 3) -> DataFrame:
+    """Forecast rows of the chosen areas (default: the top ``k`` targets), split history/forecast."""
+    t = _tables(spark, root)
+    forecast = demand.demand_forecast(energy.kept_climate(t.climate))
+    if codes is None:
+        _, targets = _scores_and_targets(t)
+        chosen = reports.top_targets(targets, k).select("country_code")
+    else:
+        chosen = spark.createDataFrame([(c,) for c in codes], "country_code string")
+    return reports.forecast_comparison(forecast, chosen)
+
+
+# ---------------------------------------------------------------------------
+# Audits
+
+
+def rerun_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Natural keys of the raw energy tables loaded more than once."""
+    t = _tables(spark, root)
+    return audits.rerun_duplicates(t.indicators, t.climate, t.displacement)
+
+
+def area_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Area codes with more than one name across the raw energy tables."""
+    t = _tables(spark, root)
+    return audits.area_name_conflicts(t.indicators, t.climate, t.displacement)
+
+
+# ---------------------------------------------------------------------------
+# Demand
+
+
+def demand_index(spark: SparkSession, root: str) -> DataFrame:
+    """Daily demand proxy per station-day."""
+    t = _tables(spark, root)
+    return demand.demand_index(energy.kept_climate(t.climate))
+
+
+def series_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Demand series per area with name, date range and size."""
+    t = _tables(spark, root)
+    return demand.series_catalog(energy.kept_climate(t.climate))
+
+
+def future_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Observed dates plus the forecast horizon per area."""
+    t = _tables(spark, root)
+    return demand.future_calendar(energy.kept_climate(t.climate))
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Fitted and future demand with 95% bounds per area."""
+    t = _tables(spark, root)
+    return demand.demand_forecast(energy.kept_climate(t.climate))
