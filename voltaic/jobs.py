@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltaic.plans import advice, audits, demand, energy, reports
+from voltaic.plans import advice, audits, demand, energy, energy_gate, reports, retail
 from voltaic.sources.sinks import publish, run_timestamp
 from voltaic.sources.tables import Tables
 
@@ -172,3 +172,96 @@ def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Fitted and future demand with 95% bounds per area."""
     t = _tables(spark, root)
     return demand.demand_forecast(energy.kept_climate(t.climate))
+
+
+def energy_quality_gate(spark: SparkSession, root: str) -> DataFrame:
+    """The fourteen energy data tests, one row each with failures and status."""
+    t = _tables(spark, root)
+    return energy_gate.energy_quality_gate(energy.energy_models(t.indicators, t.climate, t.displacement))
+
+
+# ---------------------------------------------------------------------------
+# Shop models
+
+
+def _retail(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    t = _tables(spark, root)
+    raw = {
+        "raw_customers": t.customers,
+        "raw_items": t.items,
+        "raw_orders": t.orders,
+        "raw_products": t.products,
+        "raw_supplies": t.supplies,
+        "raw_stores": t.stores,
+    }
+    return retail.build_models(raw)
+
+
+def stage_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Staged customers; published as view ``stage_customers``."""
+    return publish(_retail(spark, root)["stage_customers"], "stage_customers")
+
+
+def stage_order_items(spark: SparkSession, root: str) -> DataFrame:
+    """Staged order lines; published as view ``stage_order_items``."""
+    return publish(_retail(spark, root)["stage_order_items"], "stage_order_items")
+
+
+def stage_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Staged orders; published as view ``stage_orders``."""
+    return publish(_retail(spark, root)["stage_orders"], "stage_orders")
+
+
+def stage_products(spark: SparkSession, root: str) -> DataFrame:
+    """Staged products; published as view ``stage_products``."""
+    return publish(_retail(spark, root)["stage_products"], "stage_products")
+
+
+def stage_supplies(spark: SparkSession, root: str) -> DataFrame:
+    """Staged supply costs; published as view ``stage_supplies``."""
+    return publish(_retail(spark, root)["stage_supplies"], "stage_supplies")
+
+
+def stage_locations(spark: SparkSession, root: str) -> DataFrame:
+    """Staged store locations; published as view ``stage_locations``."""
+    return publish(_retail(spark, root)["stage_locations"], "stage_locations")
+
+
+def supply_cost_per_product(spark: SparkSession, root: str) -> DataFrame:
+    """Supply cost of one unit of each product."""
+    return _retail(spark, root)["supply_cost_per_product"]
+
+
+def order_items_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Enriched order lines."""
+    return _retail(spark, root)["order_items_mart"]
+
+
+def orders_mart(spark: SparkSession, root: str) -> DataFrame:
+    """One row per order with item totals and the customer's order number."""
+    return _retail(spark, root)["orders_mart"]
+
+
+def customers_mart(spark: SparkSession, root: str) -> DataFrame:
+    """One row per customer row with lifetime figures."""
+    return _retail(spark, root)["customers_mart"]
+
+
+def duplicate_supply_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Surrogate supply keys held by more than one row."""
+    return retail.duplicate_supply_keys(_retail(spark, root)["stage_supplies"])
+
+
+def orphan_references(spark: SparkSession, root: str) -> DataFrame:
+    """Child keys with no parent, per declared relationship."""
+    return retail.orphan_references(_retail(spark, root))
+
+
+def order_amount_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Rows breaking the exact money identities."""
+    return retail.order_amount_violations(_retail(spark, root))
+
+
+def retail_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """The 27 declared shop tests, one row each with failures and status."""
+    return retail.retail_quality_report(_retail(spark, root))

@@ -361,3 +361,21 @@ def score_chain(raw_indicators: DataFrame, raw_climate: DataFrame, raw_displacem
     annual = annual_climate_exact(monthly_climate_exact(kept_climate(raw_climate)))
     rates = displacement_rates_exact(kept_displacement(raw_displacement), ind)
     return resilience_scores(panel, annual, rates)
+
+
+def energy_models(raw_indicators: DataFrame, raw_climate: DataFrame, raw_displacement: DataFrame) -> dict[str, DataFrame]:
+    """Every energy model from the raw tables, keyed by model name, sharing subplans."""
+    ind = kept_indicators(raw_indicators, list(PANEL_INDICATORS))
+    panel = energy_access_by_year(ind)
+    monthly = monthly_climate_exact(kept_climate(raw_climate))
+    annual = annual_climate_exact(monthly)
+    rates = displacement_rates_exact(kept_displacement(raw_displacement), ind)
+    scores = resilience_scores(panel, annual, rates)
+    return {
+        "energy_access_by_year": panel,
+        "monthly_climate": as_doubles(monthly, MEASURES.values()),
+        "annual_climate": as_doubles(annual, ANNUAL_COLUMNS.values()),
+        "displacement_rates": as_doubles(rates, ["displacement_rate_pct"]),
+        "resilience_scores": scores,
+        "deployment_targets": deployment_targets(scores),
+    }
