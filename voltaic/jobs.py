@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltaic.plans import advice, audits, demand, energy, energy_gate, reports, retail
+from voltaic.plans import advice, audits, demand, energy, energy_gate, ingest, reports, retail
 from voltaic.sources.sinks import publish, run_timestamp
 from voltaic.sources.tables import Tables
 
@@ -265,3 +265,43 @@ def order_amount_violations(spark: SparkSession, root: str) -> DataFrame:
 def retail_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """The 27 declared shop tests, one row each with failures and status."""
     return retail.retail_quality_report(_retail(spark, root))
+
+
+# ---------------------------------------------------------------------------
+# Landed responses
+
+
+def payload_status(spark: SparkSession, root: str) -> DataFrame:
+    """Status (ok, empty, http_error, malformed) and decoded rows of every landed response."""
+    return ingest.payload_status(_tables(spark, root).payloads)
+
+
+def ingest_indicator_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Indicator values decoded from landed responses whose keys the indicator table lacks."""
+    t = _tables(spark, root)
+    return ingest.ingest_indicator_payloads(t.payloads, t.indicators)
+
+
+def ingest_weather_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Station-day rows decoded from landed responses whose keys the daily table lacks."""
+    t = _tables(spark, root)
+    return ingest.ingest_weather_payloads(t.payloads, t.climate)
+
+
+def ingest_displacement_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly counts decoded from landed responses whose keys the displacement table lacks."""
+    t = _tables(spark, root)
+    return ingest.ingest_displacement_payloads(t.payloads, t.displacement)
+
+
+def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Payloads, failures, decoded and new keys per (source, area, series)."""
+    t = _tables(spark, root)
+    targets = {"indicators": t.indicators, "weather": t.climate, "displacement": t.displacement}
+    return ingest.ingest_summary(t.payloads, targets)
+
+
+def append_weather_batch_frame(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
+    """The daily table after a plain append of every decoded weather row, as a bag of rows."""
+    t = _tables(spark, root)
+    return ingest.append_weather_batch(t.payloads, t.climate, run_timestamp(run_ts))
