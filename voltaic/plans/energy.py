@@ -113,30 +113,47 @@ def energy_access_by_year(kept: DataFrame, mapping: dict[str, str] = PANEL_INDIC
     )
 
 
-def monthly_climate_exact(kept: DataFrame) -> DataFrame:
-    """Monthly climate per (code, name, year, month) as exact 2-place decimals.
+MONTH_KEY = ["country_code", "country_name", "year", "month"]
 
-    Means are over non-NULL values; rain is their sum; ``days_recorded``
-    counts rows.  Stations are pooled.
+
+def monthly_partials(kept: DataFrame) -> DataFrame:
+    """Additive monthly pieces: exact decimal sums and non-NULL counts per measure, and rows.
+
+    Pieces of the same month from different batches add up, which is what
+    lets a stream update a month when late rows arrive.
     """
     grouped = kept.groupBy(
         "country_code",
         "country_name",
-        F.year("date").alias("year"),
-        F.month("date").alias("month"),
+        F.year("date").cast("int").alias("year"),
+        F.month("date").cast("int").alias("month"),
     )
     aggs = []
     for src in MEASURES:
-        aggs.append(F.sum(exact(src)).alias(f"{src}__sum"))
-        aggs.append(F.count(src).alias(f"{src}__n"))
-    aggs.append(F.count(F.lit(1)).alias("days_recorded"))
-    df = grouped.agg(*aggs)
+        aggs.append(F.sum(exact(src)).cast("decimal(38,18)").alias(f"{src}__sum"))
+        aggs.append(F.count(src).cast("bigint").alias(f"{src}__n"))
+    aggs.append(F.count(F.lit(1)).cast("bigint").alias("days_recorded"))
+    return grouped.agg(*aggs)
+
+
+def combine_monthly_partials(parts: DataFrame) -> DataFrame:
+    """Add up monthly pieces of the same month."""
+    aggs = []
+    for src in MEASURES:
+        aggs.append(F.sum(f"{src}__sum").cast("decimal(38,18)").alias(f"{src}__sum"))
+        aggs.append(F.sum(f"{src}__n").cast("bigint").alias(f"{src}__n"))
+    aggs.append(F.sum("days_recorded").cast("bigint").alias("days_recorded"))
+    return parts.groupBy(*MONTH_KEY).agg(*aggs)
+
+
+def finish_monthly(parts: DataFrame) -> DataFrame:
+    """Monthly figures from summed pieces: exact means and totals, rounded half away from zero."""
     cols = []
     for src, name in MEASURES.items():
         s, n = F.col(f"{src}__sum"), F.col(f"{src}__n")
         value = s if name.startswith("total_") else exact_mean(s, n)
         cols.append(F.when(n > 0, round_half_up(value, 2)).cast("decimal(20,2)").alias(name))
-    return df.select(
+    return parts.select(
         "country_code",
         "country_name",
         F.col("year").cast("int").alias("year"),
@@ -146,6 +163,15 @@ def monthly_climate_exact(kept: DataFrame) -> DataFrame:
     )
 
 
+def monthly_climate_exact(kept: DataFrame) -> DataFrame:
+    """Monthly climate per (code, name, year, month) as exact 2-place decimals.
+
+    Means are over non-NULL values; rain is their sum; ``days_recorded``
+    counts rows.  Stations are pooled.
+    """
+    return finish_monthly(monthly_partials(kept))
+
+
 def as_doubles(df: DataFrame, columns) -> DataFrame:
     """Cast the given decimal columns to double, keeping column order."""
     names = set(columns)
