@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltaic.plans import advice, audits, demand, energy, energy_gate, ingest, reports, retail
+from voltaic.plans import advice, audits, demand, energy, energy_gate, ingest, reports, retail, runs
+from voltaic.session import work_dir
 from voltaic.sources.sinks import publish, run_timestamp
 from voltaic.sources.tables import Tables
 
@@ -305,3 +306,29 @@ def append_weather_batch_frame(spark: SparkSession, root: str, run_ts=None) -> D
     """The daily table after a plain append of every decoded weather row, as a bag of rows."""
     t = _tables(spark, root)
     return ingest.append_weather_batch(t.payloads, t.climate, run_timestamp(run_ts))
+
+
+# ---------------------------------------------------------------------------
+# Runs with side effects.  ``warehouse`` defaults to a folder under the
+# session's shared work folder (``spark.checkpoint.dir``).
+
+
+def _warehouse(spark: SparkSession, warehouse: str | None) -> str:
+    return warehouse or f"{work_dir(spark).rstrip('/')}/warehouse"
+
+
+def deployment_recommendations(spark: SparkSession, root: str, warehouse: str | None = None, run_ts=None) -> DataFrame:
+    """Recommendations per target; replaces the recommendations table when the gate passes."""
+    return runs.publish_recommendations(spark, root, _warehouse(spark, warehouse), run_ts)
+
+
+def energy_refresh_run(spark: SparkSession, root: str, warehouse: str | None = None, run_id: str | None = None) -> DataFrame:
+    """The whole energy refresh; returns its step log."""
+    return runs.energy_refresh_run(spark, root, _warehouse(spark, warehouse), run_id)
+
+
+def retail_build_run(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Build, publish and test the shop models from the raw tables; returns the test report."""
+    t = _tables(spark, root)
+    raw = {name: t(name) for name in ("raw_customers", "raw_items", "raw_orders", "raw_products", "raw_supplies", "raw_stores")}
+    return runs.retail_build_run(spark, raw, _warehouse(spark, warehouse))
