@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voltaic.operators.materialize import stage
 from voltaic.plans import advice, audits, demand, energy, energy_gate, ingest, reports, retail, runs
 from voltaic.session import work_dir
 from voltaic.sources.sinks import publish, run_timestamp
@@ -57,14 +58,19 @@ def resilience_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def deployment_targets(spark: SparkSession, root: str) -> DataFrame:
-    """Latest-year targets, ranked and tiered; published as ``deployment_targets``."""
+    """Latest-year targets, ranked and tiered; published as ``deployment_targets``.
+
+    The scores are materialized once because the global rank reads them
+    along two branches.
+    """
     t = _tables(spark, root)
-    scores = energy.score_chain(t.indicators, t.climate, t.displacement)
+    scores = energy.score_chain(t.indicators, t.climate, t.displacement, stage)
     return publish(energy.deployment_targets(scores), "deployment_targets")
 
 
 def _scores_and_targets(t: Tables):
-    scores = energy.score_chain(t.indicators, t.climate, t.displacement)
+    """Scores (materialized once, as several branches read them) and targets."""
+    scores = energy.score_chain(t.indicators, t.climate, t.displacement, stage)
     return scores, energy.deployment_targets(scores)
 
 
@@ -178,7 +184,7 @@ def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
 def energy_quality_gate(spark: SparkSession, root: str) -> DataFrame:
     """The fourteen energy data tests, one row each with failures and status."""
     t = _tables(spark, root)
-    return energy_gate.energy_quality_gate(energy.energy_models(t.indicators, t.climate, t.displacement))
+    return energy_gate.energy_quality_gate(energy.energy_models(t.indicators, t.climate, t.displacement, stage))
 
 
 # ---------------------------------------------------------------------------

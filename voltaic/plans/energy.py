@@ -380,23 +380,41 @@ def deployment_targets(scores: DataFrame, cutoffs: TierCutoffs = TierCutoffs())
 # Whole chains from raw tables
 
 
-def score_chain(raw_indicators: DataFrame, raw_climate: DataFrame, raw_displacement: DataFrame) -> DataFrame:
-    """Raw tables to the published resilience scores."""
-    ind = kept_indicators(raw_indicators)
+def score_chain(
+    raw_indicators: DataFrame,
+    raw_climate: DataFrame,
+    raw_displacement: DataFrame,
+    materialize=None,
+) -> DataFrame:
+    """Raw tables to the published resilience scores.
+
+    ``materialize`` (e.g. :func:`voltaic.operators.materialize.stage`) is
+    applied to the monthly climate and to the scores when the caller reads
+    them along several branches.
+    """
+    m = materialize or (lambda df, name="": df)
+    ind = kept_indicators(raw_indicators, list(PANEL_INDICATORS))
     panel = energy_access_by_year(ind)
-    annual = annual_climate_exact(monthly_climate_exact(kept_climate(raw_climate)))
+    monthly = m(monthly_climate_exact(kept_climate(raw_climate)), "monthly_climate")
+    annual = annual_climate_exact(monthly)
     rates = displacement_rates_exact(kept_displacement(raw_displacement), ind)
-    return resilience_scores(panel, annual, rates)
+    return m(resilience_scores(panel, annual, rates), "resilience_scores")
 
 
-def energy_models(raw_indicators: DataFrame, raw_climate: DataFrame, raw_displacement: DataFrame) -> dict[str, DataFrame]:
+def energy_models(
+    raw_indicators: DataFrame,
+    raw_climate: DataFrame,
+    raw_displacement: DataFrame,
+    materialize=None,
+) -> dict[str, DataFrame]:
     """Every energy model from the raw tables, keyed by model name, sharing subplans."""
+    m = materialize or (lambda df, name="": df)
     ind = kept_indicators(raw_indicators, list(PANEL_INDICATORS))
-    panel = energy_access_by_year(ind)
-    monthly = monthly_climate_exact(kept_climate(raw_climate))
+    panel = m(energy_access_by_year(ind), "energy_access_by_year")
+    monthly = m(monthly_climate_exact(kept_climate(raw_climate)), "monthly_climate")
     annual = annual_climate_exact(monthly)
-    rates = displacement_rates_exact(kept_displacement(raw_displacement), ind)
-    scores = resilience_scores(panel, annual, rates)
+    rates = m(displacement_rates_exact(kept_displacement(raw_displacement), ind), "displacement_rates")
+    scores = m(resilience_scores(panel, annual, rates), "resilience_scores")
     return {
         "energy_access_by_year": panel,
         "monthly_climate": as_doubles(monthly, MEASURES.values()),

@@ -226,22 +226,27 @@ def decode_indicators(payloads: DataFrame) -> DataFrame:
 def decode_daily_weather(payloads: DataFrame) -> DataFrame:
     """Station-day rows from parallel daily arrays; ``time`` sets the rows.
 
-    A measure is NULL where its array is absent, too short or NULL;
-    surplus measure values are ignored.
+    A measure is NULL where its array is absent, too short or NULL; surplus
+    measure values are ignored.  The arrays are zipped once per response
+    (a missing one as an empty array, so zipping pads it with NULLs) and the
+    zipped elements exploded; positions past the end of ``time`` carry no
+    date and are dropped.  Exploding the zip, rather than indexing the
+    arrays from each exploded row, keeps the work linear in the response
+    length.
     """
-    arrays = [_vget(F.col("_v"), f"$.daily.{name}", "array<variant>").alias(f"_{name}") for name in WEATHER_FIELDS]
+    empty = F.array().cast("array<variant>")
+    measures = [F.coalesce(_vget(F.col("_v"), f"$.daily.{name}", "array<variant>"), empty) for name in WEATHER_FIELDS]
+    zipped = F.arrays_zip(_weather_time().alias("t"), *[m.alias(f"m{i}") for i, m in enumerate(measures)])
     df = _usable(payloads, WEATHER).select(
         "payload_id",
         "landed_at",
         "country_code",
         "country_name",
         "city",
-        *arrays,
-        F.posexplode(_weather_time()).alias("pos", "_t"),
+        F.posexplode(zipped).alias("pos", "_e"),
     )
-    measures = [
-        _vget(F.get(F.col(f"_{name}"), F.col("pos")), "$", "double").alias(column)
-        for name, column in WEATHER_FIELDS.items()
+    values = [
+        _vget(F.col(f"_e.m{i}"), "$", "double").alias(column) for i, column in enumerate(WEATHER_FIELDS.values())
     ]
     return df.select(
         "payload_id",
@@ -250,8 +255,8 @@ def decode_daily_weather(payloads: DataFrame) -> DataFrame:
         "country_code",
         "country_name",
         "city",
-        F.try_to_date(_time_text(F.col("_t"))).alias("date"),
-        *measures,
+        F.try_to_date(_time_text(F.col("_e.t"))).alias("date"),
+        *values,
     ).filter(F.col("date").isNotNull())
 
 
