@@ -36,13 +36,14 @@ SEED_SCHEMAS = {
 }
 
 # Options shared by reading and writing seeds so text round-trips exactly:
-# spaces are kept, NULL is an empty field and the empty string is "".
+# leading and trailing spaces are kept, quotes are escaped by doubling, and
+# an empty field is NULL (as in the shop's seed files, so empty text also
+# reads back as NULL).
 CSV_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
     "multiLine": "true",
     "escape": '"',
