@@ -128,12 +128,12 @@ def top_targets(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
 def forecast_comparison(spark: SparkSession, root: str, codes: list[str] | None = None, k: int = 3) -> DataFrame:
     """Forecast rows of the chosen areas (default: the top ``k`` targets), split history/forecast."""
     t = _tables(spark, root)
-    forecast = demand.demand_forecast(energy.kept_climate(t.climate))
     if codes is None:
         _, targets = _scores_and_targets(t)
         chosen = reports.top_targets(targets, k).select("country_code")
     else:
         chosen = spark.createDataFrame([(c,) for c in codes], "country_code string")
+    forecast = demand.demand_forecast(energy.kept_climate(t.climate), codes=chosen)
     return reports.forecast_comparison(forecast, chosen)
 
 

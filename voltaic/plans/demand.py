@@ -103,13 +103,21 @@ FORECAST_SCHEMA = T.StructType(
 
 
 def demand_forecast(
-    kept_climate: DataFrame, horizon: int = HORIZON_DAYS, model: TrendSeasonModel = TrendSeasonModel()
+    kept_climate: DataFrame,
+    horizon: int = HORIZON_DAYS,
+    model: TrendSeasonModel = TrendSeasonModel(),
+    codes: DataFrame | None = None,
 ) -> DataFrame:
     """Fitted and future demand per area with interval bounds, rounded to 4 places.
 
     The demand index is reduced in Spark to (count, sum, sum of squares) per
     (area, date) and joined to the calendar; one grouped pandas call per
     area then fits and predicts.  Historical rows hold fitted values.
+
+    ``codes`` (a frame with ``country_code``) limits which areas are fitted.
+    It is applied after the demand index, whose imputed temperature is a
+    mean over every area, and before the grouped fit, which no filter
+    written after it could skip.
     """
     demand = demand_index(kept_climate)
     stats = demand.groupBy("country_code", F.col("date").alias("forecast_date")).agg(
@@ -118,6 +126,10 @@ def demand_forecast(
         F.sum(F.col("demand_index") * F.col("demand_index")).alias("s2"),
     )
     cal = future_calendar(kept_climate, horizon)
+    if codes is not None:
+        chosen = codes.select("country_code").distinct()
+        stats = stats.join(chosen, on="country_code", how="left_semi")
+        cal = cal.join(chosen, on="country_code", how="left_semi")
     rows = cal.join(stats, on=["country_code", "forecast_date"], how="left").select(
         "country_code",
         "country_name",

@@ -296,6 +296,16 @@ SCORE_COLUMNS = [
 ]
 
 
+def country_year_panel(panel: DataFrame, annual: DataFrame, rates: DataFrame) -> DataFrame:
+    """The indicator panel with annual climate and displacement, by two left joins on (code, year).
+
+    Both right sides are unique on (code, year), so the panel keeps its rows;
+    years with no indicator row do not appear.
+    """
+    disp = rates.filter(F.col("year").isNotNull()).select("country_code", "year", "total_displaced", "displacement_rate_pct")
+    return panel.join(annual, on=["country_code", "year"], how="left").join(disp, on=["country_code", "year"], how="left")
+
+
 def resilience_scores(
     panel: DataFrame,
     annual_exact: DataFrame,
@@ -308,12 +318,7 @@ def resilience_scores(
     sides are unique on that key, so the panel keeps its rows.  Years with
     no indicator row do not appear.
     """
-    disp = rates_exact.filter(F.col("year").isNotNull()).select(
-        "country_code", "year", "total_displaced", "displacement_rate_pct"
-    )
-    df = panel.join(annual_exact, on=["country_code", "year"], how="left").join(
-        disp, on=["country_code", "year"], how="left"
-    )
+    df = country_year_panel(panel, annual_exact, rates_exact)
     e, c, d, s = component_scores(
         F.col("electricity_access_pct"),
         F.col("annual_avg_temp"),

@@ -20,6 +20,28 @@ COMPONENTS = [
 ]
 
 
+# Presentation orders of the published reports.  Each entry is (column,
+# descending); NULLs sort as PostgreSQL sorts them: last when ascending,
+# first when descending.
+REPORT_ORDERS = {
+    "resilience_scores": [("resilience_priority_score", True)],
+    "deployment_targets": [("deployment_priority_rank", False)],
+    "monthly_climate": [("country_name", False), ("year", False), ("month", False)],
+    "demand_forecast": [("country_code", False), ("forecast_date", False)],
+}
+
+
+def ordered_report(df: DataFrame, by: str | Sequence[tuple[str, bool]]) -> DataFrame:
+    """Sort a report for presentation, by a named order or explicit (column, descending) pairs.
+
+    A total sort is a range-partitioned shuffle; use it only where the
+    order is the product (an exported report), never inside a model.
+    """
+    keys = REPORT_ORDERS[by] if isinstance(by, str) else by
+    cols = [F.col(c).desc_nulls_first() if desc else F.col(c).asc_nulls_last() for c, desc in keys]
+    return df.orderBy(*cols)
+
+
 def component_label(column: str) -> str:
     """'energy_vulnerability_score' -> 'Energy Vulnerability'."""
     return column.removesuffix("_score").replace("_", " ").title()

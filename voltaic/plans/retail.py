@@ -230,6 +230,15 @@ def customers_mart(customers: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def retail_dimensions(stores: DataFrame, products: DataFrame, supplies: DataFrame) -> dict[str, DataFrame]:
+    """The three pass-through marts: locations, products and supplies, as staged."""
+    return {
+        "locations": stage_locations(stores),
+        "products": stage_products(products),
+        "supplies": stage_supplies(supplies),
+    }
+
+
 # ---------------------------------------------------------------------------
 # The whole model graph
 
