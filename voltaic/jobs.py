@@ -133,7 +133,7 @@ def forecast_comparison(spark: SparkSession, root: str, codes: list[str] | None
         chosen = reports.top_targets(targets, k).select("country_code")
     else:
         chosen = spark.createDataFrame([(c,) for c in codes], "country_code string")
-    forecast = demand.demand_forecast(energy.kept_climate(t.climate), codes=chosen)
+    forecast = demand.demand_forecast(energy.kept_climate(t.climate), codes=chosen, materialize=stage)
     return reports.forecast_comparison(forecast, chosen)
 
 
@@ -178,7 +178,7 @@ def future_calendar(spark: SparkSession, root: str) -> DataFrame:
 def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Fitted and future demand with 95% bounds per area."""
     t = _tables(spark, root)
-    return demand.demand_forecast(energy.kept_climate(t.climate))
+    return demand.demand_forecast(energy.kept_climate(t.climate), materialize=stage)
 
 
 def energy_quality_gate(spark: SparkSession, root: str) -> DataFrame:

@@ -3,13 +3,19 @@ calendar and the per-area forecast."""
 
 from __future__ import annotations
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voltaic.functions.numeric import clamp
+from voltaic.operators import forecast as forecast_module
 from voltaic.operators.forecast import TrendSeasonModel, forecast_group
 
+# The per-series fit runs in Python workers; ship its module with the
+# function so workers need only numpy and pandas, not this package.
+cloudpickle.register_pickle_by_value(forecast_module)
+
 HORIZON_DAYS = 730
 
 
@@ -70,7 +76,11 @@ def future_calendar(kept_climate: DataFrame, horizon: int = HORIZON_DAYS) -> Dat
     per observed date, so its size is bounded by the calendar span, not by
     the number of stations.
     """
-    days = _per_day(kept_climate)
+    return _calendar_from_days(_per_day(kept_climate), horizon)
+
+
+def _calendar_from_days(days: DataFrame, horizon: int) -> DataFrame:
+    """The calendar from a per-(area, date) table with ``_name``, the smallest name that day."""
     w = Window.partitionBy("country_code")
     hist = days.select(
         "country_code",
@@ -102,30 +112,70 @@ FORECAST_SCHEMA = T.StructType(
 )
 
 
+def daily_demand_sums(kept_climate: DataFrame) -> DataFrame:
+    """One row per (area, date) with everything the calendar and the fit need.
+
+    The demand index of a row with a temperature is known without the global
+    mean; a row without one is ``1.5 * mean + rest``.  Keeping the two kinds
+    apart as count, sum and sum of squares lets the mean be applied after
+    the aggregation, so the daily rows are read once.
+    """
+    rest = F.lit(0.3) * (F.lit(100.0) - clamp(F.coalesce(F.col("solar_irradiance_wm2"), F.lit(0.0)), 0.0, 100.0)) + F.lit(
+        0.2
+    ) * (F.lit(50.0) - clamp(F.coalesce(F.col("precipitation_mm"), F.lit(0.0)), 0.0, 50.0))
+    has_temp = F.col("max_temp_c").isNotNull()
+    known = F.lit(1.5) * F.col("max_temp_c") + rest
+    return kept_climate.groupBy("country_code", "date").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.min("country_name").alias("_name"),
+        F.count("max_temp_c").alias("_n_temp"),
+        F.sum("max_temp_c").alias("_sum_temp"),
+        F.sum(F.when(has_temp, known)).alias("_known_s1"),
+        F.sum(F.when(has_temp, known * known)).alias("_known_s2"),
+        F.sum(F.when(~has_temp, rest)).alias("_rest_s1"),
+        F.sum(F.when(~has_temp, rest * rest)).alias("_rest_s2"),
+    )
+
+
 def demand_forecast(
     kept_climate: DataFrame,
     horizon: int = HORIZON_DAYS,
     model: TrendSeasonModel = TrendSeasonModel(),
     codes: DataFrame | None = None,
+    materialize=None,
 ) -> DataFrame:
     """Fitted and future demand per area with interval bounds, rounded to 4 places.
 
-    The demand index is reduced in Spark to (count, sum, sum of squares) per
-    (area, date) and joined to the calendar; one grouped pandas call per
-    area then fits and predicts.  Historical rows hold fitted values.
+    The daily rows are reduced once to :func:`daily_demand_sums` (one row per
+    area and date); the global mean temperature, the calendar and the
+    per-day (count, sum, sum of squares) of the demand index all come from
+    that small table, which ``materialize`` may store since three branches
+    read it.  One grouped pandas call per area then fits and predicts;
+    historical rows hold fitted values.
 
     ``codes`` (a frame with ``country_code``) limits which areas are fitted.
-    It is applied after the demand index, whose imputed temperature is a
-    mean over every area, and before the grouped fit, which no filter
-    written after it could skip.
+    It is applied after the mean, which is taken over every area, and before
+    the grouped fit, which no filter written after it could skip.
     """
-    demand = demand_index(kept_climate)
-    stats = demand.groupBy("country_code", F.col("date").alias("forecast_date")).agg(
-        F.count("demand_index").alias("n"),
-        F.sum("demand_index").alias("s1"),
-        F.sum(F.col("demand_index") * F.col("demand_index")).alias("s2"),
+    m = materialize or (lambda df, name="": df)
+    days = m(daily_demand_sums(kept_climate), "daily_demand_sums")
+    mean = days.agg((F.sum("_sum_temp") / F.sum("_n_temp")).alias("_mean_temp"))
+    missing = F.col("_rows") - F.col("_n_temp")
+    mt = F.col("_mean_temp")
+    zero = F.lit(0.0)
+    stats = days.crossJoin(F.broadcast(mean)).select(
+        "country_code",
+        F.col("date").alias("forecast_date"),
+        F.col("_rows").cast("double").alias("n"),
+        (F.coalesce(F.col("_known_s1"), zero) + F.coalesce(F.col("_rest_s1"), zero) + F.lit(1.5) * mt * missing).alias("s1"),
+        (
+            F.coalesce(F.col("_known_s2"), zero)
+            + F.coalesce(F.col("_rest_s2"), zero)
+            + F.lit(3.0) * mt * F.coalesce(F.col("_rest_s1"), zero)
+            + F.lit(2.25) * mt * mt * missing
+        ).alias("s2"),
     )
-    cal = future_calendar(kept_climate, horizon)
+    cal = _calendar_from_days(days, horizon)
     if codes is not None:
         chosen = codes.select("country_code").distinct()
         stats = stats.join(chosen, on="country_code", how="left_semi")
@@ -134,7 +184,7 @@ def demand_forecast(
         "country_code",
         "country_name",
         F.unix_date("forecast_date").cast("bigint").alias("day"),
-        F.col("n").cast("double").alias("n"),
+        "n",
         "s1",
         "s2",
         "is_historical",
