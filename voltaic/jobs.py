@@ -191,7 +191,7 @@ def energy_quality_gate(spark: SparkSession, root: str) -> DataFrame:
 # Shop models
 
 
-def _retail(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def _retail(spark: SparkSession, root: str, materialize=None) -> dict[str, DataFrame]:
     t = _tables(spark, root)
     raw = {
         "raw_customers": t.customers,
@@ -201,7 +201,7 @@ def _retail(spark: SparkSession, root: str) -> dict[str, DataFrame]:
         "raw_supplies": t.supplies,
         "raw_stores": t.stores,
     }
-    return retail.build_models(raw)
+    return retail.build_models(raw, materialize)
 
 
 def stage_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -261,17 +261,21 @@ def duplicate_supply_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def orphan_references(spark: SparkSession, root: str) -> DataFrame:
     """Child keys with no parent, per declared relationship."""
-    return retail.orphan_references(_retail(spark, root))
+    return retail.orphan_references(_retail(spark, root, stage))
 
 
 def order_amount_violations(spark: SparkSession, root: str) -> DataFrame:
     """Rows breaking the exact money identities."""
-    return retail.order_amount_violations(_retail(spark, root))
+    return retail.order_amount_violations(_retail(spark, root, stage))
 
 
 def retail_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """The 27 declared shop tests, one row each with failures and status."""
-    return retail.retail_quality_report(_retail(spark, root))
+    """The 27 declared shop tests, one row each with failures and status.
+
+    The marts are materialized once, as the tests read each along several
+    branches.
+    """
+    return retail.retail_quality_report(_retail(spark, root, stage))
 
 
 # ---------------------------------------------------------------------------

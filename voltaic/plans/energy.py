@@ -406,6 +406,16 @@ def score_chain(
     return m(resilience_scores(panel, annual, rates), "resilience_scores")
 
 
+ENERGY_MODELS = [
+    "energy_access_by_year",
+    "monthly_climate",
+    "annual_climate",
+    "displacement_rates",
+    "resilience_scores",
+    "deployment_targets",
+]
+
+
 def energy_models(
     raw_indicators: DataFrame,
     raw_climate: DataFrame,

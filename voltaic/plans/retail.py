@@ -243,8 +243,14 @@ def retail_dimensions(stores: DataFrame, products: DataFrame, supplies: DataFram
 # The whole model graph
 
 
-def build_models(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """All staging views and marts from the six raw tables, keyed by model name."""
+def build_models(raw: dict[str, DataFrame], materialize=None) -> dict[str, DataFrame]:
+    """All staging views and marts from the six raw tables, keyed by model name.
+
+    ``materialize`` (e.g. :func:`voltaic.operators.materialize.stage`) is
+    applied to the three marts, which the data tests and the customer mart
+    read along several branches.
+    """
+    keep = materialize or (lambda df, name="": df)
     m: dict[str, DataFrame] = {}
     m["stage_customers"] = stage_customers(raw["raw_customers"])
     m["stage_order_items"] = stage_order_items(raw["raw_items"])
@@ -253,11 +259,12 @@ def build_models(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     m["stage_supplies"] = stage_supplies(raw["raw_supplies"])
     m["stage_locations"] = stage_locations(raw["raw_stores"])
     m["supply_cost_per_product"] = supply_cost_per_product(m["stage_supplies"])
-    m["order_items_mart"] = order_items_mart(
-        m["stage_order_items"], m["stage_orders"], m["stage_products"], m["supply_cost_per_product"]
+    m["order_items_mart"] = keep(
+        order_items_mart(m["stage_order_items"], m["stage_orders"], m["stage_products"], m["supply_cost_per_product"]),
+        "order_items_mart",
     )
-    m["orders_mart"] = orders_mart(m["stage_orders"], m["order_items_mart"])
-    m["customers_mart"] = customers_mart(m["stage_customers"], m["orders_mart"])
+    m["orders_mart"] = keep(orders_mart(m["stage_orders"], m["order_items_mart"]), "orders_mart")
+    m["customers_mart"] = keep(customers_mart(m["stage_customers"], m["orders_mart"]), "customers_mart")
     return m
 
 

@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltaic.operators.materialize import stage
 from voltaic.operators.quality import QualityGateError, enforce
 from voltaic.plans import advice, energy, energy_gate, ingest, retail
 from voltaic.sources import payloads as pl
@@ -126,17 +127,18 @@ def energy_refresh_run(
         run.finish(step)
         run.log.add(step, "ok", total, "rows in appended tables")
 
-    models = energy.energy_models(
-        _effective_raw(spark, tables, run, "raw_indicators"),
-        _effective_raw(spark, tables, run, "raw_climate"),
-        _effective_raw(spark, tables, run, "raw_displacement"),
-    )
     stored: dict[str, DataFrame] = {}
     step = "models"
     if run.done(step):
         run.log.add(step, "skipped", detail="finished earlier")
-        stored = {name: spark.read.parquet(run.table(name)) for name in models}
+        stored = {name: spark.read.parquet(run.table(name)) for name in energy.ENERGY_MODELS}
     else:
+        models = energy.energy_models(
+            _effective_raw(spark, tables, run, "raw_indicators"),
+            _effective_raw(spark, tables, run, "raw_climate"),
+            _effective_raw(spark, tables, run, "raw_displacement"),
+            materialize=lambda df, name: save_table(df, run.table(f"work/{name}")),
+        )
         for name, df in models.items():
             stored[name] = publish(save_table(df, run.table(name)), name)
         run.finish(step)
@@ -174,7 +176,7 @@ def publish_recommendations(
     the stored table is left as it was and the failure is logged.
     """
     tables = Tables(spark, root)
-    models = energy.energy_models(tables.indicators, tables.climate, tables.displacement)
+    models = energy.energy_models(tables.indicators, tables.climate, tables.displacement, materialize=stage)
     recs = advice.deployment_recommendations(
         models["deployment_targets"], models["resilience_scores"], run_timestamp(run_ts)
     )
@@ -208,7 +210,7 @@ def retail_build_run(spark: SparkSession, raw: dict[str, DataFrame], warehouse:
     tables.  Returns the data-test report over what was published.
     """
     base = warehouse.rstrip("/")
-    models = retail.build_models(raw)
+    models = retail.build_models(raw, lambda df, name: save_table(df, f"{base}/tables/{name}"))
     published: dict[str, DataFrame] = {}
     for name in SEED_SCHEMAS:
         publish(raw[name], name)
@@ -219,5 +221,5 @@ def retail_build_run(spark: SparkSession, raw: dict[str, DataFrame], warehouse:
         publish(save_table(models[stage], f"{base}/tables/{mart}"), mart)
     published["supply_cost_per_product"] = models["supply_cost_per_product"]
     for name in MART_TABLES:
-        published[name] = publish(save_table(models[name], f"{base}/tables/{name}"), name)
+        published[name] = publish(models[name], name)
     return save_table(retail.retail_quality_report(published), f"{base}/tables/retail_quality_report")

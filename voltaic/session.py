@@ -20,9 +20,15 @@ RECOMMENDED_CONF = {
 }
 
 
-def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "voltaic") -> SparkSession:
-    """A single-machine session for development and tests."""
-    builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
+def local_session(
+    cores: str = "*", shuffle_partitions: int = 8, app: str = "voltaic", memory: str = "4g"
+) -> SparkSession:
+    """A single-machine session for development and tests.
+
+    In local mode the executors live in the driver JVM, so ``memory`` sizes
+    the heap that every task shares.
+    """
+    builder = SparkSession.builder.master(f"local[{cores}]").appName(app).config("spark.driver.memory", memory)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
