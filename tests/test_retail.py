@@ -136,3 +136,21 @@ def test_amount_violations_and_orphans(spark):
     assert v == [("customers_mart.1", "c1"), ("orders_mart.2", "o1"), ("stage_orders.1", "o1")]
     o = sorted((r.relationship, r.child_value, r.row_count) for r in retail.orphan_references(m).collect())
     assert o == [("order_items_mart.order_id", "missing", 1), ("stage_order_items.order_id", "missing", 1)]
+
+
+def test_dimension_marts_equal_staging(spark, data_dir):
+    """The three published dimensions are the staged rows, unchanged, on the odd tables."""
+    import os
+
+    from voltaic import jobs
+
+    odd = os.path.join(data_dir, "odd")
+    for mart, staged in [
+        (jobs.locations_mart, jobs.stage_locations),
+        (jobs.products_mart, jobs.stage_products),
+        (jobs.supplies_mart, jobs.stage_supplies),
+    ]:
+        a, b = mart(spark, odd), staged(spark, odd)
+        assert a.schema == b.schema
+        assert a.count() == b.count()
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

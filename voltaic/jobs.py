@@ -234,6 +234,26 @@ def stage_locations(spark: SparkSession, root: str) -> DataFrame:
     return publish(_retail(spark, root)["stage_locations"], "stage_locations")
 
 
+def _dimensions(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    t = _tables(spark, root)
+    return retail.retail_dimensions(t.stores, t.products, t.supplies)
+
+
+def locations_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Store locations as the published dimension (the staged rows, stored as a table)."""
+    return _dimensions(spark, root)["locations"]
+
+
+def products_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Products as the published dimension (the staged rows, stored as a table)."""
+    return _dimensions(spark, root)["products"]
+
+
+def supplies_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Supply costs as the published dimension (the staged rows, stored as a table)."""
+    return _dimensions(spark, root)["supplies"]
+
+
 def supply_cost_per_product(spark: SparkSession, root: str) -> DataFrame:
     """Supply cost of one unit of each product."""
     return _retail(spark, root)["supply_cost_per_product"]
