@@ -11,13 +11,18 @@ from pyspark.sql import functions as F
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Rows whose ``order`` equals the largest ``order`` of their key; ties all kept.
 
-    One shuffle by ``keys``; rows with a NULL key or NULL ``order`` are dropped.
+    The largest ``order`` per key is an aggregate, combined map-side to one
+    row per key and task, and joined back on the key.  A key holding a large
+    share of the rows therefore never lands whole in one window partition;
+    the join's skewed partition is split by adaptive execution.  Rows with a
+    NULL key or NULL ``order`` are dropped.
     """
-    w = Window.partitionBy(*keys)
-    marked = df.filter(F.col(order).isNotNull()).withColumn("_latest", F.max(order).over(w))
+    keys = list(keys)
+    live = df.filter(F.col(order).isNotNull())
     for k in keys:
-        marked = marked.filter(F.col(k).isNotNull())
-    return marked.filter(F.col(order) == F.col("_latest")).drop("_latest")
+        live = live.filter(F.col(k).isNotNull())
+    latest = live.groupBy(*keys).agg(F.max(order).alias(order))
+    return live.join(latest, on=[*keys, order], how="left_semi")
 
 
 def global_rank(df: DataFrame, score: str, rank_col: str, descending: bool = True) -> DataFrame:
