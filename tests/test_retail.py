@@ -98,6 +98,32 @@ def test_customer_order_number_matches_window(spark):
     assert ours == brute
 
 
+def test_customer_order_number_splits_hot_days(spark):
+    """One customer-day holds most orders; a tiny threshold sends it through the split path."""
+    orders = [(f"h{k:04d}", "s", "hot", 100, 5, 105, dt.datetime(2024, 9, 2, 9)) for k in range(400)]
+    orders += [(f"e{k:02d}", "s", "hot", 100, 5, 105, dt.datetime(2024, 9, 1, 9)) for k in range(7)]
+    orders += [(f"l{k:02d}", "s", "hot", 100, 5, 105, dt.datetime(2024, 9, 3, 9)) for k in range(5)]
+    orders += [(f"c{k:02d}", "s", f"c{k % 3}", 100, 5, 105, dt.datetime(2024, 9, 1 + k % 2, 9)) for k in range(30)]
+    orders += [("n1", "s", "hot", 100, 5, 105, None), ("n2", "s", None, 100, 5, 105, None)]
+    df = retail.stage_orders(spark.createDataFrame(orders, ORDERS)).repartition(7)
+    ours = {r.order_id: r.customer_order_number for r in retail.customer_order_number(df, hot_rows=3).collect()}
+    w = Window.partitionBy("customer_id").orderBy(F.col("order_date").asc_nulls_first(), "order_id")
+    brute = {r.order_id: r.n for r in df.select("order_id", F.row_number().over(w).alias("n")).collect()}
+    assert len(ours) == len(orders)
+    assert ours == brute
+
+
+def test_row_number_within_matches_window(spark):
+    from voltaic.operators.ranking import row_number_within
+
+    rows = [("a", k % 37, f"{k:05d}") for k in range(900)] + [("b", 1, "x"), (None, None, "y"), (None, None, "z")]
+    df = spark.createDataFrame(rows, "g string, d int, o string").repartition(5)
+    got = {(r.g, r.d, r.o): r.n for r in row_number_within(df, ["g", "d"], ["o"], "n", hot_rows=10).collect()}
+    w = Window.partitionBy("g", "d").orderBy("o")
+    want = {(r.g, r.d, r.o): r.n for r in df.withColumn("n", F.row_number().over(w)).collect()}
+    assert len(got) == len(rows) and got == want
+
+
 def test_customers_mart_new_and_returning(spark):
     m = _models(
         spark,

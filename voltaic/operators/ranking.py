@@ -46,3 +46,56 @@ def global_rank(df: DataFrame, score: str, rank_col: str, descending: bool = Tru
     )
     joined = df.join(ranks, df[score].eqNullSafe(ranks["_score"]), "left")
     return joined.drop("_score")
+
+
+def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]):
+    cond = None
+    for c in cols:
+        part = left[c].eqNullSafe(right[c])
+        cond = part if cond is None else cond & part
+    return cond
+
+
+def row_number_within(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    out: str,
+    hot_rows: int = 1_000_000,
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """``row_number() over (partition by group order by order)``, exact, with hot groups split.
+
+    A plain window sorts each group in one task.  Here groups holding more
+    than ``hot_rows`` rows are numbered separately: their rows are range
+    partitioned on (group, order), so one group spreads over many tasks in
+    order; each task numbers its slice of a group locally, and the slice's
+    offset is the number of that group's rows in earlier partitions.  The
+    list of hot groups has at most ``total rows / hot_rows`` entries, so
+    broadcasting it is bounded; so is the table of slice offsets (hot groups
+    times partitions).  Other groups take the plain window.
+
+    ``counts`` may give the per-group row counts (column ``_n``) when the
+    caller has them already.  Ties in ``order`` are numbered in an
+    unspecified order, as with the plain window.
+    """
+    group, order = list(group), list(order)
+    if counts is None:
+        counts = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    hot = F.broadcast(counts.filter(F.col("_n") > hot_rows).select(*group))
+    cold = df.join(hot, _null_safe_on(df, hot, group), "left_anti")
+    plain = Window.partitionBy(*group).orderBy(*order)
+    cold_numbered = cold.withColumn(out, F.row_number().over(plain))
+
+    hot_rows_df = df.join(hot, _null_safe_on(df, hot, group), "left_semi")
+    ranged = hot_rows_df.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
+    local = Window.partitionBy("_slice", *group).orderBy(*order)
+    sliced = ranged.withColumn("_local", F.row_number().over(local))
+    slices = ranged.groupBy("_slice", *group).agg(F.count(F.lit(1)).alias("_c"))
+    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = F.broadcast(slices.select("_slice", *group, F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_before")))
+    joined = sliced.join(offsets, _null_safe_on(sliced, offsets, ["_slice", *group]), "inner")
+    hot_numbered = joined.select(
+        *[sliced[c] for c in df.columns], (offsets["_before"] + sliced["_local"]).cast("int").alias(out)
+    )
+    return cold_numbered.unionByName(hot_numbered)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from voltaic.functions.keys import surrogate_key
 from voltaic.functions.money import cents_to_dollars
 from voltaic.operators.quality import Check, quality_report
+from voltaic.operators.ranking import row_number_within
 
 FOOD_TYPE = "jaffle"
 DRINK_TYPE = "beverage"
@@ -129,26 +130,28 @@ def order_item_summary(order_items: DataFrame) -> DataFrame:
     )
 
 
-def customer_order_number(orders: DataFrame, out: str = "customer_order_number") -> DataFrame:
+def customer_order_number(orders: DataFrame, out: str = "customer_order_number", hot_rows: int = 1_000_000) -> DataFrame:
     """Number each customer's orders from 1 by order date, then order id.
 
     Computed in two bounded steps instead of one window over a customer's
     whole history: a running count of orders per (customer, day) gives the
-    number of the customer's orders on earlier days, and a window over
-    (customer, day) numbers the orders within the day.  The largest group
-    either step sorts is one customer's distinct days or one customer's
-    orders on one day, so a customer holding a large share of all orders
-    does not become a single huge task.
+    number of the customer's orders on earlier days, and the orders within
+    one (customer, day) are numbered by order id.  The first step sorts one
+    customer's distinct days; the second splits any (customer, day) holding
+    more than ``hot_rows`` orders over many tasks (see
+    :func:`voltaic.operators.ranking.row_number_within`), so no customer,
+    however large its share of the orders, becomes a single huge task.
     """
-    day_counts = orders.groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("_day_n"))
+    day_counts = orders.groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("customer_id").orderBy(F.col("order_date").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, -1
     )
     offsets = day_counts.select(
-        "customer_id", "order_date", F.coalesce(F.sum("_day_n").over(before), F.lit(0)).alias("_offset")
+        "customer_id", "order_date", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    )
+    numbered = row_number_within(
+        orders, ["customer_id", "order_date"], ["order_id"], "_in_day", hot_rows=hot_rows, counts=day_counts
     )
-    within = Window.partitionBy("customer_id", "order_date").orderBy("order_id")
-    numbered = orders.withColumn("_in_day", F.row_number().over(within))
     joined = numbered.join(
         offsets,
         (numbered["customer_id"].eqNullSafe(offsets["customer_id"]))
