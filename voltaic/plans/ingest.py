@@ -136,61 +136,49 @@ def ingest_summary(payloads: DataFrame, targets: dict[str, DataFrame]) -> DataFr
     source's series (the panel indicators plus any other landed code for
     indicators; one NULL series for weather and displacement).  Every count
     is 0 when nothing applies.
-    """
-    status = pl.classify_payloads(payloads)
-    landed = payloads.join(status.select("payload_id", "status"), on="payload_id", how="left")
-    pairs = []
-    counts = []
-    decoded = []
-    fresh = []
-    for source in (pl.INDICATORS, pl.WEATHER, pl.DISPLACEMENT):
-        rows = landed.filter(F.col("source") == source).select(
-            F.lit(source).alias("source"), "country_code", _series(source).alias("series"), "status"
-        )
-        pairs.append(rows.select("source", "country_code", "series"))
-        if source == pl.INDICATORS:
-            codes = F.array(*[F.lit(c) for c in PANEL_INDICATORS])
-            pairs.append(
-                rows.select("source", "country_code").distinct().select(
-                    "source", "country_code", F.explode(codes).alias("series")
-                )
-            )
-        counts.append(
-            rows.groupBy("source", "country_code", "series").agg(
-                F.count(F.lit(1)).alias("payloads"),
-                F.count_if(F.col("status").isin(pl.HTTP_ERROR, pl.MALFORMED)).alias("failed"),
-            )
-        )
-        chosen = decoded_keys(payloads, source)
-        decoded.append(
-            chosen.groupBy(F.lit(source).alias("source"), "country_code", _series(source).alias("series")).agg(
-                F.count(F.lit(1)).alias("rows_decoded")
-            )
-        )
-        new = new_rows(payloads, targets[source], source)
-        fresh.append(
-            new.groupBy(F.lit(source).alias("source"), "country_code", _series(source).alias("series")).agg(
-                F.count(F.lit(1)).alias("rows_new")
-            )
-        )
-
-    def union(frames):
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
 
+    Each response is classified in one pass and decoded once: the payload
+    counts and the expected pairs come from one aggregate of the statuses,
+    and a decoded key is marked new by a left join against the target's
+    distinct keys, so decoded and new rows are counted from the same rows.
+    """
     key = ["source", "country_code", "_series_key"]
+    series_key = F.coalesce(F.col("series"), F.lit(""))
 
-    def keyed(df):
-        return df.withColumn("_series_key", F.coalesce(F.col("series"), F.lit(""))).drop("series")
-
-    base = union(pairs).distinct().withColumn("_series_key", F.coalesce(F.col("series"), F.lit("")))
-    out = (
-        base.join(keyed(union(counts)), on=key, how="left")
-        .join(keyed(union(decoded)), on=key, how="left")
-        .join(keyed(union(fresh)), on=key, how="left")
+    status = pl.with_status(payloads).filter(F.col("source").isin(pl.INDICATORS, pl.WEATHER, pl.DISPLACEMENT))
+    series = F.when(F.col("source") == pl.INDICATORS, F.col("indicator_code"))
+    landed = status.groupBy("source", "country_code", series.alias("series")).agg(
+        F.count(F.lit(1)).alias("payloads"),
+        F.count_if(F.col("status").isin(pl.HTTP_ERROR, pl.MALFORMED)).alias("failed"),
+    )
+    codes = F.array(*[F.lit(c) for c in PANEL_INDICATORS])
+    panel = (
+        landed.filter(F.col("source") == pl.INDICATORS)
+        .select("source", "country_code")
+        .distinct()
+        .select("source", "country_code", F.explode(codes).alias("series"), F.lit(0).alias("payloads"), F.lit(0).alias("failed"))
     )
+    pairs = (
+        landed.unionByName(panel)
+        .groupBy("source", "country_code", series_key.alias("_series_key"))
+        .agg(F.max("series").alias("series"), F.sum("payloads").alias("payloads"), F.sum("failed").alias("failed"))
+    )
+
+    counted = None
+    for source in (pl.INDICATORS, pl.WEATHER, pl.DISPLACEMENT):
+        keys = KEYS[source]
+        chosen = decoded_keys(payloads, source).select(*keys)
+        present = targets[source].select(*keys).distinct().withColumn("_present", F.lit(True))
+        marked = chosen.join(present, on=keys, how="left")
+        part = marked.groupBy(
+            F.lit(source).alias("source"), "country_code", F.coalesce(_series(source), F.lit("")).alias("_series_key")
+        ).agg(
+            F.count(F.lit(1)).alias("rows_decoded"),
+            F.count_if(F.col("_present").isNull()).alias("rows_new"),
+        )
+        counted = part if counted is None else counted.unionByName(part)
+
+    out = pairs.join(counted, on=key, how="left")
     return out.select(
         "source",
         "country_code",

@@ -44,10 +44,6 @@ def _vget(v: Column, path: str, dtype: str) -> Column:
     return F.try_variant_get(v, path, dtype)
 
 
-def _parsed(payloads: DataFrame, source: str) -> DataFrame:
-    return payloads.filter(F.col("source") == source).withColumn("_v", F.try_parse_json("body"))
-
-
 def _http_ok() -> Column:
     return F.coalesce(F.col("http_status") == 200, F.lit(False))
 
@@ -154,16 +150,34 @@ def _displacement_rows_count() -> Column:
     return F.size(F.filter(recs, lambda r: _displacement_year(r).isNotNull()))
 
 
+_SOURCES = (INDICATORS, WEATHER, DISPLACEMENT)
 _SHAPE = {INDICATORS: _indicator_shape_ok, WEATHER: _weather_shape_ok, DISPLACEMENT: _displacement_shape_ok}
 _ROWS = {INDICATORS: _indicator_rows_count, WEATHER: _weather_rows_count, DISPLACEMENT: _displacement_rows_count}
 
 
-def _with_status(payloads: DataFrame, source: str) -> DataFrame:
-    df = _parsed(payloads, source)
-    usable = _http_ok() & F.col("body").isNotNull() & _SHAPE[source]()
-    rows = F.when(usable, _ROWS[source]()).otherwise(F.lit(0))
+def _by_source(parts: dict, default: Column) -> Column:
+    out = None
+    for source, make in parts.items():
+        cond = F.col("source") == source
+        out = F.when(cond, make()) if out is None else out.when(cond, make())
+    return out.otherwise(default)
+
+
+def with_status(payloads: DataFrame) -> DataFrame:
+    """Every response with its parsed body ``_v``, ``status`` and ``_rows``.
+
+    One projection over the whole table: each body is parsed once and
+    checked against the shape of its own source (a CASE on ``source``), so
+    classifying all sources is a single scan.  A response from an unknown
+    source is malformed whatever its HTTP status.
+    """
+    df = payloads.withColumn("_v", F.try_parse_json("body"))
+    known = F.coalesce(F.col("source").isin(*_SOURCES), F.lit(False))
+    usable = known & _http_ok() & F.col("body").isNotNull() & F.coalesce(_by_source(_SHAPE, F.lit(False)), F.lit(False))
+    rows = F.when(usable, _by_source(_ROWS, F.lit(0))).otherwise(F.lit(0))
     status = (
-        F.when(~_http_ok(), HTTP_ERROR)
+        F.when(~known, MALFORMED)
+        .when(~_http_ok(), HTTP_ERROR)
         .when(~usable, MALFORMED)
         .when(rows == 0, EMPTY)
         .otherwise(OK)
@@ -173,23 +187,12 @@ def _with_status(payloads: DataFrame, source: str) -> DataFrame:
 
 def classify_payloads(payloads: DataFrame) -> DataFrame:
     """Status and decoded row count of every landed response (copies each on their own)."""
-    parts = [
-        _with_status(payloads, s).select(
-            "payload_id", "source", "status", F.when(F.col("status") == OK, F.col("_rows")).otherwise(0).cast("bigint").alias("rows_decoded")
-        )
-        for s in (INDICATORS, WEATHER, DISPLACEMENT)
-    ]
-    other = payloads.filter(~F.col("source").isin(INDICATORS, WEATHER, DISPLACEMENT) | F.col("source").isNull()).select(
-        "payload_id", "source", F.lit(MALFORMED).alias("status"), F.lit(0).cast("bigint").alias("rows_decoded")
-    )
-    out = parts[0]
-    for p in parts[1:] + [other]:
-        out = out.unionByName(p)
-    return out
+    rows = F.when(F.col("status") == OK, F.col("_rows")).otherwise(0).cast("bigint")
+    return with_status(payloads).select("payload_id", "source", "status", rows.alias("rows_decoded"))
 
 
 def _usable(payloads: DataFrame, source: str) -> DataFrame:
-    return _with_status(payloads, source).filter(F.col("status").isin(OK, EMPTY))
+    return with_status(payloads.filter(F.col("source") == source)).filter(F.col("status").isin(OK, EMPTY))
 
 
 # ---------------------------------------------------------------------------
