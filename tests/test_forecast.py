@@ -1,8 +1,10 @@
-"""Forecasting: recovers a known trend and yearly wave, bounds cover, and the
-result does not depend on how the input is partitioned."""
+"""Forecasting: recovers a known trend and yearly wave, bounds cover, held-out
+days beat a flat mean, and the result does not depend on how the input is
+partitioned."""
 
 import datetime as dt
 import math
+import os
 import random
 
 import numpy as np
@@ -96,3 +98,35 @@ def test_forecast_rows_match_calendar_and_ignore_partitioning(spark):
     for r in a:
         by_code.setdefault(r.country_code, []).append(r)
     assert sum(not r.is_historical for r in by_code["C"]) == 730
+
+
+def test_held_out_days_beat_the_historical_mean(spark, sf001):
+    """Fit each area without its last 180 days; the forecast of those days beats a flat mean."""
+    from pyspark.sql import functions as F
+
+    from voltaic.plans import energy
+
+    raw = spark.read.parquet(os.path.join(sf001, "raw_climate.parquet"))
+    idx = demand.demand_index(energy.kept_climate(raw))
+    per_day = idx.groupBy("country_code", F.unix_date("date").alias("day")).agg(
+        F.count(F.lit(1)).cast("double").alias("n"),
+        F.sum("demand_index").alias("s1"),
+        F.sum(F.col("demand_index") * F.col("demand_index")).alias("s2"),
+        F.avg("demand_index").alias("m"),
+    )
+    pdf = per_day.toPandas()
+    model_err, flat_err, areas = 0.0, 0.0, 0
+    for _, g in pdf.groupby("country_code"):
+        g = g.sort_values("day")
+        if g["day"].nunique() < 400:
+            continue
+        cut = g["day"].max() - 180
+        train, test = g[g["day"] <= cut], g[g["day"] > cut]
+        est, lo, hi = fit_predict(train["day"].values, train["n"].values, train["s1"].values, train["s2"].values,
+                                  test["day"].values)
+        assert np.all(lo <= est) and np.all(est <= hi)
+        model_err += np.abs(est - test["m"].values).mean()
+        flat_err += np.abs(train["s1"].sum() / train["n"].sum() - test["m"].values).mean()
+        areas += 1
+    assert areas >= 3
+    assert model_err < 0.8 * flat_err
