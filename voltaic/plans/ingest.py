@@ -143,25 +143,21 @@ def ingest_summary(payloads: DataFrame, targets: dict[str, DataFrame]) -> DataFr
     distinct keys, so decoded and new rows are counted from the same rows.
     """
     key = ["source", "country_code", "_series_key"]
-    series_key = F.coalesce(F.col("series"), F.lit(""))
 
     status = pl.with_status(payloads).filter(F.col("source").isin(pl.INDICATORS, pl.WEATHER, pl.DISPLACEMENT))
-    series = F.when(F.col("source") == pl.INDICATORS, F.col("indicator_code"))
-    landed = status.groupBy("source", "country_code", series.alias("series")).agg(
-        F.count(F.lit(1)).alias("payloads"),
-        F.count_if(F.col("status").isin(pl.HTTP_ERROR, pl.MALFORMED)).alias("failed"),
-    )
-    codes = F.array(*[F.lit(c) for c in PANEL_INDICATORS])
-    panel = (
-        landed.filter(F.col("source") == pl.INDICATORS)
-        .select("source", "country_code")
-        .distinct()
-        .select("source", "country_code", F.explode(codes).alias("series"), F.lit(0).alias("payloads"), F.lit(0).alias("failed"))
-    )
+    # Each indicator response also stands for the panel series of its area
+    # (with no payloads of its own), so every expected pair comes out of the
+    # same aggregate; the extra items combine map-side.
+    failed = F.col("status").isin(pl.HTTP_ERROR, pl.MALFORMED).cast("bigint")
+    is_indicator = F.col("source") == pl.INDICATORS
+    one, zero = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    own = F.struct(F.when(is_indicator, F.col("indicator_code")).alias("series"), one.alias("p"), failed.alias("f"))
+    panel = [F.struct(F.lit(c).alias("series"), zero.alias("p"), zero.alias("f")) for c in PANEL_INDICATORS]
+    items = F.when(is_indicator, F.array(own, *panel)).otherwise(F.array(own))
     pairs = (
-        landed.unionByName(panel)
-        .groupBy("source", "country_code", series_key.alias("_series_key"))
-        .agg(F.max("series").alias("series"), F.sum("payloads").alias("payloads"), F.sum("failed").alias("failed"))
+        status.select("source", "country_code", F.explode(items).alias("_i"))
+        .groupBy("source", "country_code", F.coalesce(F.col("_i.series"), F.lit("")).alias("_series_key"))
+        .agg(F.max("_i.series").alias("series"), F.sum("_i.p").alias("payloads"), F.sum("_i.f").alias("failed"))
     )
 
     counted = None
