@@ -117,6 +117,7 @@ def test_row_number_within_matches_window(spark):
     from voltaic.operators.ranking import row_number_within
 
     rows = [("a", k % 37, f"{k:05d}") for k in range(900)] + [("b", 1, "x"), (None, None, "y"), (None, None, "z")]
+    rows += [(None, 4, f"n{k:02d}") for k in range(15)] + [(None, None, f"m{k:02d}") for k in range(12)]
     df = spark.createDataFrame(rows, "g string, d int, o string").repartition(5)
     got = {(r.g, r.d, r.o): r.n for r in row_number_within(df, ["g", "d"], ["o"], "n", hot_rows=10).collect()}
     w = Window.partitionBy("g", "d").orderBy("o")

@@ -56,6 +56,18 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]):
     return cond
 
 
+def _is_one_of(cols: Sequence[str], keys: list[tuple]):
+    """True for rows whose ``cols`` equal one of ``keys`` (NULL equals NULL)."""
+    out = None
+    for key in keys:
+        match = None
+        for c, v in zip(cols, key):
+            part = F.col(c).eqNullSafe(F.lit(v))
+            match = part if match is None else match & part
+        out = match if out is None else out | match
+    return out
+
+
 def row_number_within(
     df: DataFrame,
     group: Sequence[str],
@@ -66,14 +78,15 @@ def row_number_within(
 ) -> DataFrame:
     """``row_number() over (partition by group order by order)``, exact, with hot groups split.
 
-    A plain window sorts each group in one task.  Here groups holding more
-    than ``hot_rows`` rows are numbered separately: their rows are range
+    A plain window sorts each group in one task.  Here the groups holding
+    more than ``hot_rows`` rows are found first (one aggregation; there are
+    at most ``total rows / hot_rows`` of them, so the list brought to the
+    driver is bounded) and numbered separately: their rows are range
     partitioned on (group, order), so one group spreads over many tasks in
     order; each task numbers its slice of a group locally, and the slice's
-    offset is the number of that group's rows in earlier partitions.  The
-    list of hot groups has at most ``total rows / hot_rows`` entries, so
-    broadcasting it is bounded; so is the table of slice offsets (hot groups
-    times partitions).  Other groups take the plain window.
+    offset is the number of that group's rows in earlier partitions (a table
+    of hot groups times partitions, broadcast).  Other groups take the plain
+    window.  When no group is hot the plan is the plain window alone.
 
     ``counts`` may give the per-group row counts (column ``_n``) when the
     caller has them already.  Ties in ``order`` are numbered in an
@@ -82,13 +95,15 @@ def row_number_within(
     group, order = list(group), list(order)
     if counts is None:
         counts = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    hot = F.broadcast(counts.filter(F.col("_n") > hot_rows).select(*group))
-    cold = df.join(hot, _null_safe_on(df, hot, group), "left_anti")
+    hot_keys = [tuple(r) for r in counts.filter(F.col("_n") > hot_rows).select(*group).collect()]
     plain = Window.partitionBy(*group).orderBy(*order)
-    cold_numbered = cold.withColumn(out, F.row_number().over(plain))
+    if not hot_keys:
+        return df.withColumn(out, F.row_number().over(plain))
+
+    is_hot = _is_one_of(group, hot_keys)
+    cold_numbered = df.filter(~is_hot).withColumn(out, F.row_number().over(plain))
 
-    hot_rows_df = df.join(hot, _null_safe_on(df, hot, group), "left_semi")
-    ranged = hot_rows_df.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
+    ranged = df.filter(is_hot).repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
     local = Window.partitionBy("_slice", *group).orderBy(*order)
     sliced = ranged.withColumn("_local", F.row_number().over(local))
     slices = ranged.groupBy("_slice", *group).agg(F.count(F.lit(1)).alias("_c"))
