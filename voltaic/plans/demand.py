@@ -80,23 +80,27 @@ def future_calendar(kept_climate: DataFrame, horizon: int = HORIZON_DAYS) -> Dat
 
 
 def _calendar_from_days(days: DataFrame, horizon: int) -> DataFrame:
-    """The calendar from a per-(area, date) table with ``_name``, the smallest name that day."""
+    """The calendar from a per-(area, date) table with ``_name``, the smallest name that day.
+
+    One pass over the per-day rows: each observed date gives itself, and the
+    last observed date also gives the ``horizon`` days after it.
+    """
     w = Window.partitionBy("country_code")
     hist = days.select(
         "country_code",
         F.min(F.struct("date", "_name")).over(w).getField("_name").alias("country_name"),
-        F.col("date").alias("forecast_date"),
+        F.col("date").alias("_date"),
         F.max("date").over(w).alias("_last"),
     )
-    observed = hist.select("country_code", "country_name", "forecast_date", F.lit(True).alias("is_historical"))
-    last = hist.filter(F.col("forecast_date") == F.col("_last"))
-    future = last.select(
-        "country_code",
-        "country_name",
-        F.explode(F.sequence(F.date_add("_last", 1), F.date_add("_last", horizon))).alias("forecast_date"),
-        F.lit(False).alias("is_historical"),
+    own = F.array(F.struct(F.col("_date").alias("forecast_date"), F.lit(True).alias("is_historical")))
+    ahead = F.transform(
+        F.sequence(F.date_add("_last", 1), F.date_add("_last", horizon)),
+        lambda d: F.struct(d.alias("forecast_date"), F.lit(False).alias("is_historical")),
+    )
+    dates = F.when(F.col("_date") == F.col("_last"), F.concat(own, ahead)).otherwise(own)
+    return hist.select("country_code", "country_name", F.explode(dates).alias("_d")).select(
+        "country_code", "country_name", "_d.forecast_date", "_d.is_historical"
     )
-    return observed.unionByName(future)
 
 
 FORECAST_SCHEMA = T.StructType(
