@@ -158,9 +158,15 @@ def area_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def demand_index(spark: SparkSession, root: str) -> DataFrame:
-    """Daily demand proxy per station-day."""
+    """Daily demand proxy per station-day.
+
+    The mean temperature that fills gaps comes from a narrow dedupe (key,
+    load order and temperature only), not a second pass over whole rows.
+    """
     t = _tables(spark, root)
-    return demand.demand_index(energy.kept_climate(t.climate))
+    narrow = t.climate.select(*energy.CLIMATE_KEY, "ingested_at", "id", "max_temp_c")
+    mean = demand.mean_temperature(energy.kept_climate(narrow))
+    return demand.demand_index(energy.kept_climate(t.climate), mean)
 
 
 def series_catalog(spark: SparkSession, root: str) -> DataFrame:

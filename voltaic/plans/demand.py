@@ -29,15 +29,30 @@ def impute_mean(df: DataFrame, column: str, alias: str = "_mean") -> DataFrame:
     return df.crossJoin(F.broadcast(mean))
 
 
-def demand_index(kept_climate: DataFrame) -> DataFrame:
+def mean_temperature(kept_climate: DataFrame) -> DataFrame:
+    """One row, ``_mean_temp``: the mean of ``max_temp_c`` over the kept daily rows.
+
+    Only the temperature of each kept row is needed, so the kept rows may be
+    chosen from a projection of the raw table to its key, load order and
+    temperature; the dedupe behind it then shuffles those few columns only.
+    """
+    return kept_climate.agg(F.avg("max_temp_c").alias("_mean_temp"))
+
+
+def demand_index(kept_climate: DataFrame, mean_temp: DataFrame | None = None) -> DataFrame:
     """Daily demand proxy per station-day from heat, solar and rain.
 
-    Missing temperatures take the mean temperature of all kept rows; missing
-    solar and rain count as 0.  Not rounded.
+    Missing temperatures take the mean temperature of all kept rows (given
+    as ``mean_temp``, see :func:`mean_temperature`, or taken from
+    ``kept_climate``); missing solar and rain count as 0.  Not rounded.
     """
-    df = impute_mean(kept_climate.select(
+    df = kept_climate.select(
         "country_code", "country_name", "city", "date", "max_temp_c", "solar_irradiance_wm2", "precipitation_mm"
-    ), "max_temp_c", "_mean_temp")
+    )
+    if mean_temp is None:
+        df = impute_mean(df, "max_temp_c", "_mean_temp")
+    else:
+        df = df.crossJoin(F.broadcast(mean_temp.select("_mean_temp")))
     temp = F.coalesce(F.col("max_temp_c"), F.col("_mean_temp"))
     solar = clamp(F.coalesce(F.col("solar_irradiance_wm2"), F.lit(0.0)), 0.0, 100.0)
     rain = clamp(F.coalesce(F.col("precipitation_mm"), F.lit(0.0)), 0.0, 50.0)
