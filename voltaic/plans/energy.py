@@ -394,13 +394,14 @@ def score_chain(
     """Raw tables to the published resilience scores.
 
     ``materialize`` (e.g. :func:`voltaic.operators.materialize.stage`) is
-    applied to the monthly climate and to the scores when the caller reads
-    them along several branches.
+    applied to the scores, for callers that read them along several
+    branches.  Everything upstream is read once by the scores, so it runs
+    inside that one job.
     """
     m = materialize or (lambda df, name="": df)
     ind = kept_indicators(raw_indicators, list(PANEL_INDICATORS))
     panel = energy_access_by_year(ind)
-    monthly = m(monthly_climate_exact(kept_climate(raw_climate)), "monthly_climate")
+    monthly = monthly_climate_exact(kept_climate(raw_climate))
     annual = annual_climate_exact(monthly)
     rates = displacement_rates_exact(kept_displacement(raw_displacement), ind)
     return m(resilience_scores(panel, annual, rates), "resilience_scores")
