@@ -6,20 +6,42 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: adaptive execution re-plans joins and
-# coalesces shuffle partitions from runtime sizes, and splits skewed join
-# partitions; ANSI mode turns silent overflow into errors.
-RECOMMENDED_CONF = {
+# SQL settings every job relies on: adaptive execution re-plans joins and
+# coalesces shuffle partitions from runtime sizes toward the advisory size,
+# and splits skewed join partitions; ANSI mode turns silent overflow into
+# errors.  Scan splits and shuffle partitions aim at a few hundred MB each,
+# which fits executor memory and keeps task counts manageable on large
+# inputs.
+SQL_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+}
+RECOMMENDED_CONF = {
+    **SQL_CONF,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
 
+def apply_sql_settings(spark: SparkSession, shuffle_partitions: int | None = None) -> SparkSession:
+    """Set :data:`SQL_CONF` on a running session (for example a cluster session).
+
+    ``shuffle_partitions`` is the initial partition count of every shuffle;
+    adaptive execution coalesces it at run time, so size it for the largest
+    shuffle: its bytes divided by the advisory partition size.
+    """
+    for key, value in SQL_CONF.items():
+        spark.conf.set(key, value)
+    if shuffle_partitions is not None:
+        spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    return spark
+
+
 def local_session(
     cores: str = "*", shuffle_partitions: int = 8, app: str = "voltaic", memory: str = "4g"
 ) -> SparkSession:
