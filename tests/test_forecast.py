@@ -10,7 +10,7 @@ import random
 import numpy as np
 import pytest
 
-from voltaic.operators.forecast import TrendSeasonModel, fit_predict
+from voltaic.operators.forecast import fit_predict
 from voltaic.plans import demand
 
 DAY0 = dt.date(2019, 1, 1)
