@@ -423,13 +423,20 @@ def energy_models(
     raw_displacement: DataFrame,
     materialize=None,
 ) -> dict[str, DataFrame]:
-    """Every energy model from the raw tables, keyed by model name, sharing subplans."""
+    """Every energy model from the raw tables, keyed by model name, sharing subplans.
+
+    ``materialize`` is applied to the monthly climate (the daily table's
+    dedupe, read by its checks and by the annual figures) and to the scores
+    (read by their checks and twice by the targets).  The indicator panel and
+    the displacement rates come from small per-area-year tables and are
+    cheaper to recompute than to store.
+    """
     m = materialize or (lambda df, name="": df)
     ind = kept_indicators(raw_indicators, list(PANEL_INDICATORS))
-    panel = m(energy_access_by_year(ind), "energy_access_by_year")
+    panel = energy_access_by_year(ind)
     monthly = m(monthly_climate_exact(kept_climate(raw_climate)), "monthly_climate")
     annual = annual_climate_exact(monthly)
-    rates = m(displacement_rates_exact(kept_displacement(raw_displacement), ind), "displacement_rates")
+    rates = displacement_rates_exact(kept_displacement(raw_displacement), ind)
     scores = m(resilience_scores(panel, annual, rates), "resilience_scores")
     return {
         "energy_access_by_year": panel,
