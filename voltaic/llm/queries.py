@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltaic.llm import language_id, near_duplicates, packing, secret_scan, vector_search, warc
+from voltaic.llm import (
+    decontamination,
+    language_id,
+    line_dedup,
+    near_duplicates,
+    packing,
+    secret_scan,
+    site_quality,
+    vector_search,
+    warc,
+)
 from voltaic.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -62,3 +72,26 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Components of documents that share three quarters of their shingles."""
     return near_duplicates.near_duplicates(read_table(spark, root, "documents", ["doc_id", "text"]))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark items found in documents."""
+    items = decontamination.split_items(read_table(spark, root, "benchmark"))
+    return decontamination.find_items(read_table(spark, root, "documents", ["doc_id", "text"]), items)
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without the passages that earlier ones hold."""
+    return line_dedup.delete_repeated(read_table(spark, root, "documents"))
+
+
+def quality_models(spark: SparkSession, root: str) -> list[site_quality.TextModel]:
+    """Text models fitted on the labelled documents."""
+    docs = read_table(spark, root, "documents", ["doc_id", "text"])
+    return site_quality.train(docs.join(read_table(spark, root, "labels"), "doc_id"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The verdict on every document, with its source as host and the source's part in its language as path."""
+    docs = read_table(spark, root, "documents", ["doc_id", "text", "source", "lang"])
+    return site_quality.classify(docs, quality_models(spark, root), host_col="source", path_col="lang")

@@ -16,7 +16,9 @@ import pyarrow as pa
 SHINGLE_WORDS = 5
 SLICE_BYTES = 2_000_000
 _STEP = 0x9E3779B97F4A7C15
-_SPACES = np.isin(np.arange(256), [32, *range(9, 14)])
+#: Bytes that part words: white space, or all ASCII but letters and digits.
+SPACES = np.isin(np.arange(256), [32, *range(9, 14)])
+NO_LETTERS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -58,10 +60,10 @@ def slices(batch: pa.RecordBatch, column: int, most: int = SLICE_BYTES) -> Itera
         at = to
 
 
-def words(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def words(data: np.ndarray, ends: np.ndarray, spaces: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hash, start and end of every word, and how many words the texts before each have."""
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~_SPACES[data]
+    inside[1:-1] = ~spaces[data]
     first = inside[1:-1] & ~inside[:-2]
     last = inside[1:-1] & ~inside[2:]
     # A text's end also ends a word.
