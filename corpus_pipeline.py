@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltaic.llm import decontamination, line_dedup, near_duplicates, packing, queries, site_quality
+from voltaic.llm.sized import sized
 from voltaic.operators.materialize import stage
 from voltaic.sources.tables import read_table
 
 
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Documents whose id is not in ``ids``, which is stored first so that the join can be chosen by its size."""
-    return docs.join(stage(ids.select("doc_id").distinct(), "dropped"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(sized(stage(ids.select("doc_id").distinct(), "dropped")), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from voltaic.llm.sized import sized
 from voltaic.llm.word_hashes import mix, slices, words
 from voltaic.operators.materialize import stage
 
@@ -37,6 +38,8 @@ PART_WORDS = 4
 #: Within a sentence, one word in so many ends a line.
 CUT_ONE_IN = 16
 LEAST_WORDS = 30
+#: Texts with deletions whose lists of lines may be broadcast.
+BROADCAST_TEXTS = 200_000
 _STEP = 0x9E3779B97F4A7C15
 
 
@@ -146,7 +149,7 @@ def delete_repeated(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     found = repeated_lines(docs, id_col=id_col, text_col=text_col, least_words=least_words)
     by_row = found.groupBy(F.col("id").alias("__id")).agg(F.collect_list(F.struct("place", "line")).alias("__gone"))
     gone = stage(by_row.select("__id", F.col("__gone.place").alias("__places"), F.col("__gone.line").alias("__lines")), "repeated-lines")
-    rows = docs.join(gone, F.col(id_col) == F.col("__id"), "left")
+    rows = docs.join(sized(gone, BROADCAST_TEXTS), F.col(id_col) == F.col("__id"), "left")
     # Only texts that change go through Python.
     changed = F.when(F.col("__id").isNotNull(), F.col(text_col))
     return (

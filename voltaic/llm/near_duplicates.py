@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltaic.llm.components import components
+from voltaic.llm.sized import sized
 from voltaic.llm.word_hashes import chained, mix, shingle_sets, slices
 from voltaic.operators.materialize import stage
 
@@ -131,8 +132,8 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     rows = stage(sketch.drop("bands").join(copies, equal, "left").select("id", "n_shingles", F.coalesce("same_as", "id").alias("node")), "nodes")
     single = filled.join(rows.where("id = node").select("id"), "id", "left_semi")
     pairs = stage(candidate_pairs(single), "pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = stage(full_sets(docs, ids, id_col, text_col), "shingle-sets")
+    ids = stage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "pair-ids")
+    sets = stage(full_sets(docs, sized(ids), id_col, text_col), "shingle-sets")
     shared = F.size(F.array_intersect("left", "right"))
     links = (
         pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")

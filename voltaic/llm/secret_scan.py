@@ -7,8 +7,8 @@ all lists of one of the rule's sets.  Only such candidates are searched with
 the expression itself.  Rules without a certain triple search every text.
 
 Everything runs as built-in SQL functions.  The list of candidates is stored
-and joined back, so Spark broadcasts it while it is small and shuffles both
-sides by document when it isn't.
+and joined back, broadcast while it is small and shuffled with the texts
+when it isn't.
 
 A null text is an empty one and has no spans.  Rows with a null or repeated id
 keep a row each.  An empty table gives an empty result.  Spans count characters
@@ -24,6 +24,7 @@ from re import _parser as regex_tree
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voltaic.llm.sized import sized
 from voltaic.operators.materialize import stage
 
 
@@ -142,7 +143,7 @@ def scan(
     """A row for each document: ``id_col`` and ``found``, its spans by start, then in the order of the rules."""
     able = stage(candidates(docs, rules, id_col, text_col), "secret-candidates")
     texts = docs.select(F.col(id_col).alias("doc"), F.coalesce(text_col, F.lit("")).alias("body"))
-    rows = texts.join(able, F.col("doc").eqNullSafe(F.col("id")), "left")
+    rows = texts.join(sized(able), F.col("doc").eqNullSafe(F.col("id")), "left")
     found = []
     for rank, rule in enumerate(rules):
         spans = find_spans(F.col("body"), rule, rank)
