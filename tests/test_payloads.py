@@ -147,3 +147,12 @@ def test_reingesting_after_append_returns_nothing(spark, sf001, source):
     appended = target.select(*keys).unionByName(new.select(*keys))
     assert new.count() > 0
     assert ingest.new_rows(t.payloads, appended, source).count() == 0
+
+
+def test_whole_body_must_be_json(spark):
+    """Bodies made up for the test: text after the value, joined objects and repeated keys."""
+    bodies = ['{"daily": {}} oops', '{"a": 1}{"b": 2}', '{"a": 1, "a": 2}', '{"a": 1}', '{"a": 1}}', '{"a": 1}], [2']
+    rows = [(k, "weather", 200, b) for k, b in enumerate(bodies)] + [(6, "elsewhere", 500, "x"), (7, "elsewhere", 200, "{}")]
+    df = spark.createDataFrame(rows, "payload_id long, source string, http_status int, body string")
+    got = {r.payload_id: r.status for r in pl.classify_payloads(df).collect()}
+    assert got == {0: "malformed", 1: "malformed", 2: "empty", 3: "empty", 4: "malformed", 5: "malformed", 6: "http_error", 7: "malformed"}

@@ -23,7 +23,7 @@ def _models(spark, items, orders, products, supplies, customers=None, stores=Non
         "raw_customers": spark.createDataFrame(customers or [], "id string, name string"),
         "raw_stores": spark.createDataFrame(stores or [], "id string, name string, opened_at timestamp_ntz, tax_rate double"),
     }
-    return retail.build_models(raw)
+    return retail.RetailModels(raw)
 
 
 T0 = dt.datetime(2024, 9, 1, 10, 0)
@@ -99,27 +99,74 @@ def test_customer_order_number_matches_window(spark):
 
 
 def test_customer_order_number_splits_hot_days(spark):
-    """One customer-day holds most orders; a tiny threshold sends it through the split path."""
+    """One customer-day holds most orders."""
     orders = [(f"h{k:04d}", "s", "hot", 100, 5, 105, dt.datetime(2024, 9, 2, 9)) for k in range(400)]
     orders += [(f"e{k:02d}", "s", "hot", 100, 5, 105, dt.datetime(2024, 9, 1, 9)) for k in range(7)]
     orders += [(f"l{k:02d}", "s", "hot", 100, 5, 105, dt.datetime(2024, 9, 3, 9)) for k in range(5)]
     orders += [(f"c{k:02d}", "s", f"c{k % 3}", 100, 5, 105, dt.datetime(2024, 9, 1 + k % 2, 9)) for k in range(30)]
     orders += [("n1", "s", "hot", 100, 5, 105, None), ("n2", "s", None, 100, 5, 105, None)]
     df = retail.stage_orders(spark.createDataFrame(orders, ORDERS)).repartition(7)
-    ours = {r.order_id: r.customer_order_number for r in retail.customer_order_number(df, hot_rows=3).collect()}
+    ours = {r.order_id: r.customer_order_number for r in retail.customer_order_number(df).collect()}
     w = Window.partitionBy("customer_id").orderBy(F.col("order_date").asc_nulls_first(), "order_id")
     brute = {r.order_id: r.n for r in df.select("order_id", F.row_number().over(w).alias("n")).collect()}
     assert len(ours) == len(orders)
     assert ours == brute
 
 
+def test_order_numbers_of_one_customer_with_most_orders(spark):
+    """Wide rows of one customer and day over many partitions keep every order and its number."""
+    n = 150_000
+    df = spark.range(n, numPartitions=12).select(
+        F.lpad(F.col("id").cast("string"), 9, "0").alias("order_id"),
+        F.when(F.col("id") % 50 == 0, "rare").otherwise("hot").alias("customer_id"),
+        F.lit(dt.date(2024, 9, 1)).alias("order_date"),
+        F.repeat(F.sha2(F.col("id").cast("string"), 256), 4).alias("note"),
+    )
+    got = retail.customer_order_number(df.repartition(9))
+    k = F.col("order_id").cast("long")
+    rare = F.floor(k / 50)
+    want = F.when(F.col("customer_id") == "rare", rare + 1).otherwise(k - rare)
+    seen = got.agg(F.count("*"), F.count_distinct("order_id"), F.count_if(F.col("customer_order_number") != want)).first()
+    assert tuple(seen) == (n, n, 0)
+
+
+def test_staging_starts_no_job(spark):
+    """A staged model reads its own raw table only; the others are never touched."""
+    raw = {"raw_customers": spark.createDataFrame([("c", "n")], "id string, name string")}
+    assert retail.RetailModels(raw)["stage_customers"].collect() == [("c", "n")]
+
+
+def test_store_profit_and_cohorts_by_hand(spark):
+    orders = [
+        ("o1", "s1", "c1", 1000, 50, 1050, dt.datetime(2024, 9, 3)),
+        ("o2", "s1", "c1", 500, 25, 525, dt.datetime(2024, 11, 1)),
+        ("o3", "s2", "c2", 700, 35, 735, dt.datetime(2024, 10, 9)),
+        ("o4", "s2", "zz", 900, 45, 945, dt.datetime(2025, 1, 9)),
+    ]
+    items = [("i1", "o1", "p1"), ("i2", "o1", "p1"), ("i3", "o3", "p1")]
+    m = _models(
+        spark, items, orders, [("p1", "n", "jaffle", 500, "d")], [("u1", "n", 120, True, "p1")],
+        customers=[("c1", "a"), ("c1", "a"), ("c2", "b")], stores=[("s1", "north", T0, 0.05)],
+    )
+    profit = {(r.location_id, str(r.month)): r for r in retail.store_monthly_profit(m["orders_mart"], m["stage_locations"]).collect()}
+    r = profit["s1", "2024-09-01"]
+    assert (r.location_name, r.orders, r.first_orders, float(r.revenue), float(r.supply_cost), float(r.gross_profit)) == ("north", 1, 1, 10.0, 2.4, 7.6)
+    r = profit["s2", "2025-01-01"]
+    assert (r.location_name, r.first_orders, float(r.supply_cost), float(r.gross_profit)) == (None, 1, 0.0, 9.0)
+    rows = sorted((str(r.cohort_month), *r[1:5], float(r.revenue)) for r in retail.customer_cohorts(m["stage_customers"], m["stage_orders"]).collect())
+    assert rows == [
+        ("2024-09-01", 0, 1, 1, 1, 10.0), ("2024-09-01", 1, 1, 0, 0, 0.0), ("2024-09-01", 2, 1, 1, 1, 5.0),
+        ("2024-10-01", 0, 1, 1, 1, 7.0), ("2024-10-01", 1, 1, 0, 0, 0.0),
+    ]
+
+
 def test_row_number_within_matches_window(spark):
     from voltaic.operators.ranking import row_number_within
 
     rows = [("a", k % 37, f"{k:05d}") for k in range(900)] + [("b", 1, "x"), (None, None, "y"), (None, None, "z")]
     rows += [(None, 4, f"n{k:02d}") for k in range(15)] + [(None, None, f"m{k:02d}") for k in range(12)]
     df = spark.createDataFrame(rows, "g string, d int, o string").repartition(5)
-    got = {(r.g, r.d, r.o): r.n for r in row_number_within(df, ["g", "d"], ["o"], "n", hot_rows=10).collect()}
+    got = {(r.g, r.d, r.o): r.n for r in row_number_within(df, ["g", "d"], ["o"], "n").collect()}
     w = Window.partitionBy("g", "d").orderBy("o")
     want = {(r.g, r.d, r.o): r.n for r in df.withColumn("n", F.row_number().over(w)).collect()}
     assert len(got) == len(rows) and got == want

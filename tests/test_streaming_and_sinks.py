@@ -3,6 +3,8 @@
 import datetime as dt
 import tempfile
 
+from pyspark.sql import functions as F
+
 from voltaic.plans import energy
 from voltaic.sources.seeds import SEED_SCHEMAS, read_seed, write_seed
 from voltaic.sources.sinks import append_new_keys, read_current, replace_table, run_timestamp
@@ -95,3 +97,24 @@ def test_seed_timestamps_keep_microseconds(spark):
     path = tempfile.mkdtemp(prefix="seed-") + "/raw_stores.csv"
     write_seed(df, path)
     assert sorted(read_seed(spark, path, SEED_SCHEMAS["raw_stores"]).collect()) == sorted(df.collect())
+
+
+def test_batch_without_dates_then_restart(spark, tmp_path):
+    """A first batch of undated rows lands nothing, and later batches and replays go on."""
+    paths = weather.WeatherStreamPaths.under(str(tmp_path / "out"))
+    row = (1, "A", "a", "s", None, 1.0, 20.0, 0.0, 1.0, None)
+    undated = spark.createDataFrame([row], weather.CLIMATE_SCHEMA)
+    dated = undated.withColumn("date", F.lit("2024-02-03").cast("date"))
+    assert weather.live_monthly_climate(spark, paths).count() == 0
+    for batch_id, batch in enumerate([undated, dated, undated, dated]):
+        weather.land_batch(batch, batch_id, paths, monthly=True)
+    weather.land_batch(dated, 1, paths, monthly=True)
+    assert weather.landed_daily(spark, paths).count() == 1
+    assert weather.live_monthly_climate(spark, paths).first().days_recorded == 1
+
+
+def test_keys_with_nulls_are_appended_once(spark, tmp_path):
+    rows = spark.createDataFrame([("a", None), ("b", 1)], "k string, j int")
+    for _ in range(2):
+        stored = append_new_keys(rows, str(tmp_path / "t"), ["k", "j"], run_timestamp())
+    assert stored.count() == 2

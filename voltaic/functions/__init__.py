@@ -8,7 +8,7 @@ from voltaic.functions.numeric import (
     clamp,
     exact,
     exact_mean,
-    exact_ratio,
+    rounded_ratio,
     round_half_up,
     to_double,
 )
@@ -20,7 +20,7 @@ __all__ = [
     "clamp",
     "exact",
     "exact_mean",
-    "exact_ratio",
+    "rounded_ratio",
     "round_half_up",
     "to_double",
     "cents_to_dollars",

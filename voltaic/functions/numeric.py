@@ -34,23 +34,33 @@ def round_half_up(col: Column, places: int) -> Column:
     return F.round(col, places)
 
 
-def exact_mean(total: Column, count: Column, int_digits: int = 10) -> Column:
-    """``total / count`` with at least 28 fraction digits.
-
-    ``total`` is a decimal sum, ``count`` a row count.  With 28 digits the
-    quotient is never close enough to a rounding boundary to round the
-    wrong way when it is later rounded to 2 or 4 places.
+def exact_mean(total: Column, count: Column) -> Column:
+    """``total / count`` with 27 fraction digits, for sums of up to 20 integer digits.
+
+    ``total`` is a decimal sum, ``count`` a row count.  The remainder, which
+    is smaller than the count, is divided on its own, so a large sum takes no
+    fraction digits away.  With 27 digits the quotient is never close enough
+    to a rounding boundary to round the wrong way when it is later rounded to
+    2 or 4 places.
     """
-    num = total.cast(f"decimal({int_digits + 18},18)")
-    den = count.cast("decimal(10,0)")
-    return F.try_divide(num, den)
+    num = total.cast("decimal(38,18)")
+    den = F.when(count != 0, count.cast("decimal(10,0)"))
+    rest = (num % den).cast("decimal(28,18)")
+    whole = ((num - rest) / den).cast("decimal(10,0)")
+    return (whole + F.try_divide(rest, den)).cast("decimal(38,28)")
+
 
+def rounded_ratio(num: Column, den: Column, places: int) -> Column:
+    """``num / den`` of non-negative numbers, rounded half up once, from the exact remainder.
 
-def exact_ratio(num: Column, den: Column) -> Column:
-    """``num / den`` for counts and populations; NULL when ``den`` is 0 or NULL."""
-    n = num.cast("decimal(24,4)")
-    d = den.cast("decimal(24,6)")
-    return F.when(d != 0, F.try_divide(n, d))
+    ``num`` is a whole number.  NULL when ``den`` is 0 or NULL.
+    """
+    n = (num.cast("decimal(22,0)") * F.lit(10**places).cast(f"decimal({places + 1},0)")).cast("decimal(28,0)")
+    d = F.when(den != 0, den.cast("decimal(24,6)"))
+    rest = n % d
+    whole = ((n - rest) / d).cast("decimal(28,0)")
+    up = F.when(rest * 2 >= d, 1).otherwise(0)
+    return ((whole + up) / F.lit(10**places)).cast(f"decimal(30,{places})")
 
 
 def clamp(col: Column, low, high) -> Column:

@@ -1,18 +1,23 @@
 """Jobs: each reads the tables under ``root`` and returns one result DataFrame.
 
-These are the entry points a scheduler or notebook calls.  Each builds one
-lazy plan from the stored tables; nothing is collected to the driver.  Jobs
-with side effects (publishing views, replacing or appending tables) say so.
+These are the entry points a scheduler or notebook calls.  Each returns a
+DataFrame.  Jobs whose result is a table store it under a warehouse folder,
+where a new version replaces the old one only once it is complete, and publish
+the stored rows as a view; their text says so.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voltaic.operators.materialize import stage
 from voltaic.plans import advice, audits, demand, energy, energy_gate, ingest, reports, retail, runs
 from voltaic.session import work_dir
-from voltaic.sources.sinks import publish, run_timestamp
+from voltaic.sources import payloads
+from voltaic.sources.sinks import append_new_keys, publish, replace_table, run_timestamp
 from voltaic.sources.tables import Tables
 
 
@@ -20,6 +25,16 @@ def _tables(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
 
 
+def _warehouse(spark: SparkSession, root: str, warehouse: str | None = None) -> str:
+    """Where results are stored: by default a folder for these inputs in the session's shared work folder."""
+    return warehouse or f"{work_dir(spark).rstrip('/')}/warehouse-{hashlib.sha256(root.encode()).hexdigest()[:12]}"
+
+
+def _stored(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Replace the table ``name`` by ``df`` and publish its stored rows."""
+    return publish(replace_table(df, f"{_warehouse(df.sparkSession, root)}/tables/{name}"), name)
+
+
 # ---------------------------------------------------------------------------
 # Energy panel
 
@@ -52,20 +67,20 @@ def displacement_rates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resilience_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Scores per (area, name, year); published as the score table ``resilience_scores``."""
+    """Scores per (area, name, year); stored as the table ``resilience_scores``."""
     t = _tables(spark, root)
-    return publish(energy.score_chain(t.indicators, t.climate, t.displacement), "resilience_scores")
+    return _stored(energy.score_chain(t.indicators, t.climate, t.displacement), root, "resilience_scores")
 
 
 def deployment_targets(spark: SparkSession, root: str) -> DataFrame:
-    """Latest-year targets, ranked and tiered; published as ``deployment_targets``.
+    """Latest-year targets, ranked and tiered; stored as the table ``deployment_targets``.
 
     The scores are materialized once because the global rank reads them
     along two branches.
     """
     t = _tables(spark, root)
     scores = energy.score_chain(t.indicators, t.climate, t.displacement, stage)
-    return publish(energy.deployment_targets(scores), "deployment_targets")
+    return _stored(energy.deployment_targets(scores), root, "deployment_targets")
 
 
 def _scores_and_targets(t: Tables):
@@ -84,12 +99,6 @@ def recommendation_rules(spark: SparkSession, root: str) -> DataFrame:
     return advice.recommendation_rules(advice.backfill_from_latest(targets, scores))
 
 
-def deployment_recommendations_frame(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
-    """Targets with filled-in indicators and written advice, stamped with the run time."""
-    scores, targets = _scores_and_targets(_tables(spark, root))
-    return advice.deployment_recommendations(targets, scores, run_timestamp(run_ts))
-
-
 # ---------------------------------------------------------------------------
 # Dashboard panels
 
@@ -182,9 +191,9 @@ def future_calendar(spark: SparkSession, root: str) -> DataFrame:
 
 
 def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Fitted and future demand with 95% bounds per area."""
+    """Fitted and future demand with 95% bounds per area; stored as the table ``demand_forecast``."""
     t = _tables(spark, root)
-    return demand.demand_forecast(energy.kept_climate(t.climate), materialize=stage)
+    return _stored(demand.demand_forecast(energy.kept_climate(t.climate), materialize=stage), root, "demand_forecast")
 
 
 def energy_quality_gate(spark: SparkSession, root: str) -> DataFrame:
@@ -197,7 +206,7 @@ def energy_quality_gate(spark: SparkSession, root: str) -> DataFrame:
 # Shop models
 
 
-def _retail(spark: SparkSession, root: str, materialize=None) -> dict[str, DataFrame]:
+def _retail(spark: SparkSession, root: str, materialize=None) -> retail.RetailModels:
     t = _tables(spark, root)
     raw = {
         "raw_customers": t.customers,
@@ -207,7 +216,7 @@ def _retail(spark: SparkSession, root: str, materialize=None) -> dict[str, DataF
         "raw_supplies": t.supplies,
         "raw_stores": t.stores,
     }
-    return retail.build_models(raw, materialize)
+    return retail.RetailModels(raw, materialize)
 
 
 def stage_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -226,38 +235,33 @@ def stage_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_products(spark: SparkSession, root: str) -> DataFrame:
-    """Staged products; published as view ``stage_products``."""
-    return publish(_retail(spark, root)["stage_products"], "stage_products")
+    """Staged products; stored unchanged as the table ``products``."""
+    return publish(products_mart(spark, root), "stage_products")
 
 
 def stage_supplies(spark: SparkSession, root: str) -> DataFrame:
-    """Staged supply costs; published as view ``stage_supplies``."""
-    return publish(_retail(spark, root)["stage_supplies"], "stage_supplies")
+    """Staged supply costs; stored unchanged as the table ``supplies``."""
+    return publish(supplies_mart(spark, root), "stage_supplies")
 
 
 def stage_locations(spark: SparkSession, root: str) -> DataFrame:
-    """Staged store locations; published as view ``stage_locations``."""
-    return publish(_retail(spark, root)["stage_locations"], "stage_locations")
-
-
-def _dimensions(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    t = _tables(spark, root)
-    return retail.retail_dimensions(t.stores, t.products, t.supplies)
+    """Staged store locations; stored unchanged as the table ``locations``."""
+    return publish(locations_mart(spark, root), "stage_locations")
 
 
 def locations_mart(spark: SparkSession, root: str) -> DataFrame:
-    """Store locations as the published dimension (the staged rows, stored as a table)."""
-    return _dimensions(spark, root)["locations"]
+    """Store locations, stored as the table ``locations``."""
+    return _stored(_retail(spark, root)["stage_locations"], root, "locations")
 
 
 def products_mart(spark: SparkSession, root: str) -> DataFrame:
-    """Products as the published dimension (the staged rows, stored as a table)."""
-    return _dimensions(spark, root)["products"]
+    """Products, stored as the table ``products``."""
+    return _stored(_retail(spark, root)["stage_products"], root, "products")
 
 
 def supplies_mart(spark: SparkSession, root: str) -> DataFrame:
-    """Supply costs as the published dimension (the staged rows, stored as a table)."""
-    return _dimensions(spark, root)["supplies"]
+    """Supply costs, stored as the table ``supplies``."""
+    return _stored(_retail(spark, root)["stage_supplies"], root, "supplies")
 
 
 def supply_cost_per_product(spark: SparkSession, root: str) -> DataFrame:
@@ -266,18 +270,30 @@ def supply_cost_per_product(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_items_mart(spark: SparkSession, root: str) -> DataFrame:
-    """Enriched order lines."""
-    return _retail(spark, root)["order_items_mart"]
+    """Enriched order lines; stored as the table ``order_items_mart``."""
+    return _stored(_retail(spark, root)["order_items_mart"], root, "order_items_mart")
 
 
 def orders_mart(spark: SparkSession, root: str) -> DataFrame:
-    """One row per order with item totals and the customer's order number."""
-    return _retail(spark, root)["orders_mart"]
+    """One row per order with item totals and the customer's order number; stored as the table ``orders_mart``."""
+    return _stored(_retail(spark, root)["orders_mart"], root, "orders_mart")
 
 
 def customers_mart(spark: SparkSession, root: str) -> DataFrame:
-    """One row per customer row with lifetime figures."""
-    return _retail(spark, root)["customers_mart"]
+    """One row per customer row with lifetime figures; stored as the table ``customers_mart``."""
+    return _stored(_retail(spark, root)["customers_mart"], root, "customers_mart")
+
+
+def store_monthly_profit(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly sales, supply cost and gross profit per store."""
+    models = _retail(spark, root)
+    return retail.store_monthly_profit(models["orders_mart"], models["stage_locations"])
+
+
+def customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """How many of the customers who first ordered in a month order again later, and what they spend."""
+    models = _retail(spark, root)
+    return retail.customer_cohorts(models["stage_customers"], models["stage_orders"])
 
 
 def duplicate_supply_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -313,22 +329,32 @@ def payload_status(spark: SparkSession, root: str) -> DataFrame:
     return ingest.payload_status(_tables(spark, root).payloads)
 
 
+def _ingest(spark: SparkSession, root: str, source: str, table: str) -> DataFrame:
+    """Store new rows of a source and set its unusable responses aside; return the new rows.
+
+    Rows go to the table ``appended_<table>`` with their load time.  Keys that
+    an earlier run appended there are not appended again.
+    """
+    t, base = _tables(spark, root), f"{_warehouse(spark, root)}/tables"
+    rows = stage(ingest.new_rows(t.payloads, t(table), source), "new-rows")
+    append_new_keys(rows, f"{base}/appended_{table}", ingest.KEYS[source], run_timestamp())
+    replace_table(ingest.quarantined(t.payloads.where(F.col("source") == source)), f"{base}/quarantine_{source}")
+    return rows
+
+
 def ingest_indicator_payloads(spark: SparkSession, root: str) -> DataFrame:
-    """Indicator values decoded from landed responses whose keys the indicator table lacks."""
-    t = _tables(spark, root)
-    return ingest.ingest_indicator_payloads(t.payloads, t.indicators)
+    """Append the landed indicator values whose keys the indicator table lacks, and return them."""
+    return _ingest(spark, root, payloads.INDICATORS, "raw_indicators")
 
 
 def ingest_weather_payloads(spark: SparkSession, root: str) -> DataFrame:
-    """Station-day rows decoded from landed responses whose keys the daily table lacks."""
-    t = _tables(spark, root)
-    return ingest.ingest_weather_payloads(t.payloads, t.climate)
+    """Append the landed station-day rows whose keys the daily table lacks, and return them."""
+    return _ingest(spark, root, payloads.WEATHER, "raw_climate")
 
 
 def ingest_displacement_payloads(spark: SparkSession, root: str) -> DataFrame:
-    """Yearly counts decoded from landed responses whose keys the displacement table lacks."""
-    t = _tables(spark, root)
-    return ingest.ingest_displacement_payloads(t.payloads, t.displacement)
+    """Append the landed yearly counts whose keys the displacement table lacks, and return them."""
+    return _ingest(spark, root, payloads.DISPLACEMENT, "raw_displacement")
 
 
 def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -338,33 +364,22 @@ def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
     return ingest.ingest_summary(t.payloads, targets)
 
 
-def append_weather_batch_frame(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
-    """The daily table after a plain append of every decoded weather row, as a bag of rows."""
-    t = _tables(spark, root)
-    return ingest.append_weather_batch(t.payloads, t.climate, run_timestamp(run_ts))
-
-
 # ---------------------------------------------------------------------------
-# Runs with side effects.  ``warehouse`` defaults to a folder under the
-# session's shared work folder (``spark.checkpoint.dir``).
-
-
-def _warehouse(spark: SparkSession, warehouse: str | None) -> str:
-    return warehouse or f"{work_dir(spark).rstrip('/')}/warehouse"
+# Whole runs
 
 
 def deployment_recommendations(spark: SparkSession, root: str, warehouse: str | None = None, run_ts=None) -> DataFrame:
     """Recommendations per target; replaces the recommendations table when the gate passes."""
-    return runs.publish_recommendations(spark, root, _warehouse(spark, warehouse), run_ts)
+    return runs.publish_recommendations(spark, root, _warehouse(spark, root, warehouse), run_ts)
 
 
 def energy_refresh_run(spark: SparkSession, root: str, warehouse: str | None = None, run_id: str | None = None) -> DataFrame:
     """The whole energy refresh; returns its step log."""
-    return runs.energy_refresh_run(spark, root, _warehouse(spark, warehouse), run_id)
+    return runs.energy_refresh_run(spark, root, _warehouse(spark, root, warehouse), run_id)
 
 
 def retail_build_run(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Build, publish and test the shop models from the raw tables; returns the test report."""
     t = _tables(spark, root)
     raw = {name: t(name) for name in ("raw_customers", "raw_items", "raw_orders", "raw_products", "raw_supplies", "raw_stores")}
-    return runs.retail_build_run(spark, raw, _warehouse(spark, warehouse))
+    return runs.retail_build_run(spark, raw, _warehouse(spark, root, warehouse))

@@ -25,8 +25,3 @@ def stage(df: DataFrame, name: str = "stage") -> DataFrame:
     path = f"{work_dir(spark).rstrip('/')}/staged/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
-
-
-def keep(df: DataFrame, name: str = "stage") -> DataFrame:
-    """No materialization: the identity, for plans that read an intermediate once."""
-    return df

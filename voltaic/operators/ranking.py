@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from voltaic.operators.materialize import stage
+
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Rows whose ``order`` equals the largest ``order`` of their key; ties all kept.
@@ -48,69 +52,25 @@ def global_rank(df: DataFrame, score: str, rank_col: str, descending: bool = Tru
     return joined.drop("_score")
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]):
-    cond = None
-    for c in cols:
-        part = left[c].eqNullSafe(right[c])
-        cond = part if cond is None else cond & part
-    return cond
-
-
-def _is_one_of(cols: Sequence[str], keys: list[tuple]):
-    """True for rows whose ``cols`` equal one of ``keys`` (NULL equals NULL)."""
-    out = None
-    for key in keys:
-        match = None
-        for c, v in zip(cols, key):
-            part = F.col(c).eqNullSafe(F.lit(v))
-            match = part if match is None else match & part
-        out = match if out is None else out | match
-    return out
-
+def row_number_within(df: DataFrame, group: Sequence[str], order: Sequence[str], out: str) -> DataFrame:
+    """``row_number() over (partition by group order by order)``, with groups of any size split over tasks.
 
-def row_number_within(
-    df: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str],
-    out: str,
-    hot_rows: int = 1_000_000,
-    counts: DataFrame | None = None,
-) -> DataFrame:
-    """``row_number() over (partition by group order by order)``, exact, with hot groups split.
-
-    A plain window sorts each group in one task.  Here the groups holding
-    more than ``hot_rows`` rows are found first (one aggregation; there are
-    at most ``total rows / hot_rows`` of them, so the list brought to the
-    driver is bounded) and numbered separately: their rows are range
-    partitioned on (group, order), so one group spreads over many tasks in
-    order; each task numbers its slice of a group locally, and the slice's
-    offset is the number of that group's rows in earlier partitions (a table
-    of hot groups times partitions, broadcast).  Other groups take the plain
-    window.  When no group is hot the plan is the plain window alone.
-
-    ``counts`` may give the per-group row counts (column ``_n``) when the
-    caller has them already.  Ties in ``order`` are numbered in an
-    unspecified order, as with the plain window.
+    The rows are range partitioned on (group, order) and stored with the
+    number of their partition, their slice.  Each row's number is its place
+    in its group's part of the slice plus the rows of the group in earlier
+    slices.  The slices are stored because two branches read them: planned
+    twice, a range partitioning can draw other bounds each time.  Ties in
+    ``order`` are numbered in an unspecified order, as with a plain window.
     """
     group, order = list(group), list(order)
-    if counts is None:
-        counts = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    hot_keys = [tuple(r) for r in counts.filter(F.col("_n") > hot_rows).select(*group).collect()]
-    plain = Window.partitionBy(*group).orderBy(*order)
-    if not hot_keys:
-        return df.withColumn(out, F.row_number().over(plain))
-
-    is_hot = _is_one_of(group, hot_keys)
-    cold_numbered = df.filter(~is_hot).withColumn(out, F.row_number().over(plain))
-
-    ranged = df.filter(is_hot).repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
-    local = Window.partitionBy("_slice", *group).orderBy(*order)
-    sliced = ranged.withColumn("_local", F.row_number().over(local))
-    slices = ranged.groupBy("_slice", *group).agg(F.count(F.lit(1)).alias("_c"))
+    keys = ["_slice", *group]
+    ranged = stage(df.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()), "slices")
+    numbered = ranged.withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = F.broadcast(slices.select("_slice", *group, F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_before")))
-    joined = sliced.join(offsets, _null_safe_on(sliced, offsets, ["_slice", *group]), "inner")
-    hot_numbered = joined.select(
-        *[sliced[c] for c in df.columns], (offsets["_before"] + sliced["_local"]).cast("int").alias(out)
+    before = (
+        ranged.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select(*[F.col(k).alias(f"_of_{k}") for k in keys], F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     )
-    return cold_numbered.unionByName(hot_numbered)
+    same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys))
+    return numbered.join(before, same).select(*df.columns, (F.col("_before") + F.col("_place")).cast("int").alias(out))

@@ -129,7 +129,7 @@ SENTENCES = {
     "solar_rule": {
         "strong": "Strong solar resource ({v} W/m2) suits utility-scale photovoltaics.",
         "moderate": "Moderate solar resource ({v} W/m2) suits rooftop and mini-grid solar.",
-        "hybrid": "Limited solar resource ({v} W/m2): consider hybrid wind-solar systems.",
+        "hybrid": "Limited solar resource ({v} W/m2): pair solar panels with wind turbines.",
     },
     "access_rule": {
         "critical_gap": "Electricity access is only {v}%, a critical gap best served by off-grid systems.",

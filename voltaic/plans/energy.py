@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltaic.functions.numeric import clamp, dlit, exact, exact_mean, exact_ratio, round_half_up
+from voltaic.functions.numeric import clamp, dlit, exact, exact_mean, round_half_up, rounded_ratio
 from voltaic.operators.dedupe import first_per_key, first_per_key_keep_nulls
 from voltaic.operators.ranking import global_rank, latest_per_key
 
@@ -232,7 +232,7 @@ def displacement_rates_exact(kept_disp: DataFrame, kept_ind: DataFrame) -> DataF
     """
     pop = population_by_year(kept_ind)
     joined = kept_disp.join(pop, on=["country_code", "year"], how="left")
-    rate = round_half_up(exact_ratio(F.col("total_displaced").cast("decimal(24,0)") * 100, F.col("population")), 4)
+    rate = rounded_ratio(F.col("total_displaced").cast("decimal(20,0)") * 100, F.col("population"), 4)
     return joined.select(
         "country_code",
         "country_name",

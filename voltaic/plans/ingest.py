@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from voltaic.operators.dedupe import first_per_key
 from voltaic.plans.energy import PANEL_INDICATORS
 from voltaic.sources import payloads as pl
+from voltaic.sources.sinks import same_keys, without_keys
 
 PAYLOAD_ORDER = ("landed_at", "payload_id", "pos")
 
@@ -91,11 +92,10 @@ def decoded_keys(payloads: DataFrame, source: str) -> DataFrame:
 
 
 def new_rows(payloads: DataFrame, target: DataFrame, source: str) -> DataFrame:
-    """Decoded records whose key no row of ``target`` has (exact comparison)."""
+    """Decoded records whose key no row of ``target`` has (exact comparison, NULL equals NULL)."""
     keys = KEYS[source]
     chosen = decoded_keys(payloads, source)
-    present = target.select(*keys)
-    return _typed(chosen.join(present, on=keys, how="left_anti"), _COLUMNS[source])
+    return _typed(without_keys(chosen, target, keys), _COLUMNS[source])
 
 
 def ingest_indicator_payloads(payloads: DataFrame, raw_indicators: DataFrame) -> DataFrame:
@@ -110,17 +110,6 @@ def ingest_displacement_payloads(payloads: DataFrame, raw_displacement: DataFram
     return new_rows(payloads, raw_displacement, pl.DISPLACEMENT)
 
 
-def append_weather_batch(payloads: DataFrame, raw_climate: DataFrame, loaded_at: Column) -> DataFrame:
-    """The daily table after a plain append of every decoded weather row.
-
-    No key check and no choice among responses: a response landed twice adds
-    its rows twice.  Existing rows are unchanged (their serial id dropped).
-    """
-    existing = raw_climate.select(*WEATHER_COLUMNS, "ingested_at")
-    added = _typed(pl.decode_daily_weather(payloads), WEATHER_COLUMNS).withColumn("ingested_at", loaded_at)
-    return existing.unionByName(added)
-
-
 # ---------------------------------------------------------------------------
 # Summary per area and expected series
 
@@ -164,8 +153,8 @@ def ingest_summary(payloads: DataFrame, targets: dict[str, DataFrame]) -> DataFr
     for source in (pl.INDICATORS, pl.WEATHER, pl.DISPLACEMENT):
         keys = KEYS[source]
         chosen = decoded_keys(payloads, source).select(*keys)
-        present = targets[source].select(*keys).distinct().withColumn("_present", F.lit(True))
-        marked = chosen.join(present, on=keys, how="left")
+        present = targets[source].select(*[F.col(k).alias(f"_of_{k}") for k in keys]).distinct().withColumn("_present", F.lit(True))
+        marked = chosen.join(present, same_keys(keys), "left")
         part = marked.groupBy(
             F.lit(source).alias("source"), "country_code", F.coalesce(_series(source), F.lit("")).alias("_series_key")
         ).agg(

@@ -7,7 +7,9 @@ between subtotal, tax and total can be tested for exact equality.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltaic.functions.keys import surrogate_key
@@ -130,59 +132,9 @@ def order_item_summary(order_items: DataFrame) -> DataFrame:
     )
 
 
-def customer_order_number(orders: DataFrame, out: str = "customer_order_number", hot_rows: int = 1_000_000) -> DataFrame:
-    """Number each customer's orders from 1 by order date, then order id.
-
-    Computed in two bounded steps instead of one window over a customer's
-    whole history: a running count of orders per (customer, day) gives the
-    number of the customer's orders on earlier days, and the orders within
-    one (customer, day) are numbered by order id.  The first step sorts one
-    customer's distinct days; the second splits any (customer, day) holding
-    more than ``hot_rows`` orders over many tasks (see
-    :func:`voltaic.operators.ranking.row_number_within`), so no customer,
-    however large its share of the orders, becomes a single huge task.
-    """
-    day_counts = orders.groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("customer_id").orderBy(F.col("order_date").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = day_counts.select(
-        "customer_id", "order_date", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
-    )
-    numbered = row_number_within(
-        orders, ["customer_id", "order_date"], ["order_id"], "_in_day", hot_rows=hot_rows, counts=day_counts
-    )
-    joined = numbered.join(
-        offsets,
-        (numbered["customer_id"].eqNullSafe(offsets["customer_id"]))
-        & (numbered["order_date"].eqNullSafe(offsets["order_date"])),
-        "left",
-    )
-    return joined.select(
-        *[numbered[c] for c in orders.columns], (offsets["_offset"] + numbered["_in_day"]).cast("int").alias(out)
-    )
-
-
-ORDERS_MART_COLUMNS = [
-    "order_id",
-    "location_id",
-    "customer_id",
-    "subtotal_cents",
-    "tax_paid_cents",
-    "order_total_cents",
-    "subtotal",
-    "tax_paid",
-    "order_total",
-    "order_date",
-    "order_cost",
-    "order_items_subtotal",
-    "count_food_items",
-    "count_drink_items",
-    "count_order_items",
-    "is_food_order",
-    "is_drink_order",
-    "customer_order_number",
-]
+def customer_order_number(orders: DataFrame, out: str = "customer_order_number") -> DataFrame:
+    """Number each customer's orders from 1 by order date, then order id, whatever a customer's share of the orders."""
+    return row_number_within(orders, ["customer_id"], ["order_date", "order_id"], out)
 
 
 def orders_mart(orders: DataFrame, order_items: DataFrame) -> DataFrame:
@@ -191,7 +143,8 @@ def orders_mart(orders: DataFrame, order_items: DataFrame) -> DataFrame:
     An order with no lines gets NULL counts and NULL flags.
     """
     summary = order_item_summary(order_items)
-    df = orders.join(summary, on="order_id", how="left").select(
+    numbered = customer_order_number(orders)
+    return numbered.join(summary, on="order_id", how="left").select(
         *orders.columns,
         "order_cost",
         "order_items_subtotal",
@@ -200,8 +153,8 @@ def orders_mart(orders: DataFrame, order_items: DataFrame) -> DataFrame:
         "count_order_items",
         (F.col("count_food_items") > 0).alias("is_food_order"),
         (F.col("count_drink_items") > 0).alias("is_drink_order"),
+        "customer_order_number",
     )
-    return customer_order_number(df).select(*ORDERS_MART_COLUMNS)
 
 
 def customer_lifetime(orders: DataFrame) -> DataFrame:
@@ -246,29 +199,116 @@ def retail_dimensions(stores: DataFrame, products: DataFrame, supplies: DataFram
 # The whole model graph
 
 
-def build_models(raw: dict[str, DataFrame], materialize=None) -> dict[str, DataFrame]:
-    """All staging views and marts from the six raw tables, keyed by model name.
+class RetailModels(Mapping):
+    """Staging views and marts by name, each built from the raw tables when it is first asked for.
 
     ``materialize`` (e.g. :func:`voltaic.operators.materialize.stage`) is
     applied to the three marts, which the data tests and the customer mart
     read along several branches.
     """
-    keep = materialize or (lambda df, name="": df)
-    m: dict[str, DataFrame] = {}
-    m["stage_customers"] = stage_customers(raw["raw_customers"])
-    m["stage_order_items"] = stage_order_items(raw["raw_items"])
-    m["stage_orders"] = stage_orders(raw["raw_orders"])
-    m["stage_products"] = stage_products(raw["raw_products"])
-    m["stage_supplies"] = stage_supplies(raw["raw_supplies"])
-    m["stage_locations"] = stage_locations(raw["raw_stores"])
-    m["supply_cost_per_product"] = supply_cost_per_product(m["stage_supplies"])
-    m["order_items_mart"] = keep(
-        order_items_mart(m["stage_order_items"], m["stage_orders"], m["stage_products"], m["supply_cost_per_product"]),
-        "order_items_mart",
+
+    NAMES = (
+        "stage_customers", "stage_order_items", "stage_orders", "stage_products", "stage_supplies", "stage_locations",
+        "supply_cost_per_product", "order_items_mart", "orders_mart", "customers_mart",
+    )
+
+    def __init__(self, raw: Mapping[str, DataFrame], materialize=None) -> None:
+        self.raw = raw
+        self.materialize = materialize or (lambda df, name: df)
+        self.built: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self.NAMES:
+            raise KeyError(name)
+        if name not in self.built:
+            df = getattr(self, f"_{name}")()
+            self.built[name] = self.materialize(df, name) if name.endswith("_mart") else df
+        return self.built[name]
+
+    def __iter__(self):
+        return iter(self.NAMES)
+
+    def __len__(self) -> int:
+        return len(self.NAMES)
+
+    def _stage_customers(self) -> DataFrame:
+        return stage_customers(self.raw["raw_customers"])
+
+    def _stage_order_items(self) -> DataFrame:
+        return stage_order_items(self.raw["raw_items"])
+
+    def _stage_orders(self) -> DataFrame:
+        return stage_orders(self.raw["raw_orders"])
+
+    def _stage_products(self) -> DataFrame:
+        return stage_products(self.raw["raw_products"])
+
+    def _stage_supplies(self) -> DataFrame:
+        return stage_supplies(self.raw["raw_supplies"])
+
+    def _stage_locations(self) -> DataFrame:
+        return stage_locations(self.raw["raw_stores"])
+
+    def _supply_cost_per_product(self) -> DataFrame:
+        return supply_cost_per_product(self["stage_supplies"])
+
+    def _order_items_mart(self) -> DataFrame:
+        return order_items_mart(self["stage_order_items"], self["stage_orders"], self["stage_products"], self["supply_cost_per_product"])
+
+    def _orders_mart(self) -> DataFrame:
+        return orders_mart(self["stage_orders"], self["order_items_mart"])
+
+    def _customers_mart(self) -> DataFrame:
+        return customers_mart(self["stage_customers"], self["orders_mart"])
+
+
+def store_monthly_profit(orders: DataFrame, locations: DataFrame) -> DataFrame:
+    """Per store and month: orders, first orders of customers, sales before tax, supply cost and gross profit."""
+    money = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("decimal(38,2)")
+    months = (
+        orders.groupBy("location_id", F.trunc("order_date", "month").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.count_if(F.col("customer_order_number") == 1).alias("first_orders"),
+            money("subtotal").alias("revenue"),
+            money("order_cost").alias("supply_cost"),
+        )
+        .withColumn("gross_profit", (F.col("revenue") - F.col("supply_cost")).cast("decimal(38,2)"))
+    )
+    names = locations.groupBy("location_id").agg(F.min("location_name").alias("location_name"))
+    return months.join(names, "location_id", "left").select(
+        "location_id", "location_name", "month", "orders", "first_orders", "revenue", "supply_cost", "gross_profit"
+    )
+
+
+def customer_cohorts(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per month of first order and month since: the cohort's size, who ordered again, their orders and spend.
+
+    Orders are first summed per customer and month.  Months without orders
+    are listed with zeros up to the month of the latest order.
+    """
+    month = F.trunc("order_date", "month")
+    known = customers.select("customer_id").where("customer_id is not null").distinct()
+    months = (
+        orders.groupBy("customer_id", month.alias("month"))
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum("subtotal").alias("revenue"))
+        .join(known, "customer_id", "left_semi")
+    )
+    starts = months.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    since = lambda last: F.months_between(last, "cohort_month").cast("int")
+    active = (
+        months.join(starts, "customer_id")
+        .groupBy("cohort_month", since("month").alias("months_since"))
+        .agg(F.count(F.lit(1)).alias("active_customers"), F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"))
+    )
+    sizes = starts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_customers"))
+    grid = sizes.crossJoin(months.agg(F.max("month").alias("last"))).select(
+        "cohort_month", "cohort_customers", F.explode(F.sequence(F.lit(0), since("last"))).alias("months_since")
+    )
+    filled = lambda c, kind: F.coalesce(c, F.lit(0)).cast(kind).alias(c)
+    return grid.join(active, ["cohort_month", "months_since"], "left").select(
+        "cohort_month", "months_since", "cohort_customers", filled("active_customers", "bigint"), filled("orders", "bigint"), filled("revenue", "decimal(38,2)")
     )
-    m["orders_mart"] = keep(orders_mart(m["stage_orders"], m["order_items_mart"]), "orders_mart")
-    m["customers_mart"] = keep(customers_mart(m["stage_customers"], m["orders_mart"]), "customers_mart")
-    return m
 
 
 # ---------------------------------------------------------------------------
@@ -311,7 +351,7 @@ RETAIL_CHECKS = [
 ]
 
 
-def retail_quality_report(models: dict[str, DataFrame]) -> DataFrame:
+def retail_quality_report(models: Mapping[str, DataFrame]) -> DataFrame:
     """One row per declared shop test: test, severity, failures, status."""
     return quality_report(RETAIL_CHECKS, models)
 
@@ -338,7 +378,7 @@ RELATIONSHIPS = [
 ]
 
 
-def orphan_references(models: dict[str, DataFrame]) -> DataFrame:
+def orphan_references(models: Mapping[str, DataFrame]) -> DataFrame:
     """Child keys pointing at no parent row, per declared relationship."""
     from voltaic.operators.quality import relationship_failures
 
@@ -362,7 +402,7 @@ AMOUNT_IDENTITIES = [
 ]
 
 
-def order_amount_violations(models: dict[str, DataFrame]) -> DataFrame:
+def order_amount_violations(models: Mapping[str, DataFrame]) -> DataFrame:
     """One row per row and identity it breaks; NULL passes."""
     out = None
     for name, model, key, predicate in AMOUNT_IDENTITIES:

@@ -20,16 +20,16 @@ from pyspark.sql import functions as F
 
 from voltaic.operators.materialize import stage
 from voltaic.operators.quality import QualityGateError, enforce
-from voltaic.plans import advice, energy, energy_gate, ingest, retail
+from voltaic.plans import advice, demand, energy, energy_gate, ingest, retail
 from voltaic.sources import payloads as pl
 from voltaic.sources.seeds import SEED_SCHEMAS, read_seeds
 from voltaic.sources.sinks import (
     append_new_keys,
     path_exists,
     publish,
+    read_current,
     replace_table,
     run_timestamp,
-    save_table,
     write_text,
 )
 from voltaic.sources.tables import Tables
@@ -102,7 +102,7 @@ def energy_refresh_run(
     run_id: str | None = None,
     run_ts: dt.datetime | None = None,
 ) -> DataFrame:
-    """Ingest landed responses, rebuild panels and scores, test, replace recommendations.
+    """Ingest landed responses, rebuild panels and scores, test, replace recommendations, forecast demand.
 
     Returns the step log.  When an error-severity data test fails, the
     recommendation step is skipped and logged as stopped; warnings pass.
@@ -123,7 +123,7 @@ def energy_refresh_run(
             rows = _with_new_ids(new, last_id).select(*[c for c in tables(raw_name).columns if c != "ingested_at"])
             written = append_new_keys(rows, run.table(f"appended_{raw_name}"), ingest.KEYS[source], loaded_at)
             total += written.count()
-        save_table(ingest.quarantined(tables.payloads), run.table(f"quarantine/{run.run_id}"))
+        replace_table(ingest.quarantined(tables.payloads), run.table(f"quarantine/{run.run_id}"))
         run.finish(step)
         run.log.add(step, "ok", total, "rows in appended tables")
 
@@ -131,21 +131,21 @@ def energy_refresh_run(
     step = "models"
     if run.done(step):
         run.log.add(step, "skipped", detail="finished earlier")
-        stored = {name: spark.read.parquet(run.table(name)) for name in energy.ENERGY_MODELS}
+        stored = {name: read_current(spark, run.table(name)) for name in energy.ENERGY_MODELS}
     else:
         models = energy.energy_models(
             _effective_raw(spark, tables, run, "raw_indicators"),
             _effective_raw(spark, tables, run, "raw_climate"),
             _effective_raw(spark, tables, run, "raw_displacement"),
-            materialize=lambda df, name: save_table(df, run.table(f"work/{name}")),
+            materialize=lambda df, name: replace_table(df, run.table(f"work/{name}")),
         )
         for name, df in models.items():
-            stored[name] = publish(save_table(df, run.table(name)), name)
+            stored[name] = publish(replace_table(df, run.table(name)), name)
         run.finish(step)
         run.log.add(step, "ok", stored["resilience_scores"].count(), "score rows")
 
     step = "quality_gate"
-    report = save_table(energy_gate.energy_quality_gate(stored), run.table("energy_quality_gate"))
+    report = replace_table(energy_gate.energy_quality_gate(stored), run.table("energy_quality_gate"))
     try:
         result = enforce(report)
         run.log.add(step, "ok", len(result.rows), "tests passed or warned")
@@ -164,6 +164,15 @@ def energy_refresh_run(
         written = replace_table(recs, run.table("deployment_recommendations"))
         run.finish(step)
         run.log.add(step, "ok", written.count(), "recommendations")
+
+    step = "forecast"
+    if run.done(step):
+        run.log.add(step, "skipped", detail="finished earlier")
+    else:
+        daily = energy.kept_climate(_effective_raw(spark, tables, run, "raw_climate"))
+        written = replace_table(demand.demand_forecast(daily, materialize=stage), run.table("demand_forecast"))
+        run.finish(step)
+        run.log.add(step, "ok", written.count(), "forecast rows")
     return run.log.frame()
 
 
@@ -199,7 +208,7 @@ def load_retail_seeds(spark: SparkSession, seed_folder: str, warehouse: str) ->
     """Read the six seed CSVs with their schemas and publish them as raw tables."""
     out = {}
     for name, df in read_seeds(spark, seed_folder).items():
-        out[name] = publish(save_table(df, f"{warehouse.rstrip('/')}/tables/{name}"), name)
+        out[name] = publish(replace_table(df, f"{warehouse.rstrip('/')}/tables/{name}"), name)
     return out
 
 
@@ -210,7 +219,7 @@ def retail_build_run(spark: SparkSession, raw: dict[str, DataFrame], warehouse:
     tables.  Returns the data-test report over what was published.
     """
     base = warehouse.rstrip("/")
-    models = retail.build_models(raw, lambda df, name: save_table(df, f"{base}/tables/{name}"))
+    models = retail.RetailModels(raw, lambda df, name: replace_table(df, f"{base}/tables/{name}"))
     published: dict[str, DataFrame] = {}
     for name in SEED_SCHEMAS:
         publish(raw[name], name)
@@ -218,8 +227,8 @@ def retail_build_run(spark: SparkSession, raw: dict[str, DataFrame], warehouse:
         if name.startswith("stage_"):
             published[name] = publish(df, name)
     for stage, mart in DIMENSION_TABLES.items():
-        publish(save_table(models[stage], f"{base}/tables/{mart}"), mart)
+        publish(replace_table(models[stage], f"{base}/tables/{mart}"), mart)
     published["supply_cost_per_product"] = models["supply_cost_per_product"]
     for name in MART_TABLES:
         published[name] = publish(models[name], name)
-    return save_table(retail.retail_quality_report(published), f"{base}/tables/retail_quality_report")
+    return replace_table(retail.retail_quality_report(published), f"{base}/tables/retail_quality_report")

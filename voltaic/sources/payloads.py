@@ -48,6 +48,17 @@ def _http_ok() -> Column:
     return F.coalesce(F.col("http_status") == 200, F.lit(False))
 
 
+def _whole_json(body: str) -> Column:
+    """The parsed body, NULL unless the whole text is one JSON value.
+
+    The parser stops after the first value and ignores what follows.  Within
+    an object and within an array, text after the value breaks at least one.
+    """
+    inside = lambda before, after: F.try_parse_json(F.concat(F.lit(before), F.col(body), F.lit(after)))
+    single = F.size(_vget(inside("[", "]"), "$", "array<variant>")) == 1
+    return F.when(single, _vget(inside('{"v":', "}"), "$.v", "variant"))
+
+
 def _json_kind(opening: str) -> Column:
     """True when the body is valid JSON whose top level opens with ``opening``."""
     return F.col("_v").isNotNull() & F.col("body").rlike(r"^\s*" + re.escape(opening))
@@ -168,16 +179,17 @@ def with_status(payloads: DataFrame) -> DataFrame:
 
     One projection over the whole table: each body is parsed once and
     checked against the shape of its own source (a CASE on ``source``), so
-    classifying all sources is a single scan.  A response from an unknown
-    source is malformed whatever its HTTP status.
+    classifying all sources is a single scan.  The HTTP status is tested
+    first; a response from an unknown source is then malformed.
     """
-    df = payloads.withColumn("_v", F.try_parse_json("body"))
+    # A body that repeats a key is valid; the parser takes it only with this setting.
+    payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    df = payloads.withColumn("_v", _whole_json("body"))
     known = F.coalesce(F.col("source").isin(*_SOURCES), F.lit(False))
     usable = known & _http_ok() & F.col("body").isNotNull() & F.coalesce(_by_source(_SHAPE, F.lit(False)), F.lit(False))
     rows = F.when(usable, _by_source(_ROWS, F.lit(0))).otherwise(F.lit(0))
     status = (
-        F.when(~known, MALFORMED)
-        .when(~_http_ok(), HTTP_ERROR)
+        F.when(~_http_ok(), HTTP_ERROR)
         .when(~usable, MALFORMED)
         .when(rows == 0, EMPTY)
         .otherwise(OK)

@@ -12,6 +12,8 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,6 +73,17 @@ def append_rows(df: DataFrame, target: str, loaded_at: Column, column: str = "in
     df.withColumn(column, loaded_at).write.mode("append").parquet(target)
 
 
+def same_keys(keys: Sequence[str]) -> Column:
+    """Equality of key columns with those of a side that names them ``_of_<key>``; NULL equals NULL."""
+    return reduce(and_, (F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys))
+
+
+def without_keys(rows: DataFrame, present: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows whose key ``present`` lacks; NULL equals NULL."""
+    taken = present.select(*[F.col(k).alias(f"_of_{k}") for k in keys])
+    return rows.join(taken, same_keys(keys), "left_anti")
+
+
 def append_new_keys(
     df: DataFrame, target: str, keys: Sequence[str], loaded_at: Column, column: str = "ingested_at"
 ) -> DataFrame:
@@ -82,8 +95,7 @@ def append_new_keys(
     spark = df.sparkSession
     rows = df
     if path_exists(spark, target):
-        present = spark.read.parquet(target).select(*keys)
-        rows = rows.join(present, on=list(keys), how="left_anti")
+        rows = without_keys(rows, spark.read.parquet(target), keys)
     rows = rows.withColumn(column, loaded_at)
     rows.write.mode("append").parquet(target)
     return spark.read.parquet(target)
@@ -108,13 +120,3 @@ def read_current(spark: SparkSession, target: str) -> DataFrame:
     if version is None:
         raise FileNotFoundError(f"no current version under {target}")
     return spark.read.parquet(version.strip())
-
-
-def save_table(df: DataFrame, target: str) -> DataFrame:
-    """Write a model as a Parquet table (overwrite) and return the stored rows.
-
-    Reading back the written table also cuts the lineage, so later steps
-    start from the stored files instead of recomputing the model.
-    """
-    df.write.mode("overwrite").parquet(target)
-    return df.sparkSession.read.parquet(target)

@@ -13,7 +13,7 @@ Structured Streaming query reads them and, per micro-batch
    monthly pieces (exact sums and counts) to the monthly pieces table.
 
 Both tables are partitioned by batch id and each batch overwrites only its
-own partition, so a batch replayed after a failure (before its commit was
+own partitions, so a batch replayed after a failure (before its commit was
 recorded in the checkpoint) produces the same files instead of duplicates.
 The checkpoint records which input files were consumed, so a restart
 continues where it stopped.  Monthly climate is the sum of the pieces per
@@ -31,8 +31,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from voltaic.operators.dedupe import first_per_key
 from voltaic.plans import energy
+from voltaic.sources.sinks import without_keys
 
 BATCH = "_batch"
+MONTH = "_month"
 
 CLIMATE_SCHEMA = T.StructType(
     [
@@ -49,6 +51,7 @@ CLIMATE_SCHEMA = T.StructType(
     ]
 )
 CLIMATE_COLUMNS = [f.name for f in CLIMATE_SCHEMA.fields]
+LANDED_SCHEMA = T.StructType([*CLIMATE_SCHEMA.fields, T.StructField(MONTH, T.IntegerType()), T.StructField(BATCH, T.LongType())])
 
 
 @dataclass(frozen=True)
@@ -71,29 +74,37 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _write_batch_partition(df: DataFrame, path: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
-        .parquet(path)
-    )
+def _write_batch(df: DataFrame, batch_id: int, path: str, *parts: str) -> None:
+    """Write a batch's rows, replacing what an earlier attempt at the same batch left."""
+    rows = df.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts, BATCH).parquet(path)
+
+
+def _landed(spark: SparkSession, paths: WeatherStreamPaths) -> DataFrame:
+    """The landed rows; the schema is given, as the first batches may have had no rows."""
+    return spark.read.schema(LANDED_SCHEMA).parquet(paths.landed)
 
 
 def land_batch(batch: DataFrame, batch_id: int, paths: WeatherStreamPaths, monthly: bool) -> None:
-    """Process one micro-batch; safe to run again for the same ``batch_id``."""
+    """Process one micro-batch; safe to run again for the same ``batch_id``.
+
+    Landed rows are partitioned by month, and a batch reads the keys of its
+    own months only.
+    """
     spark = batch.sparkSession
-    rows = batch.select(*CLIMATE_COLUMNS).filter(F.col("date").isNotNull())
+    month = (F.year("date") * 100 + F.month("date")).cast("int")
+    rows = batch.select(*CLIMATE_COLUMNS, month.alias(MONTH)).filter(F.col("date").isNotNull())
+    months = [r[0] for r in rows.select(MONTH).distinct().collect()]
+    if not months:
+        return
     first = first_per_key(rows, energy.CLIMATE_KEY)
     if _exists(spark, paths.landed):
-        earlier = spark.read.parquet(paths.landed).filter(F.col(BATCH) != F.lit(batch_id)).select(*energy.CLIMATE_KEY)
-        first = first.join(earlier, on=energy.CLIMATE_KEY, how="left_anti")
-    kept = first.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-    _write_batch_partition(kept, paths.landed)
-    if monthly:
-        written = spark.read.parquet(paths.landed).filter(F.col(BATCH) == F.lit(batch_id))
-        pieces = energy.monthly_partials(written.drop(BATCH)).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-        _write_batch_partition(pieces, paths.monthly_pieces)
+        earlier = _landed(spark, paths).filter(F.col(MONTH).isin(months) & (F.col(BATCH) != batch_id))
+        first = without_keys(first, earlier, energy.CLIMATE_KEY)
+    _write_batch(first, batch_id, paths.landed, MONTH)
+    if monthly and _exists(spark, paths.landed):
+        written = _landed(spark, paths).filter(F.col(MONTH).isin(months) & (F.col(BATCH) == batch_id))
+        _write_batch(energy.monthly_partials(written.drop(BATCH, MONTH)), batch_id, paths.monthly_pieces)
 
 
 def start_weather_stream(
@@ -129,11 +140,13 @@ def landed_daily(spark: SparkSession, paths: WeatherStreamPaths) -> DataFrame:
     """The landed daily table: one row per (area, station, date), the first write."""
     if not _exists(spark, paths.landed):
         return spark.createDataFrame([], CLIMATE_SCHEMA)
-    return spark.read.parquet(paths.landed).select(*CLIMATE_COLUMNS)
+    return _landed(spark, paths).select(*CLIMATE_COLUMNS)
 
 
 def live_monthly_climate(spark: SparkSession, paths: WeatherStreamPaths) -> DataFrame:
     """Monthly climate over everything landed so far, from the monthly pieces."""
+    if not _exists(spark, paths.monthly_pieces):
+        return energy.monthly_climate(spark.createDataFrame([], CLIMATE_SCHEMA))
     pieces = spark.read.parquet(paths.monthly_pieces).drop(BATCH)
     return energy.as_doubles(
         energy.finish_monthly(energy.combine_monthly_partials(pieces)), energy.MEASURES.values()
