@@ -12,6 +12,11 @@ one drawn by a hash that differs between bands, so pairs grow with the members
 of a bucket and not with their square.  Each distinct pair is then checked on
 the full sets, and confirmed links are joined to components.
 
+A centre need not resemble a member's true match.  So a second pass looks at
+the buckets that still hold several components and pairs some of the members
+outside the first one's component with all members of other components.  A
+pair shares many buckets, and each draws members of its own.
+
 Null and empty texts have no shingles and are linked with nothing.  Rows that
 share an id count as one document with several texts.  A row without an id is
 its own component (null) and is kept.
@@ -34,6 +39,8 @@ from voltaic.operators.materialize import stage
 BINS = 128
 BAND_BINS = 4
 LEAST_PERCENT = 75
+#: Members that a bucket of several components pairs with the others in the second pass.
+SECOND_DRAWS = 8
 
 
 def densified(minima: np.ndarray, empty: np.ndarray) -> np.ndarray:
@@ -123,6 +130,45 @@ def candidate_pairs(members: DataFrame) -> DataFrame:
     )
 
 
+def cross_pairs(members: DataFrame, found: DataFrame, draws: int = SECOND_DRAWS) -> DataFrame:
+    """Pairs (``a`` < ``b``) of different components within a bucket, given the components found so far."""
+    label = F.coalesce("component", "id").alias("component")
+    rows = members.join(found, "id", "left").select("id", label, F.explode("bands").alias("key"))
+    mixed = (
+        rows.groupBy("key")
+        .agg(F.min(F.struct("id", "component")).alias("first"), F.min("component").alias("low"), F.max("component").alias("high"))
+        .where("low < high")
+        .select("key", F.col("first.component").alias("main"))
+    )
+    rows = stage(rows.join(mixed, "key"), "mixed-buckets")
+    draw = lambda k: F.min(F.struct(F.xxhash64("id", "key", F.lit(k)).alias("draw"), "id", "component"))
+    drawn = (
+        rows.where("component <> main")
+        .groupBy("key")
+        .agg(*[draw(k).alias(f"d{k}") for k in range(draws)])
+        .select("key", F.explode(F.array_distinct(F.array(*[F.struct(f"d{k}.id", f"d{k}.component") for k in range(draws)]))).alias("drawn"))
+    )
+    return (
+        rows.join(drawn, "key")
+        .where("component <> drawn.component")
+        .select(F.least("id", "drawn.id").alias("a"), F.greatest("id", "drawn.id").alias("b"))
+        .distinct()
+    )
+
+
+def confirmed(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, least_percent: int) -> DataFrame:
+    """The stored pairs whose full shingle sets are similar enough."""
+    ids = stage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "pair-ids")
+    sets = stage(full_sets(docs, sized(ids), id_col, text_col), "shingle-sets")
+    shared = F.size(F.array_intersect("left", "right"))
+    return (
+        pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
+        .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b")
+        .where(100 * shared >= least_percent * (F.size("left") + F.size("right") - shared))
+        .select("a", "b")
+    )
+
+
 def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", least_percent: int = LEAST_PERCENT) -> DataFrame:
     """For each row: ``id_col``, ``n_shingles``, ``component_id`` (the smallest id it is linked with) and ``kept``."""
     sketch = stage(sketches(docs, id_col, text_col), "sketches")
@@ -132,16 +178,10 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     rows = stage(sketch.drop("bands").join(copies, equal, "left").select("id", "n_shingles", F.coalesce("same_as", "id").alias("node")), "nodes")
     single = filled.join(rows.where("id = node").select("id"), "id", "left_semi")
     pairs = stage(candidate_pairs(single), "pairs")
-    ids = stage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "pair-ids")
-    sets = stage(full_sets(docs, sized(ids), id_col, text_col), "shingle-sets")
-    shared = F.size(F.array_intersect("left", "right"))
-    links = (
-        pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
-        .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b")
-        .where(100 * shared >= least_percent * (F.size("left") + F.size("right") - shared))
-        .select("a", "b")
-    )
-    found = components(links).withColumnRenamed("id", "node")
+    found = components(confirmed(pairs, docs, id_col, text_col, least_percent))
+    more = stage(cross_pairs(single, found).join(pairs, ["a", "b"], "left_anti"), "pairs")
+    links = confirmed(more, docs, id_col, text_col, least_percent)
+    found = components(found.toDF("a", "b").unionByName(links)).withColumnRenamed("id", "node")
     component = F.coalesce("component", "node")
     return rows.join(found, "node", "left").select(
         F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept")
