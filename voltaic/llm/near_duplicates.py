@@ -175,7 +175,7 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     filled = sketch.where("n_shingles > 0 and id is not null")
     equal = ["sum_a", "sum_b", "n_shingles"]
     copies = filled.groupBy(equal).agg(F.min("id").alias("same_as"), F.count("*").alias("n")).where("n > 1").drop("n")
-    rows = stage(sketch.drop("bands").join(copies, equal, "left").select("id", "n_shingles", F.coalesce("same_as", "id").alias("node")), "nodes")
+    rows = stage(sketch.drop("bands").join(copies, equal, "left").select("id", "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("same_as", "id")).alias("node")), "nodes")
     single = filled.join(rows.where("id = node").select("id"), "id", "left_semi")
     pairs = stage(candidate_pairs(single), "pairs")
     found = components(confirmed(pairs, docs, id_col, text_col, least_percent))
