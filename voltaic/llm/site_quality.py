@@ -30,7 +30,9 @@ from voltaic.llm.word_hashes import NO_LETTERS, slices, words
 from voltaic.operators.materialize import stage
 
 #: Labelled documents that the text models are fitted on, about.
-SAMPLE_TEXTS = 12_000
+SAMPLE_TEXTS = 6_000
+#: Texts whose features are made at a time.
+PART_TEXTS = 200
 TELLING_WORDS = 128
 LEAST_SHRINK = 20.0
 MOST_SHRINK = 10_000.0
@@ -83,14 +85,22 @@ def telling_words(presence: list[np.ndarray], bad: np.ndarray, most: int = TELLI
     return np.sort(known[best[z[best] > 4]])
 
 
+def _joined(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of texts end to end, and where each ends."""
+    raw = [t.encode() for t in texts]
+    return np.frombuffer(b"".join(raw), np.uint8), np.append(0, np.cumsum([len(r) for r in raw])).astype(np.int64)
+
+
 def fit_text_model(texts: list[str], bad: np.ndarray, steps: int = 400) -> TextModel:
     """Fit by gradient steps with momentum and a small penalty on the weights."""
-    raw = [t.encode() for t in texts]
-    data, ends = np.frombuffer(b"".join(raw), np.uint8), np.append(0, np.cumsum([len(r) for r in raw])).astype(np.int64)
-    h, _, _, upto = words(data, ends, NO_LETTERS)
-    telling = telling_words([np.unique(h[a:b]) for a, b in zip(upto[:-1], upto[1:])], bad)
+    parts = [_joined(texts[k : k + PART_TEXTS]) for k in range(0, len(texts), PART_TEXTS)]
+    presence = []
+    for data, ends in parts:
+        h, _, _, upto = words(data, ends, NO_LETTERS)
+        presence += [np.unique(h[a:b]) for a, b in zip(upto[:-1], upto[1:])]
+    telling = telling_words(presence, bad)
     plain = TextModel(telling, np.zeros(0), np.zeros(0), np.ones(0))
-    x = plain.features(data, ends)
+    x = np.vstack([plain.features(data, ends) for data, ends in parts])
     mean, spread = x.mean(0), np.maximum(x.std(0), 1e-3)
     x = np.hstack([np.ones((len(x), 1)), (x - mean) / spread])
     weights, speed = np.zeros(x.shape[1]), np.zeros(x.shape[1])
