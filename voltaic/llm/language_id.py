@@ -179,7 +179,7 @@ def identify(docs: DataFrame, trees: Trees, *, id_col: str = "doc_id", text_col:
     return rows.mapInArrow(scored, "doc_id long, lang_pred string, score double")
 
 
-def _slices(batch: pa.RecordBatch, most: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+def _slices(batch: pa.RecordBatch, most: int = 1_000_000) -> Iterator[pa.RecordBatch]:
     """Parts of a batch with about ``most`` bytes of text, to bound the memory for scores."""
     ends = np.frombuffer(batch.column(1).buffers()[1], np.int32, len(batch) + 1, batch.column(1).offset * 4).astype(np.int64)
     at = 0

@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 
 TIERS = (512, 1024, 2048, 4096)
 END_ID = 2
-BUFFER_IDS = 4_000_000
+BUFFER_IDS = 2_000_000
 STEP_IDS = 65_536
 
 PIECES = (
@@ -49,7 +49,7 @@ class WordIds(dict):
     are those of its words in order, and each word is encoded once.
     """
 
-    LIMIT = 600_000
+    LIMIT = 400_000
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer

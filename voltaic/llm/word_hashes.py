@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 SHINGLE_WORDS = 5
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 _STEP = 0x9E3779B97F4A7C15
 #: Bytes that part words: white space, or all ASCII but letters and digits.
 SPACES = np.isin(np.arange(256), [32, *range(9, 14)])
