@@ -49,7 +49,7 @@ class WordIds(dict):
     are those of its words in order, and each word is encoded once.
     """
 
-    LIMIT = 400_000
+    LIMIT = 200_000
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
