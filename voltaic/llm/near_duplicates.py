@@ -12,10 +12,12 @@ one drawn by a hash that differs between bands, so pairs grow with the members
 of a bucket and not with their square.  Each distinct pair is then checked on
 the full sets, and confirmed links are joined to components.
 
-A centre need not resemble a member's true match.  So a second pass looks at
-the buckets that still hold several components and pairs some of the members
-outside the first one's component with all members of other components.  A
-pair shares many buckets, and each draws members of its own.
+A centre need not resemble a member's true match.  So a second pass parts the
+buckets by the next band as well, since similar documents agree in many bands
+and others rarely in two.  Where such a part still holds several components,
+some of the members outside the first one's component are paired with all
+members of other components.  A similar pair shares several parts, and each
+draws members of its own.
 
 Null and empty texts have no shingles and are linked with nothing.  Rows that
 share an id count as one document with several texts.  A row without an id is
@@ -39,7 +41,7 @@ from voltaic.operators.materialize import stage
 BINS = 128
 BAND_BINS = 4
 LEAST_PERCENT = 75
-#: Members that a bucket of several components pairs with the others in the second pass.
+#: Members that a part of a bucket with several components pairs with the others in the second pass.
 SECOND_DRAWS = 8
 
 
@@ -131,9 +133,11 @@ def candidate_pairs(members: DataFrame) -> DataFrame:
 
 
 def cross_pairs(members: DataFrame, found: DataFrame, draws: int = SECOND_DRAWS) -> DataFrame:
-    """Pairs (``a`` < ``b``) of different components within a bucket, given the components found so far."""
+    """Pairs (``a`` < ``b``) of different components that agree in two neighbouring bands, given the components found so far."""
     label = F.coalesce("component", "id").alias("component")
-    rows = members.join(found, "id", "left").select("id", label, F.explode("bands").alias("key"))
+    following = F.concat(F.slice("bands", 2, F.size("bands")), F.slice("bands", 1, 1))
+    joint = F.zip_with("bands", following, lambda band, after: F.xxhash64(band, after))
+    rows = members.join(found, "id", "left").select("id", label, F.explode(joint).alias("key"))
     mixed = (
         rows.groupBy("key")
         .agg(F.min(F.struct("id", "component")).alias("first"), F.min("component").alias("low"), F.max("component").alias("high"))
