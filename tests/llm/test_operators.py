@@ -296,6 +296,12 @@ def test_near_duplicates_match_all_pairs(spark):
     assert got[None].kept and near_duplicates.near_duplicates(docs_of(spark, [])).count() == 0
 
 
+def test_second_pass_pairs_components_that_agree_in_neighbouring_bands(spark):
+    members = spark.createDataFrame([(1, [1, 2, 3]), (2, [1, 2, 9]), (3, [7, 2, 8]), (4, [1, 2, 5])], "id long, bands array<long>")
+    found = spark.createDataFrame([(4, 1)], "id long, component long")
+    assert {tuple(r) for r in near_duplicates.cross_pairs(members, found).collect()} == {(1, 2), (2, 4)}
+
+
 def test_chains_become_one_component(spark):
     from voltaic.llm.components import components
 
