@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from voltaic.plans import demand, energy
+from voltaic.plans import demand, energy, reports
 from voltaic.operators.ranking import global_rank, latest_per_key
 
 # (access, temp, rain, rate %, solar) -> (E, C, D, S, score, tier), worked by hand from the formulas.
@@ -102,3 +102,9 @@ def test_demand_index_cases(spark):
     assert got[1] == pytest.approx(78.0)
     assert got[2] == pytest.approx(30.0)
     assert got[3] == pytest.approx(77.5)
+
+
+def test_ordered_report_puts_missing_values_where_readers_look(spark):
+    df = spark.createDataFrame([("b", 2), ("a", None), ("c", 1), ("d", 3)], "name string, n int")
+    assert [r.name for r in reports.ordered_report(df, [("n", False)]).collect()] == ["c", "b", "d", "a"]
+    assert [r.name for r in reports.ordered_report(df, [("n", True)]).collect()] == ["a", "d", "b", "c"]

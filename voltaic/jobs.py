@@ -134,6 +134,12 @@ def top_targets(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     return reports.top_targets(targets, k)
 
 
+def targets_report(spark: SparkSession, root: str) -> DataFrame:
+    """All targets in the order of their rank, for export."""
+    _, targets = _scores_and_targets(_tables(spark, root))
+    return reports.ordered_report(targets, "deployment_targets")
+
+
 def forecast_comparison(spark: SparkSession, root: str, codes: list[str] | None = None, k: int = 3) -> DataFrame:
     """Forecast rows of the chosen areas (default: the top ``k`` targets), split history/forecast."""
     t = _tables(spark, root)
