@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltaic.operators.materialize import stage
-from voltaic.plans import advice, audits, demand, energy, energy_gate, ingest, reports, retail, runs
+from voltaic.plans import advice, audits, demand, energy, energy_gate, impact, ingest, reports, retail, runs
 from voltaic.session import work_dir
 from voltaic.sources import payloads
 from voltaic.sources.sinks import append_new_keys, publish, replace_table, run_timestamp
@@ -152,6 +152,22 @@ def forecast_comparison(spark: SparkSession, root: str, codes: list[str] | None
     return reports.forecast_comparison(forecast, chosen)
 
 
+def dashboard_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Store the dashboard's five tables as reports in reading order; return the place of every row."""
+    t = _tables(spark, root)
+    scores, targets = _scores_and_targets(t)
+    daily = stage(energy.kept_climate(t.climate), "daily")
+    tables = {
+        "targets": targets,
+        "recommendations": advice.deployment_recommendations(targets, scores, run_timestamp()),
+        "scores": scores,
+        "forecast": demand.demand_forecast(daily, materialize=stage),
+        "weather": daily,
+    }
+    folder = f"{_warehouse(spark, root)}/reports"
+    return reports.report_index({name: reports.write_report(df, name, folder) for name, df in tables.items()})
+
+
 # ---------------------------------------------------------------------------
 # Audits
 
@@ -202,6 +218,11 @@ def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     return _stored(demand.demand_forecast(energy.kept_climate(t.climate), materialize=stage), root, "demand_forecast")
 
 
+def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast error and interval coverage per area on its last year, which the fit does not see."""
+    return demand.forecast_backtest(stage(demand_index(spark, root), "demand-index"))
+
+
 def energy_quality_gate(spark: SparkSession, root: str) -> DataFrame:
     """The fourteen energy data tests, one row each with failures and status."""
     t = _tables(spark, root)
@@ -370,6 +391,15 @@ def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
     return ingest.ingest_summary(t.payloads, targets)
 
 
+def landing_impact(spark: SparkSession, root: str) -> DataFrame:
+    """How accepting the landed responses would change every area's score, rank and tier; stores no raw rows."""
+    t = _tables(spark, root)
+    raw = {payloads.INDICATORS: t.indicators, payloads.WEATHER: t.climate, payloads.DISPLACEMENT: t.displacement}
+    landed = [impact.with_landed(table, ingest.new_rows(t.payloads, table, source)) for source, table in raw.items()]
+    before, after = (energy.deployment_targets(energy.score_chain(*tables, stage)) for tables in (raw.values(), landed))
+    return impact.compare_targets(before, after)
+
+
 # ---------------------------------------------------------------------------
 # Whole runs
 

@@ -52,7 +52,7 @@ def global_rank(df: DataFrame, score: str, rank_col: str, descending: bool = Tru
     return joined.drop("_score")
 
 
-def row_number_within(df: DataFrame, group: Sequence[str], order: Sequence[str], out: str) -> DataFrame:
+def row_number_within(df: DataFrame, group: Sequence[str], order: Sequence[str], out: str, kind: str = "int") -> DataFrame:
     """``row_number() over (partition by group order by order)``, with groups of any size split over tasks.
 
     The rows are range partitioned on (group, order) and stored with the
@@ -61,6 +61,7 @@ def row_number_within(df: DataFrame, group: Sequence[str], order: Sequence[str],
     slices.  The slices are stored because two branches read them: planned
     twice, a range partitioning can draw other bounds each time.  Ties in
     ``order`` are numbered in an unspecified order, as with a plain window.
+    Without ``group``, all rows are numbered; ``kind`` is the number's type.
     """
     group, order = list(group), list(order)
     keys = ["_slice", *group]
@@ -73,4 +74,4 @@ def row_number_within(df: DataFrame, group: Sequence[str], order: Sequence[str],
         .select(*[F.col(k).alias(f"_of_{k}") for k in keys], F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     )
     same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys))
-    return numbered.join(before, same).select(*df.columns, (F.col("_before") + F.col("_place")).cast("int").alias(out))
+    return numbered.join(before, same).select(*df.columns, (F.col("_before") + F.col("_place")).cast(kind).alias(out))

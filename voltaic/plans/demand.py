@@ -222,3 +222,61 @@ def demand_forecast(
         "upper_bound",
         "is_historical",
     )
+
+
+BACKTEST_DAYS = 365
+
+
+def forecast_backtest(indexed: DataFrame, held_out_days: int = BACKTEST_DAYS, model: TrendSeasonModel = TrendSeasonModel()) -> DataFrame:
+    """Error and interval coverage per area on its last ``held_out_days``, which the fit does not see.
+
+    ``indexed`` holds :func:`demand_index` rows, stored, as two branches read
+    them.  The fit sees one row per area and date; each held-out row is then
+    compared with the prediction for its date and with the plain mean of the
+    training rows.  The model's figures are NULL for an area with fewer than
+    two training dates.
+    """
+    value = F.col("demand_index")
+    days = indexed.groupBy("country_code", "date").agg(
+        F.count(value).cast("double").alias("n"), F.sum(value).alias("s1"), F.sum(value * value).alias("s2"), F.count(F.lit(1)).alias("rows")
+    )
+    last = F.max("date").over(Window.partitionBy("country_code"))
+    days = days.withColumn("train", F.col("date") <= F.date_sub(last, held_out_days))
+    seen = lambda c: F.when(F.col("train"), F.col(c))
+    areas = days.groupBy("country_code").agg(
+        F.coalesce(F.sum(seen("rows")), F.lit(0)).alias("train_rows"),
+        (F.sum(seen("s1")) / F.sum(seen("n"))).alias("flat"),
+        F.count_if("train").alias("train_dates"),
+    )
+    rows = days.select(
+        "country_code",
+        F.lit(None).cast("string").alias("country_name"),
+        F.unix_date("date").cast("bigint").alias("day"),
+        *[seen(c).alias(c) for c in ("n", "s1", "s2")],
+        F.col("train").alias("is_historical"),
+    )
+
+    def fit(pdf):
+        return forecast_group(pdf, model)
+
+    predicted = (
+        rows.groupBy("country_code")
+        .applyInPandas(fit, schema=FORECAST_SCHEMA)
+        .where(~F.col("is_historical"))
+        .withColumn("date", F.date_from_unix_date(F.col("day").cast("int")))
+        .drop("country_name", "day")
+    )
+    errors = (
+        indexed.select("country_code", "date", "demand_index")
+        .join(predicted, ["country_code", "date"])
+        .join(areas, "country_code")
+        .groupBy("country_code", "train_rows", "train_dates")
+        .agg(
+            F.count(F.lit(1)).alias("test_rows"),
+            F.avg(F.abs(value - F.col("flat"))).alias("flat_error"),
+            F.avg(F.abs(value - F.col("predicted_demand_index"))).alias("model_error"),
+            F.avg(value.between(F.col("lower_bound"), F.col("upper_bound")).cast("double")).alias("coverage"),
+        )
+    )
+    fitted = lambda c: F.when(F.col("train_dates") >= 2, F.col(c)).alias(c)
+    return errors.select("country_code", "train_rows", "test_rows", "flat_error", fitted("model_error"), fitted("coverage"))

@@ -7,11 +7,15 @@ pulled into the driver to be reshaped.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from voltaic.operators.ranking import row_number_within
+from voltaic.sources.sinks import replace_table
+
 COMPONENTS = [
     "energy_vulnerability_score",
     "climate_stress_score",
@@ -142,3 +146,38 @@ def forecast_comparison(forecast: DataFrame, chosen: DataFrame) -> DataFrame:
         "is_historical",
         F.when(F.col("is_historical"), "history").otherwise("forecast").alias("segment"),
     )
+
+
+# Reading order of the stored reports, and the column that holds a row's day.
+READING_ORDERS = {
+    "targets": (["deployment_priority_rank", "country_code", "country_name"], None),
+    "recommendations": (["deployment_priority_rank", "country_code", "country_name"], None),
+    "scores": (["country_name", "year", "country_code"], None),
+    "forecast": (["country_code", "forecast_date"], "forecast_date"),
+    "weather": (["country_code", "date", "city"], "date"),
+}
+
+
+def write_report(df: DataFrame, name: str, folder: str) -> DataFrame:
+    """Store a report in reading order with each row's ``position``; its files in name order give the rows in order."""
+    numbered = row_number_within(df, [], READING_ORDERS[name][0], "position", "bigint")
+    return replace_table(numbered.orderBy("position"), f"{folder.rstrip('/')}/{name}")
+
+
+def report_index(reports: Mapping[str, DataFrame]) -> DataFrame:
+    """The place of every row of the stored reports: report, position, area, and its year or day."""
+    parts = []
+    for name, df in reports.items():
+        day = READING_ORDERS[name][1]
+        year = F.lit(None).cast("int") if day else F.col("year")
+        parts.append(
+            df.select(
+                F.lit(name).alias("report"),
+                "position",
+                "country_code",
+                "country_name",
+                year.alias("year"),
+                (F.col(day) if day else F.lit(None)).cast("date").alias("day"),
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
