@@ -5,7 +5,6 @@ import glob
 import os
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from voltaic import jobs
@@ -62,4 +61,4 @@ def test_backtest_beats_a_flat_mean(spark, sf001):
         *[(F.sum(F.col(c) * F.col("test_rows")) / F.sum("test_rows")).alias(c) for c in ("flat_error", "model_error", "coverage")]
     ).first()
     assert total.model_error <= 0.85 * total.flat_error
-    assert total.coverage == pytest.approx(0.95, abs=0.05)
+    assert 0.90 <= total.coverage <= 0.99
