@@ -296,10 +296,23 @@ def test_near_duplicates_match_all_pairs(spark):
     assert got[None].kept and near_duplicates.near_duplicates(docs_of(spark, [])).count() == 0
 
 
-def test_second_pass_pairs_components_that_agree_in_neighbouring_bands(spark):
-    members = spark.createDataFrame([(1, [1, 2, 3]), (2, [1, 2, 9]), (3, [7, 2, 8]), (4, [1, 2, 5])], "id long, bands array<long>")
-    found = spark.createDataFrame([(4, 1)], "id long, component long")
-    assert {tuple(r) for r in near_duplicates.cross_pairs(members, found).collect()} == {(1, 2), (2, 4)}
+def test_pairs_in_a_large_group_on_one_template_are_linked(spark):
+    # All texts are 71 % similar to each other, and 76 % to their one true match.
+    template = [f"t{k}" for k in range(100)]
+    own = lambda k: [f"p{k // 2}w{j}" for j in range(4)] + [f"d{k}w{j}" for j in range(16)]
+    rows = [(k, " ".join(template + own(k))) for k in range(400)]
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs_of(spark, rows)).collect()}
+    assert got == {k: k - k % 2 for k in range(400)}
+
+
+def test_second_pass_pairs_components_in_shared_buckets(spark):
+    members = spark.createDataFrame([(1, [1, 2]), (2, [1, 9]), (3, [7, 8]), (4, [1, 5]), (5, [6, 5])], "id long, bands array<long>")
+    found = spark.createDataFrame([(4, 1), (5, 1)], "id long, component long")
+    assert {tuple(r) for r in near_duplicates.unsettled(members, found).collect()} == {(1, 1), (2, 2), (4, 1)}
+    # The second set of 2 is another text under the same id.
+    sets = [(1, 1, range(20)), (2, 2, range(2, 22)), (2, 2, range(50, 70)), (3, 3, range(10, 30)), (4, 1, range(20)), (5, 5, range(52, 72))]
+    pairs = near_duplicates.cross_pairs(spark.createDataFrame([(i, c, list(s)) for i, c, s in sets], "id long, component long, shingles array<long>"))
+    assert {(1, 2), (2, 4), (2, 5)} <= {tuple(r) for r in pairs.collect()} <= {(1, 2), (2, 4), (2, 5), (2, 3)}
 
 
 def test_chains_become_one_component(spark):

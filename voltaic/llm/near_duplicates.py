@@ -12,12 +12,12 @@ one drawn by a hash that differs between bands, so pairs grow with the members
 of a bucket and not with their square.  Each distinct pair is then checked on
 the full sets, and confirmed links are joined to components.
 
-A centre need not resemble a member's true match.  So a second pass parts the
-buckets by the next band as well, since similar documents agree in many bands
-and others rarely in two.  Where such a part still holds several components,
-some of the members outside the first one's component are paired with all
-members of other components.  A similar pair shares several parts, and each
-draws members of its own.
+A centre need not resemble a member's true match.  So where buckets still hold
+several components, a second pass compares their members exactly.  Shingles are
+ordered from rare to common, and similar sets must share one near the start of
+both: a shared shingle's places bound how many can follow it.  Only pairs within
+that bound are checked, so members that share no more than a common template
+are told apart without comparing them all.
 
 Null and empty texts have no shingles and are linked with nothing.  Rows that
 share an id count as one document with several texts.  A row without an id is
@@ -30,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltaic.llm.components import components
@@ -41,8 +41,8 @@ from voltaic.operators.materialize import stage
 BINS = 128
 BAND_BINS = 4
 LEAST_PERCENT = 75
-#: Members that a part of a bucket with several components pairs with the others in the second pass.
-SECOND_DRAWS = 8
+#: Neighbouring places of a shingle that are joined as one.
+PLACES = 8
 
 
 def densified(minima: np.ndarray, empty: np.ndarray) -> np.ndarray:
@@ -132,38 +132,44 @@ def candidate_pairs(members: DataFrame) -> DataFrame:
     )
 
 
-def cross_pairs(members: DataFrame, found: DataFrame, draws: int = SECOND_DRAWS) -> DataFrame:
-    """Pairs (``a`` < ``b``) of different components that agree in two neighbouring bands, given the components found so far."""
-    label = F.coalesce("component", "id").alias("component")
-    following = F.concat(F.slice("bands", 2, F.size("bands")), F.slice("bands", 1, 1))
-    joint = F.zip_with("bands", following, lambda band, after: F.xxhash64(band, after))
-    rows = members.join(found, "id", "left").select("id", label, F.explode(joint).alias("key"))
-    mixed = (
-        rows.groupBy("key")
-        .agg(F.min(F.struct("id", "component")).alias("first"), F.min("component").alias("low"), F.max("component").alias("high"))
-        .where("low < high")
-        .select("key", F.col("first.component").alias("main"))
-    )
-    rows = stage(rows.join(mixed, "key"), "mixed-buckets")
-    draw = lambda k: F.min(F.struct(F.xxhash64("id", "key", F.lit(k)).alias("draw"), "id", "component"))
-    drawn = (
-        rows.where("component <> main")
-        .groupBy("key")
-        .agg(*[draw(k).alias(f"d{k}") for k in range(draws)])
-        .select("key", F.explode(F.array_distinct(F.array(*[F.struct(f"d{k}.id", f"d{k}.component") for k in range(draws)]))).alias("drawn"))
+def unsettled(members: DataFrame, found: DataFrame) -> DataFrame:
+    """``id`` and ``component`` of the members of buckets with several components, given the components found so far."""
+    rows = members.join(found, "id", "left").select("id", F.coalesce("component", "id").alias("component"), F.explode("bands").alias("key"))
+    mixed = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
+    return rows.join(mixed, "key", "left_semi").select("id", "component").distinct()
+
+
+def cross_pairs(sets: DataFrame, least_percent: int = LEAST_PERCENT) -> DataFrame:
+    """All pairs (``a`` < ``b``) of different components that can be similar enough, from ``id``, ``component`` and ``shingles``."""
+    rows = sets.select("id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    shared = (
+        rows.groupBy("shingle")
+        .agg(F.count("*").alias("holders"), F.min("component").alias("main"), F.max("component").alias("high"))
+        .where("main < high")
+        .drop("high")
     )
+    # Shingles of one component alone come first in the order; they need no rows.
+    own = Window.partitionBy("id")
+    # With several texts under an id this counts too many, which only lets more pairs through.
+    after = F.least("n", F.count("*").over(own) - F.row_number().over(own.orderBy("holders", "shingle")) + 1)
+    rows = rows.join(sized(stage(shared, "shared-shingles")), "shingle").withColumn("after", after)
+    # The last place at which a similar set can hold the shingle.
+    rows = rows.withColumn("reach", F.floor(100 * F.col("after") / least_percent) - F.col("n")).where("reach >= 0")
+    rows = stage(rows.withColumn("place", F.col("n") - F.col("after")), "rare-shingles")
+    left = rows.where("component <> main").withColumn("slot", F.explode(F.sequence(F.lit(0), F.floor(F.col("reach") / PLACES).cast("int")))).alias("l")
+    right = rows.withColumn("slot", F.floor(F.col("place") / PLACES).cast("int")).alias("r")
+    most = F.least("l.after", "r.after")
+    near = (100 + least_percent) * most >= least_percent * (F.col("l.n") + F.col("r.n"))
+    same = (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.slot") == F.col("r.slot"))
     return (
-        rows.join(drawn, "key")
-        .where("component <> drawn.component")
-        .select(F.least("id", "drawn.id").alias("a"), F.greatest("id", "drawn.id").alias("b"))
+        left.join(right, same & (F.col("l.component") != F.col("r.component")) & near)
+        .select(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b"))
         .distinct()
     )
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, least_percent: int) -> DataFrame:
+def confirmed(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
     """The stored pairs whose full shingle sets are similar enough."""
-    ids = stage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "pair-ids")
-    sets = stage(full_sets(docs, sized(ids), id_col, text_col), "shingle-sets")
     shared = F.size(F.array_intersect("left", "right"))
     return (
         pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
@@ -182,9 +188,13 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     rows = stage(sketch.drop("bands").join(copies, equal, "left").select("id", "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("same_as", "id")).alias("node")), "nodes")
     single = filled.join(rows.where("id = node").select("id"), "id", "left_semi")
     pairs = stage(candidate_pairs(single), "pairs")
-    found = components(confirmed(pairs, docs, id_col, text_col, least_percent))
-    more = stage(cross_pairs(single, found).join(pairs, ["a", "b"], "left_anti"), "pairs")
-    links = confirmed(more, docs, id_col, text_col, least_percent)
+    ids = stage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "pair-ids")
+    sets = stage(full_sets(docs, sized(ids), id_col, text_col), "shingle-sets")
+    found = components(confirmed(pairs, sets, least_percent))
+    # Members of a shared bucket are in pairs, so their sets are stored.
+    sets = sets.join(sized(stage(unsettled(single, found), "unsettled")), "id")
+    more = stage(cross_pairs(sets, least_percent).join(pairs, ["a", "b"], "left_anti"), "pairs")
+    links = confirmed(more, sets, least_percent)
     found = components(found.toDF("a", "b").unionByName(links)).withColumnRenamed("id", "node")
     component = F.coalesce("component", "node")
     return rows.join(found, "node", "left").select(
