@@ -129,6 +129,23 @@ def test_items_are_found_and_clean_texts_left(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(100 + k, k) for k in range(30)} | {(200, 4), (201, 99)}
 
 
+def test_items_of_one_text_are_found_with_an_edit_or_without_the_end(spark):
+    rng = random.Random(4)
+    texts = [f"{text_of(rng, 'aa', 3)} {sentence(rng, 'aa', 6)}" for _ in range(4)]
+    items = decontamination.split_items(docs_of(spark, list(enumerate(texts)), "item_id long, text string"))
+    around = lambda text: f"{text_of(rng, 'bb', 4)} {text} {text_of(rng, 'bb', 4)}"
+    changed = texts[0].split()
+    changed[-3] = "other"
+    rows = [(0, around(" ".join(changed))), (1, around(" ".join(texts[1].split()[:-6]))), (2, around(texts[2])), (3, around(sentence(rng)))]
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_items(docs_of(spark, rows), items).collect()} == {(0, 0), (1, 1), (2, 2)}
+
+
+def test_short_answers_are_measured_by_words_in_order():
+    part, text = (decontamination.word_hashes(t) for t in ("a b c d e f", "x y a b q d e f z"))
+    assert decontamination.overlap(part, text) == 1 - 1 / 6
+    assert decontamination.overlap(part, text[:0]) == 0 and decontamination.overlap(part[:0], text) == 1
+
+
 def test_wand_finds_what_a_full_search_finds():
     rng = random.Random(5)
     vocabulary = [f"w{k}" for k in range(60)]

@@ -11,8 +11,10 @@ lift above it.  A screen over all passages of a batch comes first.  It adds up
 the weights of an entry's rarer words alone; the words it leaves out weigh less
 than half the threshold, so a passage below the other half cannot reach it.
 
-A retrieved item counts as found if enough of the word sequences of both its
-question and its answer occur in the document.
+A retrieved item counts as found if the document holds enough of both its
+question and its answer.  Where the two are only guessed from one text, enough of
+the whole text will do.  What a document holds of a text is the share of its word
+sequences or, as one changed word breaks several of them, of its words in order.
 
 Null and empty texts match nothing, and an item without words is never found.
 An empty part of an item counts as present.  Rows with a repeated id are
@@ -46,11 +48,15 @@ def word_hashes(text: str) -> np.ndarray:
 
 
 class ItemIndex:
-    """Posting lists of item entries with the largest weight of each list and of each of its blocks."""
+    """Posting lists of item entries with the largest weight of each list and of each of its blocks.
 
-    def __init__(self, items: list[tuple[int, str, str]], threshold: float = THRESHOLD) -> None:
+    Items are tuples of id, question, answer and, if it is known, whether the two were parted by a guess.
+    """
+
+    def __init__(self, items: list[tuple], threshold: float = THRESHOLD) -> None:
         self.threshold = threshold
-        self.parts = [tuple(map(word_hashes, item[1:])) for item in items]
+        self.parts = [tuple(map(word_hashes, item[1:3])) for item in items]
+        self.guessed = [any(item[3:]) for item in items]
         self.ids = [item[0] for item in items]
         entries = [(k, h[a : a + ENTRY_WORDS]) for k, part in enumerate(self.parts) for h in [np.concatenate(part)] for a in range(0, len(h), ENTRY_WORDS)]
         self.item_of = np.array([k for k, _ in entries], np.int64)
@@ -140,13 +146,29 @@ class ItemIndex:
             lists = [c for c in lists if c[0] < c[2]]
         return found
 
-    def overlaps(self, item: int, h: np.ndarray) -> tuple[float, float]:
-        """Shares of the word sequences of an item's question and answer that a text holds."""
-        out = []
-        for part in self.parts[item]:
-            n = min(OVERLAP_WORDS, len(part))
-            out.append(float(np.isin(np.unique(chained(part, n)), chained(h, n)).mean()) if n else 1.0)
-        return out[0], out[1]
+    def overlaps(self, item: int, h: np.ndarray) -> tuple[float, float, float]:
+        """Shares of an item's question, its answer and both as one text that a text holds."""
+        question, answer = self.parts[item]
+        return overlap(question, h), overlap(answer, h), overlap(np.concatenate([question, answer]), h)
+
+
+def overlap(part: np.ndarray, h: np.ndarray) -> float:
+    """Share of a part's word sequences that a text holds, or of its words in order if that is more; 1 for an empty part."""
+    n = min(OVERLAP_WORDS, len(part))
+    if not n:
+        return 1.0
+    sequences = float(np.isin(np.unique(chained(part, n)), chained(h, n)).mean())
+    return sequences if sequences == 1 else max(sequences, in_order(part, h))
+
+
+def in_order(part: np.ndarray, h: np.ndarray) -> float:
+    """1 less the share of words to change, add or drop to make a part of some stretch of a text."""
+    place = np.arange(len(h) + 1)
+    edits = np.zeros(len(h) + 1, np.int64)  # for stretches that end at each place
+    for k, word in enumerate(part, 1):
+        row = np.minimum(edits + 1, np.append(k, edits[:-1] + (h != word)))
+        edits = np.minimum.accumulate(row - place) + place
+    return 1 - int(edits.min()) / len(part)
 
 
 def find_items(
@@ -161,12 +183,14 @@ def find_items(
 ) -> DataFrame:
     """``id_col``, ``item_id``, ``score``, ``question_overlap`` and ``answer_overlap`` of each item found in a document.
 
-    ``items`` has ``item_id``, ``question`` and ``answer``.  An index of at
-    most about ``index_items`` items is held in memory at a time.
+    ``items`` has ``item_id``, ``question`` and ``answer``, and may have
+    ``guessed``: whether the two were parted by a guess.  An index of at most
+    about ``index_items`` items is held in memory at a time.
     """
     indexes = max(1, -(-items.count() // index_items))
     rows = docs.where(F.length(text_col) > 0).select(F.col(id_col).cast("long").alias(id_col), F.lower(text_col))
     columns = ["item_id", F.lower(F.coalesce("question", F.lit(""))), F.lower(F.coalesce("answer", F.lit("")))]
+    columns.append(F.coalesce("guessed", F.lit(False)) if "guessed" in items.columns else F.lit(False))
     out = None
     for k in range(indexes):
         part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(indexes)) == k).select(columns)
@@ -197,8 +221,8 @@ def _finder(shared, id_col: str, least_overlap: float):
                         best[key] = max(score, best.get(key, 0))
                 found = []
                 for (owner, item), score in sorted(best.items()):
-                    question, answer = index.overlaps(item, h[upto[owner] : upto[owner + 1]])
-                    if min(question, answer) >= least_overlap:
+                    question, answer, whole = index.overlaps(item, h[upto[owner] : upto[owner + 1]])
+                    if min(question, answer) >= least_overlap or (index.guessed[item] and whole >= least_overlap):
                         found.append((rows.column(0)[owner].as_py(), index.ids[item], score, question, answer))
                 kinds = [pa.int64(), pa.int64(), *[pa.float64()] * 3]
                 columns = zip(*found) if found else [[]] * 5
@@ -216,4 +240,5 @@ def split_items(items: DataFrame, text_col: str = "text") -> DataFrame:
         F.col("item_id").cast("long").alias("item_id"),
         F.when(parted, F.regexp_extract(text, last, 1)).otherwise(text).alias("question"),
         F.when(parted, F.regexp_extract(text, last, 2)).otherwise(F.lit("")).alias("answer"),
+        F.lit(True).alias("guessed"),
     )
