@@ -231,6 +231,14 @@ def test_passages_stay_in_the_first_document_only(spark):
     assert all(own[k][-300:] in left[k] for k in range(1, 40, 2))
 
 
+def test_repeated_and_swapped_passages_go(spark):
+    rng = random.Random(12)
+    one, two, own = text_of(rng, "aa", 6), text_of(rng, "aa", 8), [text_of(rng, "bb", 6) for _ in range(4)]
+    rows = [(1, f"{one}\n{own[0]}\n{two}"), (2, f"{one}\n{own[1]}\n{one}"), (3, f"{two}\n{own[2]}\n{one}"), (4, own[3])]
+    left = {r.doc_id: r.text.strip() for r in line_dedup.delete_repeated(docs_of(spark, rows)).collect()}
+    assert left == {1: rows[0][1], 2: own[1], 3: own[2], 4: own[3]}
+
+
 def test_moved_text_ends_a_block():
     assert line_dedup.patience_blocks([(0, 5), (1, 6), (2, 0), (3, 7), (4, 8)]) == [[0, 1], [3, 4]]
 

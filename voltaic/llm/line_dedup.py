@@ -7,8 +7,10 @@ several documents hold pairs its later holders with the first one, so the
 number of pairs grows with the lines and not with the square of a group.  The
 lines that a pair shares are aligned as in a patience diff: lines that occur
 once in both are anchors, the longest run of anchors in the same order stays,
-and aligned neighbours form blocks.  Blocks with enough words are deleted from
-the later document, whose other lines stay as they are.
+and aligned neighbours form blocks.  Of the lines left over, those that follow
+each other in both documents form blocks too, so moved and repeated passages are
+found.  Shared lines around a block join it.  Blocks with enough words are deleted
+from the later document, whose other lines stay as they are.
 
 The later document is the one with the larger id.  Null and empty texts, rows
 without an id and lines without words are left alone.  Rows that share an id
@@ -83,6 +85,8 @@ def patience_blocks(shared: list[tuple[int, int]]) -> list[list[int]]:
 
     Anchors out of the common order are moved text and end a block.  Repeated
     lines join the block that they touch, as the other document holds them too.
+    Lines in no such block form blocks of their own where two or more follow
+    each other in both documents.
     """
     mine, theirs = (Counter(places) for places in zip(*shared))
     order = sorted(range(len(shared)), key=lambda k: shared[k][0])
@@ -107,7 +111,15 @@ def patience_blocks(shared: list[tuple[int, int]]) -> list[list[int]]:
             if not blocks or shared[k][0] != shared[blocks[-1][-1]][0] + 1:
                 blocks.append([])
             blocks[-1].append(k)
-    return [block for block in blocks if not kept.isdisjoint(block)]
+    blocks = [block for block in blocks if not kept.isdisjoint(block)]
+    used = {k for block in blocks for k in block}
+    runs: list[list[int]] = []
+    for k in order:
+        if k not in used:
+            if not runs or shared[k] != tuple(place + 1 for place in shared[runs[-1][-1]]):
+                runs.append([])
+            runs[-1].append(k)
+    return blocks + [run for run in runs if len(run) > 1]
 
 
 def repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
@@ -115,15 +127,16 @@ def repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for own, rows in groupby(_rows(batches), key=itemgetter(0)):
-            held = []
+            held, aligned = [], set()
             for _, pair in groupby(rows, key=itemgetter(1)):
                 pair = list(pair)
-                held += [pair[k] for block in patience_blocks([r[2:4] for r in pair]) for k in block]
-            # Neighbouring blocks count as one, whichever earlier documents hold them.
+                held += pair
+                aligned.update(pair[k][2] for block in patience_blocks([r[2:4] for r in pair]) for k in block)
+            # Neighbouring lines count as one passage, whichever earlier documents hold them.
             held.sort(key=itemgetter(2))
             for _, run in groupby(enumerate(held), key=lambda r: r[1][2] - r[0]):
                 run = [r for _, r in run]
-                if sum(r[4] for r in run) >= least_words:
+                if sum(r[4] for r in run) >= least_words and any(r[2] in aligned or r[4] >= least_words for r in run):
                     columns = [(r[0], r[1], r[2], r[5]) for r in run]
                     arrays = [pa.array(c, t) for c, t in zip(zip(*columns), (pa.int64(), pa.int64(), pa.int32(), pa.int64()))]
                     yield pa.RecordBatch.from_arrays(arrays, names=["id", "first_id", "place", "line"])
