@@ -146,6 +146,15 @@ def test_short_answers_are_measured_by_words_in_order():
     assert decontamination.overlap(part, text[:0]) == 0 and decontamination.overlap(part[:0], text) == 1
 
 
+def test_items_are_found_across_the_edge_of_a_run(spark):
+    common, rare = " ".join(f"c{j}" for j in range(10)), lambda k, n: " ".join(f"r{k}w{j}" for j in range(n))
+    items = [(k, f"{common if k % 2 else ''} {rare(k, 10)}", "") for k in range(40)]
+    before = " ".join(f"f{j}" for j in range(decontamination.ENTRY_WORDS - 10))
+    rows = [(k, f"{before} {common} {rare(k, 6)}") for k in (1, 3)]
+    found = decontamination.find_items(docs_of(spark, rows), spark.createDataFrame(items, "item_id long, question string, answer string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (3, 3)}
+
+
 def test_wand_finds_what_a_full_search_finds():
     rng = random.Random(5)
     vocabulary = [f"w{k}" for k in range(60)]

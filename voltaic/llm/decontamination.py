@@ -108,7 +108,8 @@ class ItemIndex:
         after = np.minimum(np.searchsorted(pair, pair + len(self.item_of)), max(len(pair) - 1, 0))
         joint = total + np.where(pair[after] == pair + len(self.item_of), total[after], 0) if len(pair) else total
         alone = pair[total >= self.threshold / 2 - 1e-9] // len(self.item_of)
-        return np.unique(np.concatenate([pair[joint >= self.threshold / 2 - 1e-9] // len(self.item_of), alone]))
+        # The light words can lie in the run before, which has no pair then.
+        return np.unique(np.concatenate([pair[joint >= self.threshold / 2 - 1e-9] // len(self.item_of), alone, alone - 1]))
 
     def search(self, terms: np.ndarray) -> list[tuple[int, float]]:
         """All entries whose share reaches the threshold for a passage's distinct terms, by block-max WAND."""
@@ -213,7 +214,8 @@ def _finder(shared, id_col: str, least_overlap: float):
                 first = np.append(0, np.cumsum(np.diff(upto) // ENTRY_WORDS + 2))
                 run = first[doc] + (at - upto[doc]) // ENTRY_WORDS
                 best: dict[tuple[int, int], float] = {}
-                for start in index.screen(run, term):
+                # No passage starts in the gap before a text.
+                for start in np.setdiff1d(index.screen(run, term), first - 1):
                     a, b = np.searchsorted(run, [start, start + 2])
                     owner = int(np.searchsorted(first, start, "right") - 1)
                     for entry, score in index.search(np.unique(term[a:b])):
