@@ -6,7 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from voltaic.plans import energy
-from voltaic.sources.seeds import SEED_SCHEMAS, read_seed, write_seed
+from voltaic.sources.seeds import SEED_SCHEMAS, read_seed, read_seeds, write_seed
 from voltaic.sources.sinks import append_new_keys, read_current, replace_table, run_timestamp
 from voltaic.streaming import weather
 
@@ -118,3 +118,16 @@ def test_keys_with_nulls_are_appended_once(spark, tmp_path):
     for _ in range(2):
         stored = append_new_keys(rows, str(tmp_path / "t"), ["k", "j"], run_timestamp())
     assert stored.count() == 2
+
+
+def test_large_order_and_item_seeds_are_split(spark, tmp_path):
+    (tmp_path / "raw_items.csv").write_text("id,order_id,sku\n" + "".join(f"i{k},o{k},s\n" for k in range(200_000)))
+    for name in SEED_SCHEMAS.keys() - {"raw_items"}:
+        (tmp_path / f"{name}.csv").write_text(",".join(SEED_SCHEMAS[name].names) + "\n")
+    items = read_seeds(spark, str(tmp_path))["raw_items"]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500k")
+    try:
+        assert items.rdd.getNumPartitions() > 1 and items.distinct().count() == 200_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

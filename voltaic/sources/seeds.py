@@ -35,6 +35,9 @@ SEED_SCHEMAS = {
     "raw_items": _schema(("id", S), ("order_id", S), ("sku", S)),
 }
 
+#: Seeds of ids and numbers alone, whose rows are one line each: Spark can split these large files.
+ONE_LINE_SEEDS = ("raw_orders", "raw_items")
+
 # Options shared by reading and writing seeds so text round-trips exactly:
 # leading and trailing spaces are kept, quotes are escaped by doubling, and
 # an empty field is NULL (as in the shop's seed files, so empty text also
@@ -51,15 +54,15 @@ CSV_OPTIONS = {
 }
 
 
-def read_seed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read one seed CSV (a file or a folder of parts) with a fixed schema."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+def read_seed(spark: SparkSession, path: str, schema: T.StructType, one_line: bool = False) -> DataFrame:
+    """Read one seed CSV (a file or a folder of parts) with a fixed schema; ``one_line`` if no text in it holds line breaks."""
+    return spark.read.options(**CSV_OPTIONS).option("multiLine", not one_line).schema(schema).csv(path)
 
 
 def read_seeds(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """All six seeds from ``folder/<name>.csv``."""
     base = folder.rstrip("/")
-    return {name: read_seed(spark, f"{base}/{name}.csv", schema) for name, schema in SEED_SCHEMAS.items()}
+    return {name: read_seed(spark, f"{base}/{name}.csv", schema, name in ONE_LINE_SEEDS) for name, schema in SEED_SCHEMAS.items()}
 
 
 def write_seed(df: DataFrame, path: str) -> None:
