@@ -19,18 +19,16 @@ other than the id and the text are ignored.
 from __future__ import annotations
 
 import heapq
-import os
-import unicodedata
 import zlib
-from array import array
 from bisect import bisect_right, insort
 from collections.abc import Iterable, Iterator, Sequence
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from voltaic.llm.token_ids import token_ids
+
 TIERS = (512, 1024, 2048, 4096)
 END_ID = 2
 BUFFER_IDS = 2_000_000
@@ -42,47 +40,6 @@ PIECES = (
 )
 
 
-class WordIds(dict):
-    """Ids of white-space separated words as packed 32-bit integers, made on first use.
-
-    The tokenizer never joins text across white space, so the ids of a text
-    are those of its words in order, and each word is encoded once.
-    """
-
-    LIMIT = 200_000
-
-    def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
-
-        super().__init__({"": b""})
-        self.tokenizer = Tokenizer.from_file(path)
-
-    def __missing__(self, word: str) -> bytes:
-        if word[-1] in ",." and word[:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1]]
-        else:
-            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        self[word] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        if len(self) > self.LIMIT:
-            self.clear()
-            self[""] = b""
-        # Lower-casing first lets words share an entry.  It is left to the
-        # tokenizer where the order of its own steps could matter.
-        if text.isascii() or (unicodedata.is_normalized("NFC", text) and "Σ" not in text and "İ" not in text):
-            if "<|" not in text:
-                text = text.lower()
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
-
-
-@lru_cache(maxsize=1)
-def word_ids(path: str) -> WordIds:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return WordIds(path)
-
-
 def fill_windows(lengths: Iterable[int], tiers: Sequence[int] = TIERS) -> Iterator[list[tuple[int, int, int]]]:
     """Cut documents of the given lengths into full windows.
 
@@ -152,7 +109,7 @@ def pack(
     names = [c.split()[0] for c in PIECES.split(", ")]
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = word_ids(tokenizer_path)
+        encoder = token_ids(tokenizer_path)
         base = TaskContext.get().partitionId() << 40
         sequence = step = held = 0
         buffer: list[tuple[int, bytes]] = []
@@ -177,12 +134,13 @@ def pack(
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                buffer.append((doc_id, words.encode(text.as_py() or "") + end))
+                buffer.append((doc_id, encoder.encode(text.as_py() or "") + end))
                 held += len(buffer[-1][1]) // 4
                 if held >= buffer_ids:
                     yield flush()
                     held = 0
         if buffer:
             yield flush()
+        encoder.forget()
 
     return docs.select(docs[id_col].cast("long"), docs[text_col]).mapInArrow(packed, PIECES)

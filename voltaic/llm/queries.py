@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltaic.llm import (
+    best_fit,
     decontamination,
     language_id,
     line_dedup,
@@ -56,6 +57,11 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     return packing.pack(read_table(spark, root, "documents", ["doc_id", "text"]), tokenizer_path())
 
 
+def fewest_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """All documents packed whole into as few sequences of 2048 ids as possible."""
+    return best_fit.pack(read_table(spark, root, "documents", ["doc_id", "text"]), tokenizer_path())
+
+
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in every document: counts by kind, and all spans."""
     found = secret_scan.scan(read_table(spark, root, "documents", ["doc_id", "text"]))
