@@ -18,10 +18,12 @@ from voltaic.llm import (
     site_quality,
     vector_search,
     warc,
+    whitening,
 )
 from voltaic.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
+WHITENED = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
 
 
 def tokenizer_path(name: str = TOKENIZER) -> str:
@@ -35,6 +37,16 @@ def vector_neighbours(spark: SparkSession, root: str) -> DataFrame:
     return vector_search.top_k(vectors, vectors.where("vec_id % 50 = 0"), 5)
 
 
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The first 32 whitened components of every embedding, with the error of their covariance."""
+    vectors = read_table(spark, root, "embeddings", ["vec_id", "embedding"])
+    model = whitening.fit(vectors)
+    if model is None:
+        return spark.createDataFrame([], WHITENED)
+    error = whitening.identity_error(vectors, model)
+    return whitening.whiten(vectors, model).withColumnRenamed("id", "vec_id").withColumn("identity_error", F.lit(error))
+
+
 def page_archives(spark: SparkSession, root: str) -> DataFrame:
     """Every page written to WARC archives and read back."""
     pages = warc.with_revisits(read_table(spark, root, "pages"))
