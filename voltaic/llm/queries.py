@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from voltaic.llm import (
     best_fit,
+    collocations,
     decontamination,
     language_id,
     line_dedup,
@@ -103,6 +104,11 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     return line_dedup.delete_repeated(read_table(spark, root, "documents"))
 
 
+def common_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """Each language's 2000 phrases whose words keep together most."""
+    return collocations.collocations(read_table(spark, root, "documents", ["text", "lang"]))
+
+
 def quality_models(spark: SparkSession, root: str) -> list[site_quality.TextModel]:
     """Text models fitted on the labelled documents."""
     docs = read_table(spark, root, "documents", ["doc_id", "text"])
