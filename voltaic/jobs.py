@@ -9,15 +9,16 @@ the stored rows as a view; their text says so.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltaic.operators.materialize import stage
-from voltaic.plans import advice, audits, demand, energy, energy_gate, impact, ingest, reports, retail, runs
+from voltaic.plans import advice, audits, demand, energy, energy_gate, impact, ingest, landing, reports, retail, runs, solar_units
 from voltaic.session import work_dir
 from voltaic.sources import payloads
-from voltaic.sources.sinks import append_new_keys, publish, replace_table, run_timestamp
+from voltaic.sources.sinks import path_exists, publish, read_current, read_text, replace_table, run_timestamp, write_text
 from voltaic.sources.tables import Tables
 
 
@@ -30,6 +31,11 @@ def _warehouse(spark: SparkSession, root: str, warehouse: str | None = None) ->
     return warehouse or f"{work_dir(spark).rstrip('/')}/warehouse-{hashlib.sha256(root.encode()).hexdigest()[:12]}"
 
 
+def _new_store(spark: SparkSession) -> str:
+    """A folder of its own for the raw rows that a job takes in."""
+    return f"{work_dir(spark).rstrip('/')}/store-{uuid.uuid4().hex}"
+
+
 def _stored(df: DataFrame, root: str, name: str) -> DataFrame:
     """Replace the table ``name`` by ``df`` and publish its stored rows."""
     return publish(replace_table(df, f"{_warehouse(df.sparkSession, root)}/tables/{name}"), name)
@@ -68,24 +74,36 @@ def displacement_rates(spark: SparkSession, root: str) -> DataFrame:
 
 def resilience_scores(spark: SparkSession, root: str) -> DataFrame:
     """Scores per (area, name, year); stored as the table ``resilience_scores``."""
-    t = _tables(spark, root)
-    return _stored(energy.score_chain(t.indicators, t.climate, t.displacement), root, "resilience_scores")
+    return publish(_scores(_tables(spark, root)), "resilience_scores")
 
 
 def deployment_targets(spark: SparkSession, root: str) -> DataFrame:
-    """Latest-year targets, ranked and tiered; stored as the table ``deployment_targets``.
+    """Latest-year targets, ranked and tiered; stored as the table ``deployment_targets``."""
+    _, targets = _scores_and_targets(_tables(spark, root))
+    return _stored(targets, root, "deployment_targets")
+
 
-    The scores are materialized once because the global rank reads them
-    along two branches.
+def _scores(t: Tables) -> DataFrame:
+    """The stored table ``resilience_scores``, rebuilt first if a raw table changed since.
+
+    Every panel reads the scores, and only a rebuild reads the daily weather.
+    The state of the raw tables is noted once the scores are stored, together with
+    the version it belongs to, so a rebuild that was stopped is done again.
     """
-    t = _tables(spark, root)
-    scores = energy.score_chain(t.indicators, t.climate, t.displacement, stage)
-    return _stored(energy.deployment_targets(scores), root, "deployment_targets")
+    table = f"{_warehouse(t.spark, t.root)}/tables/resilience_scores"
+    note = f"{table}/_inputs"
+    state = t.state(*landing.RAW_FOR_SOURCE.values())
+    version = read_text(t.spark, f"{table}/_current")
+    if version and read_text(t.spark, note) == f"{state} {version}":
+        return read_current(t.spark, table)
+    scores = replace_table(energy.score_chain(t.indicators, t.climate, t.displacement), table)
+    write_text(t.spark, note, f"{state} {read_text(t.spark, f'{table}/_current')}")
+    return scores
 
 
 def _scores_and_targets(t: Tables):
-    """Scores (materialized once, as several branches read them) and targets."""
-    scores = energy.score_chain(t.indicators, t.climate, t.displacement, stage)
+    """The stored scores and the targets that follow from them."""
+    scores = _scores(t)
     return scores, energy.deployment_targets(scores)
 
 
@@ -352,50 +370,83 @@ def retail_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payload_status(spark: SparkSession, root: str) -> DataFrame:
-    """Status (ok, empty, http_error, malformed) and decoded rows of every landed response."""
-    return ingest.payload_status(_tables(spark, root).payloads)
+    """Status (ok, empty, http_error, malformed) and decoded rows of every landed response.
 
+    Unusable responses go to the table ``quarantine`` with their status as the reason.
+    """
+    responses = payloads.parsed_once(_tables(spark, root).payloads)
+    _stored(ingest.quarantined(responses), root, "quarantine")
+    return ingest.payload_status(responses)
 
-def _ingest(spark: SparkSession, root: str, source: str, table: str) -> DataFrame:
-    """Store new rows of a source and set its unusable responses aside; return the new rows.
 
-    Rows go to the table ``appended_<table>`` with their load time.  Keys that
-    an earlier run appended there are not appended again.
+def _ingest(spark: SparkSession, root: str, source: str, store: str | None) -> DataFrame:
+    """Take the landed responses of a source into its raw table; return the rows that are new.
+
+    ``store`` is the folder with the rows and results of earlier runs, which may
+    be a refresh's warehouse.  Its raw tables grow by the new rows, and unusable
+    responses go to its table ``quarantine_<source>``.  Without it the job starts a
+    new store, and so compares with the tables under ``root`` alone.
     """
-    t, base = _tables(spark, root), f"{_warehouse(spark, root)}/tables"
-    rows = stage(ingest.new_rows(t.payloads, t(table), source), "new-rows")
-    append_new_keys(rows, f"{base}/appended_{table}", ingest.KEYS[source], run_timestamp())
-    replace_table(ingest.quarantined(t.payloads.where(F.col("source") == source)), f"{base}/quarantine_{source}")
-    return rows
+    store = store or _new_store(spark)
+    t = _tables(spark, root)
+    responses = payloads.parsed_once(t.payloads.where(F.col("source") == source))
+    replace_table(ingest.quarantined(responses), f"{store}/tables/quarantine_{source}")
+    return landing.take_in(t, store, responses, source, run_timestamp())
 
 
-def ingest_indicator_payloads(spark: SparkSession, root: str) -> DataFrame:
+def ingest_indicator_payloads(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Append the landed indicator values whose keys the indicator table lacks, and return them."""
-    return _ingest(spark, root, payloads.INDICATORS, "raw_indicators")
+    return _ingest(spark, root, payloads.INDICATORS, store)
 
 
-def ingest_weather_payloads(spark: SparkSession, root: str) -> DataFrame:
+def ingest_weather_payloads(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Append the landed station-day rows whose keys the daily table lacks, and return them."""
-    return _ingest(spark, root, payloads.WEATHER, "raw_climate")
+    return _ingest(spark, root, payloads.WEATHER, store)
 
 
-def ingest_displacement_payloads(spark: SparkSession, root: str) -> DataFrame:
+def ingest_displacement_payloads(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Append the landed yearly counts whose keys the displacement table lacks, and return them."""
-    return _ingest(spark, root, payloads.DISPLACEMENT, "raw_displacement")
+    return _ingest(spark, root, payloads.DISPLACEMENT, store)
 
 
 def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
     """Payloads, failures, decoded and new keys per (source, area, series)."""
     t = _tables(spark, root)
     targets = {"indicators": t.indicators, "weather": t.climate, "displacement": t.displacement}
-    return ingest.ingest_summary(t.payloads, targets)
+    return ingest.ingest_summary(payloads.parsed_once(t.payloads), targets)
+
+
+def incremental_scores(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Take the landed responses in and rescore only the areas they touch; return all scores, marked where redone.
+
+    ``store`` holds the raw rows taken in so far and the scores over them.  The
+    first run on a store, or a run without one, starts from the scores of the
+    tables under ``root``.
+    """
+    store = store or _new_store(spark)
+    t = _tables(spark, root)
+    table = f"{store}/tables/incremental_scores"
+    before = read_current(spark, table) if path_exists(spark, f"{table}/_current") else _scores(t)
+    responses = payloads.parsed_once(t.payloads)
+    new = [landing.take_in(t, store, responses, source, run_timestamp()) for source in landing.RAW_FOR_SOURCE]
+    raw = [landing.raw_table(t, store, name) for name in landing.RAW_FOR_SOURCE.values()]
+    marked = impact.rescored(before, raw, new)
+    return publish(replace_table(marked, table), "incremental_scores")
+
+
+def solar_unit_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Areas that report solar radiation as a daily sum, and every target's score, rank and tier in one unit."""
+    t = _tables(spark, root)
+    _, targets = _scores_and_targets(t)
+    return solar_units.unit_impact(stage(targets, "targets"), solar_units.solar_units(energy.kept_climate(t.climate)))
 
 
 def landing_impact(spark: SparkSession, root: str) -> DataFrame:
     """How accepting the landed responses would change every area's score, rank and tier; stores no raw rows."""
     t = _tables(spark, root)
     raw = {payloads.INDICATORS: t.indicators, payloads.WEATHER: t.climate, payloads.DISPLACEMENT: t.displacement}
-    landed = [impact.with_landed(table, ingest.new_rows(t.payloads, table, source)) for source, table in raw.items()]
+    responses = payloads.parsed_once(t.payloads)
+    landed = [impact.with_landed(table, ingest.new_rows(responses, table, source)) for source, table in raw.items()]
     before, after = (energy.deployment_targets(energy.score_chain(*tables, stage)) for tables in (raw.values(), landed))
     return impact.compare_targets(before, after)
 

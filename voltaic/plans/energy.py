@@ -258,9 +258,13 @@ def component_scores(access: Column, temp: Column, rain: Column, rate: Column, s
     stress_raw = (t - w.comfort_temp) * 3 + (F.lit(w.rain_cap) - F.least(r, F.lit(w.rain_cap).cast("decimal(30,4)"))) * dlit("0.1")
     stress = round_half_up(clamp(stress_raw, F.lit(0), F.lit(100)), 2)
     pressure = round_half_up(F.least(F.coalesce(rate.cast("decimal(30,4)"), F.lit(0)) * 10, F.lit(100)), 2)
+    return vuln, stress, pressure, solar_score(solar)
+
+
+def solar_score(solar: Column) -> Column:
+    """A third of the annual mean radiation, at most 100, rounded to 2 places; 0 without one."""
     s = F.coalesce(solar.cast("decimal(38,20)"), F.lit(0).cast("decimal(38,20)"))
-    solar_score = round_half_up(F.least(F.try_divide(s, F.lit(3).cast("decimal(1,0)")), F.lit(100)), 2)
-    return vuln, stress, pressure, solar_score
+    return round_half_up(F.least(F.try_divide(s, F.lit(3).cast("decimal(1,0)")), F.lit(100)), 2)
 
 
 def priority_score(e: Column, c: Column, d: Column, s: Column, w: ScoreWeights) -> Column:

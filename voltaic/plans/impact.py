@@ -1,10 +1,15 @@
-"""What a landed batch would change: targets before and after accepting it."""
+"""What a landed batch changes: targets before and after accepting it, and scores redone only where it touches them."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltaic.operators.materialize import stage
+from voltaic.plans import energy
 from voltaic.sources.sinks import run_timestamp
 
 COMPARED = {
@@ -34,3 +39,17 @@ def compare_targets(before: DataFrame, after: DataFrame) -> DataFrame:
     return both.groupBy("country_code", "country_name").agg(
         *[side(source, landed).alias(f"{name}_{when}") for name, source in COMPARED.items() for when, landed in (("before", False), ("after", True))]
     )
+
+
+def rescored(before: DataFrame, raw: Sequence[DataFrame], new: Sequence[DataFrame]) -> DataFrame:
+    """Scores after new rows came in, with ``rescored`` true in the areas they belong to.
+
+    ``raw`` are the indicator, weather and displacement tables with the new rows
+    in them, ``new`` the new rows alone.  A score depends on its own area's rows
+    only, so the scores of all other areas are taken over from ``before``.
+    """
+    codes = reduce(DataFrame.union, [rows.select("country_code") for rows in new])
+    touched = stage(codes.distinct(), "touched-areas")
+    redone = energy.score_chain(*(table.join(touched, "country_code", "left_semi") for table in raw))
+    kept = before.select(energy.SCORE_COLUMNS).join(touched, "country_code", "left_anti")
+    return kept.withColumn("rescored", F.lit(False)).unionByName(redone.withColumn("rescored", F.lit(True)))

@@ -55,8 +55,8 @@ def payload_status(payloads: DataFrame) -> DataFrame:
 
 def quarantined(payloads: DataFrame) -> DataFrame:
     """Unusable responses with their status as the reason, for the quarantine table."""
-    status = pl.classify_payloads(payloads).filter(F.col("status").isin(pl.HTTP_ERROR, pl.MALFORMED))
-    return payloads.join(status.select("payload_id", F.col("status").alias("reason")), on="payload_id", how="inner")
+    bad = pl.with_status(payloads).filter(F.col("status").isin(pl.HTTP_ERROR, pl.MALFORMED))
+    return bad.drop("_v", "_rows").withColumnRenamed("status", "reason")
 
 
 def _decoded(payloads: DataFrame, source: str) -> DataFrame:

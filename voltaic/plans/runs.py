@@ -16,15 +16,13 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from voltaic.operators.materialize import stage
 from voltaic.operators.quality import QualityGateError, enforce
-from voltaic.plans import advice, demand, energy, energy_gate, ingest, retail
+from voltaic.plans import advice, demand, energy, energy_gate, ingest, landing, retail
 from voltaic.sources import payloads as pl
 from voltaic.sources.seeds import SEED_SCHEMAS, read_seeds
 from voltaic.sources.sinks import (
-    append_new_keys,
     path_exists,
     publish,
     read_current,
@@ -32,17 +30,10 @@ from voltaic.sources.sinks import (
     run_timestamp,
     write_text,
 )
-from voltaic.sources.tables import Tables
+from voltaic.sources.tables import RAW_CLIMATE, Tables
 
 log = logging.getLogger(__name__)
 
-RAW_FOR_SOURCE = {
-    pl.INDICATORS: "raw_indicators",
-    pl.WEATHER: "raw_climate",
-    pl.DISPLACEMENT: "raw_displacement",
-}
-
-
 @dataclass
 class RunLog:
     """Step records of one run, returned as a DataFrame at the end."""
@@ -82,19 +73,6 @@ class Run:
         write_text(self.spark, self._marker(step), dt.datetime.now(dt.timezone.utc).isoformat())
 
 
-def _effective_raw(spark: SparkSession, tables: Tables, run: Run, name: str) -> DataFrame:
-    """The stored raw table plus rows this warehouse appended to it."""
-    base = tables(name)
-    appended = run.table(f"appended_{name}")
-    if path_exists(spark, appended):
-        return base.unionByName(spark.read.parquet(appended).select(*base.columns))
-    return base
-
-
-def _with_new_ids(df: DataFrame, start_after: int) -> DataFrame:
-    return df.withColumn("id", F.lit(start_after + 1) + F.monotonically_increasing_id())
-
-
 def energy_refresh_run(
     spark: SparkSession,
     root: str,
@@ -105,7 +83,7 @@ def energy_refresh_run(
     """Ingest landed responses, rebuild panels and scores, test, replace recommendations, forecast demand.
 
     Returns the step log.  When an error-severity data test fails, the
-    recommendation step is skipped and logged as stopped; warnings pass.
+    steps after it are skipped and logged as stopped; warnings pass.
     """
     run = Run(spark, warehouse, run_id)
     tables = Tables(spark, root)
@@ -115,17 +93,11 @@ def energy_refresh_run(
     if run.done(step):
         run.log.add(step, "skipped", detail="finished earlier")
     else:
-        total = 0
-        for source, raw_name in RAW_FOR_SOURCE.items():
-            target = _effective_raw(spark, tables, run, raw_name)
-            new = ingest.new_rows(tables.payloads, target, source)
-            last_id = target.agg(F.max("id")).first()[0] or 0
-            rows = _with_new_ids(new, last_id).select(*[c for c in tables(raw_name).columns if c != "ingested_at"])
-            written = append_new_keys(rows, run.table(f"appended_{raw_name}"), ingest.KEYS[source], loaded_at)
-            total += written.count()
-        replace_table(ingest.quarantined(tables.payloads), run.table(f"quarantine/{run.run_id}"))
+        responses = pl.parsed_once(tables.payloads)
+        taken = {name: landing.take_in(tables, run.base, responses, source, loaded_at).count() for source, name in landing.RAW_FOR_SOURCE.items()}
+        replace_table(ingest.quarantined(responses), run.table(f"quarantine/{run.run_id}"))
         run.finish(step)
-        run.log.add(step, "ok", total, "rows in appended tables")
+        run.log.add(step, "ok", sum(taken.values()), ", ".join(f"{name}: {rows}" for name, rows in taken.items()))
 
     stored: dict[str, DataFrame] = {}
     step = "models"
@@ -134,9 +106,7 @@ def energy_refresh_run(
         stored = {name: read_current(spark, run.table(name)) for name in energy.ENERGY_MODELS}
     else:
         models = energy.energy_models(
-            _effective_raw(spark, tables, run, "raw_indicators"),
-            _effective_raw(spark, tables, run, "raw_climate"),
-            _effective_raw(spark, tables, run, "raw_displacement"),
+            *(landing.raw_table(tables, run.base, name) for name in landing.RAW_FOR_SOURCE.values()),
             materialize=lambda df, name: replace_table(df, run.table(f"work/{name}")),
         )
         for name, df in models.items():
@@ -154,25 +124,23 @@ def energy_refresh_run(
         run.log.add(step, "error", None, str(err))
         passed = False
 
-    step = "recommendations"
-    if not passed:
-        run.log.add(step, "stopped", None, "an error-severity data test failed")
-    elif run.done(step):
-        run.log.add(step, "skipped", detail="finished earlier")
-    else:
-        recs = advice.deployment_recommendations(stored["deployment_targets"], stored["resilience_scores"], loaded_at)
-        written = replace_table(recs, run.table("deployment_recommendations"))
-        run.finish(step)
-        run.log.add(step, "ok", written.count(), "recommendations")
-
-    step = "forecast"
-    if run.done(step):
-        run.log.add(step, "skipped", detail="finished earlier")
-    else:
-        daily = energy.kept_climate(_effective_raw(spark, tables, run, "raw_climate"))
-        written = replace_table(demand.demand_forecast(daily, materialize=stage), run.table("demand_forecast"))
-        run.finish(step)
-        run.log.add(step, "ok", written.count(), "forecast rows")
+    def recommendations() -> DataFrame:
+        return advice.deployment_recommendations(stored["deployment_targets"], stored["resilience_scores"], loaded_at)
+
+    def forecast() -> DataFrame:
+        daily = energy.kept_climate(landing.raw_table(tables, run.base, RAW_CLIMATE))
+        return demand.demand_forecast(daily, materialize=stage)
+
+    outputs = {"recommendations": ("deployment_recommendations", recommendations), "forecast": ("demand_forecast", forecast)}
+    for step, (name, build) in outputs.items():
+        if not passed:
+            run.log.add(step, "stopped", None, "an error-severity data test failed")
+        elif run.done(step):
+            run.log.add(step, "skipped", detail="finished earlier")
+        else:
+            written = replace_table(build(), run.table(name))
+            run.finish(step)
+            run.log.add(step, "ok", written.count(), f"rows in {name}")
     return run.log.frame()
 
 

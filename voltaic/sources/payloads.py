@@ -16,10 +16,14 @@ a status: ``ok``, ``empty`` (usable but no rows), ``http_error`` or
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltaic.operators.materialize import stage
+
 INDICATORS = "indicators"
 WEATHER = "weather"
 DISPLACEMENT = "displacement"
@@ -72,7 +76,8 @@ def _indicator_records() -> Column:
     return _vget(F.col("_v"), "$[1]", "array<variant>")
 
 
-def _is_year_text(r: Column) -> Column:
+def _is_year(r: Column) -> Column:
+    """A whole number of digits; whether the response quotes it makes no difference."""
     d = _vget(r, "$.date", "string")
     return F.coalesce(d.rlike("^[0-9]+$") & _vget(r, "$.date", "int").isNotNull(), F.lit(False))
 
@@ -81,7 +86,7 @@ def _indicator_shape_ok() -> Column:
     second = _vget(F.col("_v"), "$[1]", "variant")
     absent = second.isNull() | F.is_variant_null(second)
     recs = _indicator_records()
-    valid_recs = recs.isNotNull() & F.forall(recs, _is_year_text)
+    valid_recs = recs.isNotNull() & F.forall(recs, _is_year)
     return _json_kind("[") & (absent | valid_recs)
 
 
@@ -112,7 +117,7 @@ def _time_text(x: Column) -> Column:
 
 def _weather_rows_count() -> Column:
     t = F.coalesce(_weather_time(), F.array().cast("array<variant>"))
-    return F.size(F.filter(t, lambda x: F.try_to_date(_time_text(x)).isNotNull()))
+    return F.size(F.filter(t, lambda x: x.isNotNull() & ~F.is_variant_null(x)))
 
 
 # ---------------------------------------------------------------------------
@@ -174,17 +179,31 @@ def _by_source(parts: dict, default: Column) -> Column:
     return out.otherwise(default)
 
 
+@contextmanager
+def _repeated_keys_allowed(spark: SparkSession) -> Iterator[None]:
+    """A body that repeats a key is valid; expressions made in here take it, and the caller's setting stays."""
+    name = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def with_status(payloads: DataFrame) -> DataFrame:
     """Every response with its parsed body ``_v``, ``status`` and ``_rows``.
 
     One projection over the whole table: each body is parsed once and
     checked against the shape of its own source (a CASE on ``source``), so
     classifying all sources is a single scan.  The HTTP status is tested
-    first; a response from an unknown source is then malformed.
+    first; a response from an unknown source is then malformed.  Responses
+    that have their status already are returned as they are.
     """
-    # A body that repeats a key is valid; the parser takes it only with this setting.
-    payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    df = payloads.withColumn("_v", _whole_json("body"))
+    if "_v" in payloads.columns:
+        return payloads
+    with _repeated_keys_allowed(payloads.sparkSession):
+        df = payloads.withColumn("_v", _whole_json("body"))
     known = F.coalesce(F.col("source").isin(*_SOURCES), F.lit(False))
     usable = known & _http_ok() & F.col("body").isNotNull() & F.coalesce(_by_source(_SHAPE, F.lit(False)), F.lit(False))
     rows = F.when(usable, _by_source(_ROWS, F.lit(0))).otherwise(F.lit(0))
@@ -197,8 +216,22 @@ def with_status(payloads: DataFrame) -> DataFrame:
     return df.withColumn("_rows", rows.cast("bigint")).withColumn("status", status)
 
 
+def parsed_once(payloads: DataFrame) -> DataFrame:
+    """The responses with their status, stored, so that no later step parses a body again.
+
+    A usable response keeps its parsed body only, an unusable one its text only.
+    """
+    usable = F.col("status").isin(OK, EMPTY)
+    checked = with_status(payloads).withColumn("_v", F.when(usable, F.col("_v")))
+    return stage(checked.withColumn("body", F.when(~usable, F.col("body"))), "responses")
+
+
 def classify_payloads(payloads: DataFrame) -> DataFrame:
-    """Status and decoded row count of every landed response (copies each on their own)."""
+    """Status and decoded row count of every landed response (copies each on their own).
+
+    In daily weather every element of ``time`` that is not null counts, though
+    one that is no date gives no row.
+    """
     rows = F.when(F.col("status") == OK, F.col("_rows")).otherwise(0).cast("bigint")
     return with_status(payloads).select("payload_id", "source", "status", rows.alias("rows_decoded"))
 

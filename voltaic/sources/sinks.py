@@ -87,16 +87,19 @@ def without_keys(rows: DataFrame, present: DataFrame, keys: Sequence[str]) -> Da
 def append_new_keys(
     df: DataFrame, target: str, keys: Sequence[str], loaded_at: Column, column: str = "ingested_at"
 ) -> DataFrame:
-    """Append the rows whose key the target lacks (first write wins); return them.
+    """Append the rows whose key the target lacks (first write wins); return the whole table.
 
     ``df`` must hold one row per key.  Rerunning after a stop appends no key
     twice, because keys written by the earlier attempt are now in the target.
+    Rows whose columns or types differ from the table's are refused.
     """
     spark = df.sparkSession
-    rows = df
+    rows = df.withColumn(column, loaded_at)
     if path_exists(spark, target):
-        rows = without_keys(rows, spark.read.parquet(target), keys)
-    rows = rows.withColumn(column, loaded_at)
+        stored = spark.read.parquet(target)
+        if dict(stored.dtypes) != dict(rows.dtypes):
+            raise ValueError(f"rows with columns {rows.dtypes} do not fit the table at {target} with {stored.dtypes}")
+        rows = without_keys(rows.select(*stored.columns), stored, keys)
     rows.write.mode("append").parquet(target)
     return spark.read.parquet(target)
 

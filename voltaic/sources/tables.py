@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Energy inputs.
 PAYLOADS = "payloads"
@@ -49,6 +50,13 @@ class Tables:
             self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
 
+    def state(self, *names: str) -> str:
+        """A text that changes whenever a file of one of these tables is added, removed or rewritten."""
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        listed = files.load([table_path(self.root, name) for name in names])
+        each = F.xxhash64("path", "length", "modificationTime")
+        return "-".join(str(n) for n in listed.agg(F.count("*"), F.bit_xor(each)).first())
+
     @property
     def payloads(self) -> DataFrame:
         return self(PAYLOADS)
