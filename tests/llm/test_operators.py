@@ -248,8 +248,60 @@ def test_repeated_and_swapped_passages_go(spark):
     assert left == {1: rows[0][1], 2: own[1], 3: own[2], 4: own[3]}
 
 
-def test_moved_text_ends_a_block():
-    assert line_dedup.patience_blocks([(0, 5), (1, 6), (2, 0), (3, 7), (4, 8)]) == [[0, 1], [3, 4]]
+def test_lines_known_from_different_documents_stay(spark):
+    """Ten documents each hold another line of a passage, but none of them the passage."""
+    rng = random.Random(13)
+    lines = [" ".join(sentence(rng).split()[:6]) + "." for _ in range(10)]
+    rows = [(k, f"{text_of(rng, 'bb', 3)}\n{line}\n{text_of(rng, 'bb', 3)}") for k, line in enumerate(lines)] + [(10, "\n".join(lines))]
+    assert sorted(tuple(r) for r in line_dedup.delete_repeated(docs_of(spark, rows)).collect()) == rows
+
+
+def plain_deletion(rows, least):
+    """Every run of lines with enough words that an earlier document holds, found by comparing all pairs."""
+    cut = {}
+    for k, (_, text) in enumerate(rows):
+        raw = (text or "").encode()
+        h, count, starts, _ = line_dedup.cut_lines(np.frombuffer(raw, np.uint8), np.array([0, len(raw)]))
+        cut[k] = h.tolist(), count.tolist(), [*starts.tolist(), len(raw)], raw
+    out = []
+    for k, (own, text) in enumerate(rows):
+        h, count, edges, raw = cut[k]
+        gone = set()
+        for other, (earlier, _) in enumerate(rows):
+            if own is None or earlier is None or earlier >= own:
+                continue
+            theirs = cut[other][0]
+            for i, j in itertools.product(range(len(h)), range(len(theirs))):
+                n = 0
+                while i + n < len(h) and j + n < len(theirs) and h[i + n] == theirs[j + n]:
+                    n += 1
+                if sum(count[i : i + n]) >= least:
+                    gone.update(range(i, i + n))
+        left = (raw[: edges[0]] + b"".join(raw[edges[i] : edges[i + 1]] for i in range(len(h)) if i not in gone)).decode()
+        if not gone or left.strip():
+            out.append((own, left if gone else text))
+    return sorted(out, key=str)
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_deletion_equals_comparing_all_pairs(spark, seed):
+    rng = random.Random(seed)
+    pool = [sentence(rng, n=rng.randint(3, 9)) for _ in range(12)]
+    passages = [" ".join(rng.choices(pool, k=rng.randint(1, 9))) for _ in range(8)]
+    rows = []
+    for k in range(60):
+        parts = [rng.choice(passages + pool + [sentence(rng, "bb")]) for _ in range(rng.randint(0, 6))]
+        rows.append((rng.choice([k, k, k, k // 2, None]), rng.choice(["\n", " ", "  "]).join(parts)))
+    rows += [rows[3], rows[3], (70, None), (71, passages[0] * 40)]
+    df = docs_of(spark, rows).withColumn("run", F.lit("clash")).withColumn("text_hash", F.lit(None).cast("int")).repartition(5)
+    got = line_dedup.delete_repeated(df, least_words=20).select("doc_id", "text").collect()
+    assert sorted((tuple(r) for r in got), key=str) == plain_deletion(rows, 20)
+    assert line_dedup.delete_repeated(df.limit(0)).count() == 0
+
+
+def test_moved_and_repeated_lines_form_blocks_of_their_own():
+    common = {(0, 5), (1, 6), (2, 0), (3, 7), (4, 8), (6, 7), (7, 8)}
+    assert line_dedup.patience_blocks(common) == [(0, 5, 2), (2, 0, 1), (3, 7, 2), (6, 7, 2)]
 
 
 # Quality

@@ -2,26 +2,31 @@
 
 A text is cut into lines: at line feeds, and within them after sentences and
 after certain words, wherever four words or more have passed.  A cut depends on
-the words next to it alone, so a passage is cut alike in any paragraph.  Each line that
-several documents hold pairs its later holders with the first one, so the
-number of pairs grows with the lines and not with the square of a group.  The
-lines that a pair shares are aligned as in a patience diff: lines that occur
-once in both are anchors, the longest run of anchors in the same order stays,
-and aligned neighbours form blocks.  Of the lines left over, those that follow
-each other in both documents form blocks too, so moved and repeated passages are
-found.  Shared lines around a block join it.  Blocks with enough words are deleted
-from the later document, whose other lines stay as they are.
+the words next to it alone, so a passage is cut alike in any paragraph.
+
+A single line may stand in many unrelated documents, while a run of lines with
+``least_words`` words in all is rare.  Every such run that several documents hold
+pairs its later holders with the first one.  The number of pairs so grows with the
+lines and not with the square of a group, and any passage of that length which
+two documents share leads to an earlier document that holds it.
+
+The lines that a pair has in common are aligned as in a patience diff: lines that
+occur once on both sides are anchors, the longest series of anchors in the same
+order stays, and each grows into a block.  What is left over, moved or repeated
+text, forms blocks of its own.  The blocks are deleted from the later document,
+whose other lines stay as they are.
 
 The later document is the one with the larger id.  Null and empty texts, rows
 without an id and lines without words are left alone.  Rows that share an id
-are never compared with each other.  Columns other than the text are kept.
+are never compared with each other.  An empty table gives no rows.  Columns other
+than the text are kept, whatever their names.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -32,7 +37,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from voltaic.llm.sized import sized
 from voltaic.llm.word_hashes import mix, slices, words
 from voltaic.operators.materialize import stage
 
@@ -40,8 +44,8 @@ PART_WORDS = 4
 #: Within a sentence, one word in so many ends a line.
 CUT_ONE_IN = 16
 LEAST_WORDS = 30
-#: Texts with deletions whose lists of lines may be broadcast.
-BROADCAST_TEXTS = 200_000
+#: Deleted blocks that may be broadcast.
+BROADCAST_BLOCKS = 1_000_000
 _STEP = 0x9E3779B97F4A7C15
 
 
@@ -64,92 +68,117 @@ def cut_lines(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return mix(total), last - first + 1, starts[first], np.searchsorted(upto, first, "right") - 1
 
 
-def lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``line`` (hash), ``id``, ``place`` (number of the line in its text) and ``words``."""
+def rare_runs(words_in: np.ndarray, owner: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and last line of the shortest runs with enough words, from each line on and up to each line.
+
+    Together they cover every longer run whose lines they are taken from.
+    """
+    upto = np.cumsum(words_in)
+    before = upto - words_in
+    number = np.arange(len(words_in))
+    last = np.searchsorted(upto, before + least_words)
+    first = np.searchsorted(before, upto - least_words, "right") - 1
+    inside = np.append(owner, -1)
+    onward = inside[last] == owner
+    # The shortest run up to a line is often also the shortest from its first line on.
+    back = (first >= 0) & (owner[first] == owner) & (last[first] != number)
+    return np.append(number[onward], first[back]), np.append(last[onward], number[back])
+
+
+def run_hashes(h: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Hashes of runs of lines."""
+    out = (last - first).astype(np.uint64)
+    todo, at = np.arange(len(first)), first.copy()
+    while len(todo):
+        out[todo] = mix(out[todo] * np.uint64(_STEP) + h[at])
+        more = at < last[todo]
+        todo, at = todo[more], at[more] + 1
+    return out
+
+
+def runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
+    """``run`` (hash), ``id``, ``text_hash``, ``place`` (number of the first line in its text) and ``lines``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, ends in slices(batch, 1):
+            for rows, data, ends in slices(batch, 2):
                 h, count, _, owner = cut_lines(data, ends)
-                ids = rows.column(0).to_numpy()
-                place = np.arange(len(h)) - np.searchsorted(owner, owner)
-                columns = [h.view(np.int64), ids[owner], place.astype(np.int32), count.astype(np.int32)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["line", "id", "place", "words"])
-
-    rows = docs.where(F.col(id_col).isNotNull() & (F.length(text_col) > 0)).select(F.col(id_col).cast("long").alias("id"), text_col)
-    return rows.mapInArrow(cut, "line long, id long, place int, words int")
-
-
-def patience_blocks(shared: list[tuple[int, int]]) -> list[list[int]]:
-    """Aligned blocks of a pair: indexes into ``shared``, its common lines as (place, first place in the other).
-
-    Anchors out of the common order are moved text and end a block.  Repeated
-    lines join the block that they touch, as the other document holds them too.
-    Lines in no such block form blocks of their own where two or more follow
-    each other in both documents.
-    """
-    mine, theirs = (Counter(places) for places in zip(*shared))
-    order = sorted(range(len(shared)), key=lambda k: shared[k][0])
-    anchors = [k for k in order if mine[shared[k][0]] == theirs[shared[k][1]] == 1]
-    tails: list[int] = []  # for runs of each length, the least place they can end at
+                first, last = rare_runs(count, owner, least_words)
+                row = pa.array(owner[first])
+                place = first - np.searchsorted(owner, owner[first])
+                columns = [run_hashes(h, first, last).view(np.int64), rows.column(0).take(row), rows.column(1).take(row), place.astype(np.int32), (last - first + 1).astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], names=["run", "id", "text_hash", "place", "lines"])
+
+    rows = docs.where(F.col(id_col).isNotNull() & (F.length(text_col) > 0))
+    rows = rows.select(F.col(id_col).cast("long").alias("id"), F.hash(text_col).alias("text_hash"), F.col(text_col).alias("text"))
+    return rows.mapInArrow(cut, "run long, id long, text_hash int, place int, lines int")
+
+
+def patience_blocks(common: set[tuple[int, int]]) -> list[tuple[int, int, int]]:
+    """Aligned blocks of a pair as (place, place in the other, lines), from its common lines as pairs of places."""
+    left = set(common)
+
+    def grown(mine: int, theirs: int) -> tuple[int, int, int]:
+        start = stop = 0
+        while (mine + start - 1, theirs + start - 1) in left:
+            start -= 1
+        while (mine + stop, theirs + stop) in left:
+            stop += 1
+        left.difference_update((mine + k, theirs + k) for k in range(start, stop))
+        return mine + start, theirs + start, stop - start
+
+    mine, theirs = (Counter(places) for places in zip(*common))
+    anchors = sorted(pair for pair in common if mine[pair[0]] == theirs[pair[1]] == 1)
+    blocks = [grown(*anchor) for anchor in _longest_rising(anchors) if anchor in left]
+    return blocks + [grown(*pair) for pair in sorted(left) if pair in left]
+
+
+def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The longest series of pairs, sorted by their first places, whose second places rise too."""
+    tails: list[int] = []  # for series of each length, the least place they can end at
     ends: list[int] = []
-    before: dict[int, int | None] = {}
-    for k in anchors:
-        n = bisect_left(tails, shared[k][1])
-        tails[n : n + 1] = [shared[k][1]]
+    before: list[int] = []
+    for k, (_, place) in enumerate(pairs):
+        n = bisect_left(tails, place)
+        tails[n : n + 1] = [place]
         ends[n : n + 1] = [k]
-        before[k] = ends[n - 1] if n else None
-    kept: set[int] = set()
-    k = ends[-1] if ends else None
-    while k is not None:
-        kept.add(k)
+        before.append(ends[n - 1] if n else -1)
+    out = []
+    k = ends[-1] if ends else -1
+    while k >= 0:
+        out.append(pairs[k])
         k = before[k]
-    moved = set(anchors) - kept
-    blocks: list[list[int]] = []
-    for k in order:
-        if k not in moved:
-            if not blocks or shared[k][0] != shared[blocks[-1][-1]][0] + 1:
-                blocks.append([])
-            blocks[-1].append(k)
-    blocks = [block for block in blocks if not kept.isdisjoint(block)]
-    used = {k for block in blocks for k in block}
-    runs: list[list[int]] = []
-    for k in order:
-        if k not in used:
-            if not runs or shared[k] != tuple(place + 1 for place in shared[runs[-1][-1]]):
-                runs.append([])
-            runs[-1].append(k)
-    return blocks + [run for run in runs if len(run) > 1]
-
-
-def repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
-    """``id``, ``place`` and ``line`` of each line to delete, with ``first_id``, the document that keeps it."""
+    return out[::-1]
+
+
+def repeated_blocks(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
+    """Passages to delete: ``id``, ``text_hash``, ``place`` and number of ``lines``, with ``first_id`` and ``first_place``, where they stay."""
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for own, rows in groupby(_rows(batches), key=itemgetter(0)):
-            held, aligned = [], set()
-            for _, pair in groupby(rows, key=itemgetter(1)):
-                pair = list(pair)
-                held += pair
-                aligned.update(pair[k][2] for block in patience_blocks([r[2:4] for r in pair]) for k in block)
-            # Neighbouring lines count as one passage, whichever earlier documents hold them.
-            held.sort(key=itemgetter(2))
-            for _, run in groupby(enumerate(held), key=lambda r: r[1][2] - r[0]):
-                run = [r for _, r in run]
-                if sum(r[4] for r in run) >= least_words and any(r[2] in aligned or r[4] >= least_words for r in run):
-                    columns = [(r[0], r[1], r[2], r[5]) for r in run]
-                    arrays = [pa.array(c, t) for c, t in zip(zip(*columns), (pa.int64(), pa.int64(), pa.int32(), pa.int64()))]
-                    yield pa.RecordBatch.from_arrays(arrays, names=["id", "first_id", "place", "line"])
-
-    cut = stage(lines(docs, id_col, text_col), "lines")
+        out: list[tuple] = []
+        for (own, text, first), pair in groupby(_rows(batches), key=itemgetter(0, 1, 2)):
+            common = {(place + k, first_place + k) for _, _, _, place, first_place, lines in pair for k in range(lines)}
+            out += [(own, text, first, *block) for block in patience_blocks(common)]
+            if len(out) > 10_000:
+                yield _batch(out)
+                out = []
+        if out:
+            yield _batch(out)
+
+    found = stage(runs(docs, id_col, text_col, least_words), "line-runs")
     firsts = (
-        cut.groupBy("line")
+        found.groupBy("run")
         .agg(F.min(F.struct("id", "place")).alias("first"), F.max("id").alias("last_id"))
         .where("first.id < last_id")
-        .select("line", F.col("first.id").alias("first_id"), F.col("first.place").alias("first_place"))
+        .select("run", F.col("first.id").alias("first_id"), F.col("first.place").alias("first_place"))
     )
-    shared = cut.join(firsts, "line").where("id > first_id").select("id", "first_id", "place", "first_place", "words", "line")
-    return shared.repartition("id").sortWithinPartitions("id", "first_id", "place").mapInArrow(align, "id long, first_id long, place int, line long")
+    shared = found.join(firsts, "run").where("id > first_id").select("id", "text_hash", "first_id", "place", "first_place", "lines")
+    # A pair is aligned in one task; the documents that a common first holder is paired with are spread over all.
+    ordered = shared.repartition("id").sortWithinPartitions("id", "text_hash", "first_id")
+    return ordered.mapInArrow(align, _BLOCKS)
+
+
+_BLOCKS = "id long, text_hash int, first_id long, place int, first_place int, lines int"
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -157,16 +186,25 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         yield from zip(*(c.to_pylist() for c in batch.columns))
 
 
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = {"long": pa.int64(), "int": pa.int32()}
+    columns = [c.split() for c in _BLOCKS.split(", ")]
+    return pa.RecordBatch.from_arrays([pa.array(values, kinds[kind]) for (_, kind), values in zip(columns, zip(*rows))], names=[name for name, _ in columns])
+
+
 def delete_repeated(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
     """The documents without their repeated passages; those of which nothing is left go."""
-    found = repeated_lines(docs, id_col=id_col, text_col=text_col, least_words=least_words)
-    by_row = found.groupBy(F.col("id").alias("__id")).agg(F.collect_list(F.struct("place", "line")).alias("__gone"))
-    gone = stage(by_row.select("__id", F.col("__gone.place").alias("__places"), F.col("__gone.line").alias("__lines")), "repeated-lines")
-    rows = docs.join(sized(gone, BROADCAST_TEXTS), F.col(id_col) == F.col("__id"), "left")
+    blocks = repeated_blocks(docs, id_col=id_col, text_col=text_col, least_words=least_words)
+    by_text = blocks.groupBy(F.col("id").alias("__id"), F.col("text_hash").alias("__hash"))
+    gone = stage(by_text.agg(F.collect_set(F.struct("place", "lines")).alias("__blocks")), "repeated-lines")
+    # Some tens of MB at most may be broadcast, however many blocks a text has.
+    blocks_in_all = gone.agg(F.sum(F.size("__blocks"))).first()[0] or 0
+    small = F.broadcast(gone) if blocks_in_all <= BROADCAST_BLOCKS else gone
+    rows = docs.join(small, (F.col(id_col) == F.col("__id")) & (F.hash(text_col) == F.col("__hash")), "left")
     # Only texts that change go through Python.
     changed = F.when(F.col("__id").isNotNull(), F.col(text_col))
     return (
-        rows.withColumn("__left", without_lines(changed, "__places", "__lines"))
+        rows.withColumn("__left", without_blocks(changed, F.transform("__blocks", lambda b: b["place"]), F.transform("__blocks", lambda b: b["lines"])))
         .where("__id is null or trim(__left) <> ''")
         .withColumn(text_col, F.coalesce("__left", text_col))
         .select(docs.columns)
@@ -174,14 +212,15 @@ def delete_repeated(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
 
 
 @F.pandas_udf(StringType())
-def without_lines(texts: pd.Series, places: pd.Series, hashes: pd.Series) -> pd.Series:
-    """Texts without the lines at the given places, as far as their hashes fit; null for null."""
-    return pd.Series([None if t is None else _without(t, dict(zip(p, h))) for t, p, h in zip(texts, places, hashes)], dtype=object)
+def without_blocks(texts: pd.Series, places: pd.Series, lines: pd.Series) -> pd.Series:
+    """Texts without the given blocks of lines; null for null."""
+    return pd.Series([None if t is None else _without(t, zip(p, n)) for t, p, n in zip(texts, places, lines)], dtype=object)
 
 
-def _without(text: str, gone: dict[int, int]) -> str:
+def _without(text: str, blocks: Iterable[tuple[int, int]]) -> str:
     raw = text.encode()
-    h, _, starts, _ = cut_lines(np.frombuffer(raw, np.uint8), np.array([0, len(raw)]))
+    _, _, starts, _ = cut_lines(np.frombuffer(raw, np.uint8), np.array([0, len(raw)]))
     edges = [*starts.tolist(), len(raw)]
-    left = [raw[edges[k] : edges[k + 1]] for k, line in enumerate(h.view(np.int64).tolist()) if gone.get(k) != line]
+    gone = {place + k for place, lines in blocks for k in range(lines)}
+    left = [raw[edges[k] : edges[k + 1]] for k in range(len(starts)) if k not in gone]
     return (raw[: edges[0]] + b"".join(left)).decode()
