@@ -155,6 +155,17 @@ def test_items_are_found_across_the_edge_of_a_run(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (3, 3)}
 
 
+def test_scores_do_not_depend_on_how_items_are_split(spark):
+    rng = random.Random(6)
+    texts = [text_of(rng, "aa", rng.randint(1, 6)) for _ in range(40)]
+    items = spark.createDataFrame([(k, t, "") for k, t in enumerate(texts)], "item_id long, question string, answer string").withColumn("part", F.lit("clash"))
+    docs = docs_of(spark, [(k, f"{text_of(rng, 'bb', 2)} {t[: len(t) * 9 // 10]}") for k, t in enumerate(texts)]).withColumn("term", F.lit(1))
+    found = [sorted(tuple(r) for r in decontamination.find_items(docs, items, index_items=n).collect()) for n in (1000, 9)]
+    assert len(found[0]) == 40 and [r[:2] for r in found[0]] == [r[:2] for r in found[1]]
+    assert np.allclose([r[2] for r in found[0]], [r[2] for r in found[1]])
+    assert decontamination.find_items(docs.limit(0), items).count() == decontamination.find_items(docs, items.limit(0)).count() == 0
+
+
 def test_wand_finds_what_a_full_search_finds():
     rng = random.Random(5)
     vocabulary = [f"w{k}" for k in range(60)]

@@ -18,12 +18,14 @@ sequences or, as one changed word breaks several of them, of its words in order.
 
 Null and empty texts match nothing, and an item without words is never found.
 An empty part of an item counts as present.  Rows with a repeated id are
-searched each.  Either table may be empty.
+searched each.  Either table may be empty.  Other columns are ignored.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltaic.llm.word_hashes import NO_LETTERS, chained, slices, words
+from voltaic.operators.materialize import stage
 
 ENTRY_WORDS = 64
 THRESHOLD = 0.6
@@ -47,33 +50,57 @@ def word_hashes(text: str) -> np.ndarray:
     return words(data, np.array([0, len(data)]), NO_LETTERS)[0]
 
 
+def entries_of(question: np.ndarray, answer: np.ndarray) -> list[np.ndarray]:
+    """An item's words, cut into entries."""
+    h = np.concatenate([question, answer])
+    return [h[a : a + ENTRY_WORDS] for a in range(0, len(h), ENTRY_WORDS)]
+
+
+@dataclass(frozen=True)
+class EntryStatistics:
+    """Number of entries and of their words, and how many entries hold each of some terms (sorted)."""
+
+    entries: int
+    words: float
+    terms: np.ndarray
+    holding: np.ndarray
+
+
 class ItemIndex:
     """Posting lists of item entries with the largest weight of each list and of each of its blocks.
 
     Items are tuples of id, question, answer and, if it is known, whether the two were parted by a guess.
+    ``statistics`` describe all items, of which these may be a part.
     """
 
-    def __init__(self, items: list[tuple], threshold: float = THRESHOLD) -> None:
+    def __init__(self, items: list[tuple], threshold: float = THRESHOLD, statistics: EntryStatistics | None = None) -> None:
         self.threshold = threshold
         self.parts = [tuple(map(word_hashes, item[1:3])) for item in items]
         self.guessed = [any(item[3:]) for item in items]
         self.ids = [item[0] for item in items]
-        entries = [(k, h[a : a + ENTRY_WORDS]) for k, part in enumerate(self.parts) for h in [np.concatenate(part)] for a in range(0, len(h), ENTRY_WORDS)]
+        entries = [(k, h) for k, part in enumerate(self.parts) for h in entries_of(*part)]
         self.item_of = np.array([k for k, _ in entries], np.int64)
         rows = [np.unique(h, return_counts=True) for _, h in entries]
         self.terms, term = np.unique(np.concatenate([r[0] for r in rows] or [np.zeros(0, np.uint64)]), return_inverse=True)
         entry = np.repeat(np.arange(len(rows)), [len(r[0]) for r in rows])
         count = np.concatenate([r[1] for r in rows] or [np.zeros(0)])
         length = np.bincount(entry, count, len(rows))
-        df = np.bincount(term, minlength=len(self.terms))
-        idf = np.log1p((len(rows) - df + 0.5) / (df + 0.5))
-        weight = idf[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * length[entry] / max(length.mean() if len(length) else 1, 1)))
+        own = EntryStatistics(len(rows), length.sum(), self.terms, np.bincount(term, minlength=len(self.terms)))
+        known = statistics or own
+        df = known.holding[np.searchsorted(known.terms, self.terms)]
+        idf = np.log1p((known.entries - df + 0.5) / (df + 0.5))
+        weight = idf[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * length[entry] * known.entries / max(known.words, 1)))
         weight /= np.bincount(entry, weight, len(rows))[entry]
 
         order = np.lexsort((entry, term))
         self.entry, self.weight = entry[order], weight[order]
         self.starts = np.searchsorted(term[order], np.arange(len(self.terms) + 1))
         self.most = [float(self.weight[a:b].max()) for a, b in zip(self.starts[:-1], self.starts[1:])]
+        # Blocks do not reach from one list into the next.
+        blocks = -(-np.diff(self.starts) // BLOCK_POSTINGS)
+        self.first_block = np.append(0, np.cumsum(blocks))
+        block_starts = np.repeat(self.starts[:-1] - BLOCK_POSTINGS * self.first_block[:-1], blocks) + BLOCK_POSTINGS * np.arange(blocks.sum())
+        self.block_most = np.maximum.reduceat(self.weight, block_starts).tolist() if len(self.weight) else []
         # The screen keeps, of each entry, all but its lightest words.
         light = np.lexsort((weight, entry))
         before = np.cumsum(weight[light])
@@ -113,7 +140,7 @@ class ItemIndex:
 
     def search(self, terms: np.ndarray) -> list[tuple[int, float]]:
         """All entries whose share reaches the threshold for a passage's distinct terms, by block-max WAND."""
-        lists = [[int(self.starts[t]), int(self.starts[t]), int(self.starts[t + 1]), self.most[t]] for t in terms]
+        lists = [[int(self.starts[t]), int(self.starts[t]), int(self.starts[t + 1]), self.most[t], int(self.first_block[t])] for t in terms]
         found, entry, least = [], self.entry, self.threshold - 1e-9
         while lists:
             lists.sort(key=lambda c: entry[c[0]])
@@ -126,12 +153,12 @@ class ItemIndex:
             while pivot + 1 < len(lists) and entry[lists[pivot + 1][0]] == at:
                 pivot += 1
             bound, skip = 0.0, entry[lists[pivot + 1][0]] if pivot + 1 < len(lists) else len(self.item_of)
-            for now, first, end, _ in lists[: pivot + 1]:
+            for now, first, end, _, first_block in lists[: pivot + 1]:
                 now += int(np.searchsorted(entry[now:end], at))
                 if now < end:
-                    last = min(end, now - (now - first) % BLOCK_POSTINGS + BLOCK_POSTINGS)
-                    bound += float(self.weight[now:last].max())
-                    skip = min(skip, entry[last - 1] + 1)
+                    block = (now - first) // BLOCK_POSTINGS
+                    bound += self.block_most[first_block + block]
+                    skip = min(skip, entry[min(end, first + (block + 1) * BLOCK_POSTINGS) - 1] + 1)
             if bound >= least:
                 score = 0.0
                 for c in lists[: pivot + 1]:
@@ -189,16 +216,37 @@ def find_items(
     about ``index_items`` items is held in memory at a time.
     """
     indexes = max(1, -(-items.count() // index_items))
+    columns = ["item_id", F.lower(F.coalesce("question", F.lit(""))).alias("question"), F.lower(F.coalesce("answer", F.lit(""))).alias("answer")]
+    columns.append((F.coalesce("guessed", F.lit(False)) if "guessed" in items.columns else F.lit(False)).alias("guessed"))
+    parted = items.select(*columns, F.pmod(F.xxhash64("item_id"), F.lit(indexes)).cast("int").alias("part"))
+    counts = stage(parted.select("part", "question", "answer").mapInArrow(_count_terms, "part int, term long, words long"), "item-terms")
+    size = counts.where("term is null").agg(F.count("*").alias("entries"), F.coalesce(F.sum("words"), F.lit(0)).alias("words")).first()
+
     rows = docs.where(F.length(text_col) > 0).select(F.col(id_col).cast("long").alias(id_col), F.lower(text_col))
-    columns = ["item_id", F.lower(F.coalesce("question", F.lit(""))), F.lower(F.coalesce("answer", F.lit("")))]
-    columns.append(F.coalesce("guessed", F.lit(False)) if "guessed" in items.columns else F.lit(False))
-    out = None
+    out = []
     for k in range(indexes):
-        part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(indexes)) == k).select(columns)
-        shared = docs.sparkSession.sparkContext.broadcast(ItemIndex([tuple(r) for r in part.collect()], threshold))
+        # How rare a word is depends on all items, so a score is the same however they are split.
+        own = counts.where((F.col("part") == k) & F.col("term").isNotNull()).select("term").distinct()
+        held = counts.join(own, "term", "left_semi").groupBy("term").agg(F.count("*").alias("holding")).toArrow()
+        terms = held["term"].to_numpy().view(np.uint64)
+        order = np.argsort(terms)
+        statistics = EntryStatistics(size["entries"], size["words"], terms[order], held["holding"].to_numpy()[order])
+        part = [tuple(r)[:4] for r in parted.where(F.col("part") == k).collect()]
+        shared = docs.sparkSession.sparkContext.broadcast(ItemIndex(part, threshold, statistics))
         found = rows.mapInArrow(_finder(shared, id_col, least_overlap), f"{id_col} long, item_id long, score double, question_overlap double, answer_overlap double")
-        out = found if out is None else out.unionByName(found)
-    return out
+        out.append(stage(found, "items-found"))
+        shared.destroy()
+    return reduce(DataFrame.unionByName, out)
+
+
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each term of each entry, and one without a term that counts the entry's words."""
+    for batch in batches:
+        for part, question, answer in zip(*(c.to_pylist() for c in batch.columns)):
+            for h in entries_of(word_hashes(question), word_hashes(answer)):
+                terms = [None, *np.unique(h).view(np.int64).tolist()]
+                columns = [pa.array([part] * len(terms), pa.int32()), pa.array(terms, pa.int64()), pa.array([len(h)] * len(terms), pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, names=["part", "term", "words"])
 
 
 def _finder(shared, id_col: str, least_overlap: float):

@@ -7,13 +7,14 @@ presence of telling words, chosen from labelled texts.
 The text's evidence is then weighed with how its host and its path fare.  Each
 host has a posterior rate of rejects: its documents' mean evidence, shrunk
 toward the rate of all documents.  Each path's rate is shrunk toward its host's
-in the same way.  How strongly is estimated from how much hosts differ beyond
-chance, so a site with few documents hardly moves a verdict.  A document's own
+in the same way.  How strongly is estimated from how much hosts, and paths within
+their hosts, differ beyond chance, so a site with few documents hardly moves a verdict.  A document's own
 evidence is left out of the rates that it is judged with.
 
 Null and empty texts are judged by their site's record alone.  A null host or
 path is a group of its own.  Labels that are null say nothing; without any
-labels nothing is rejected.  Repeated rows are judged each.
+labels nothing is rejected.  Repeated rows are judged each.  An empty table gives
+no rows, and other columns are ignored.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,7 @@ from voltaic.operators.materialize import stage
 
 #: Labelled documents that the text models are fitted on, about.
 SAMPLE_TEXTS = 6_000
+SAMPLE_LETTERS = 100_000_000
 #: Texts whose features are made at a time.
 PART_TEXTS = 200
 TELLING_WORDS = 128
@@ -111,13 +114,15 @@ def fit_text_model(texts: list[str], bad: np.ndarray, steps: int = 400) -> TextM
     return TextModel(telling, weights, mean, spread)
 
 
-def train(labelled: DataFrame, *, sample_texts: int = SAMPLE_TEXTS) -> list[TextModel]:
+def train(labelled: DataFrame, *, sample_texts: int = SAMPLE_TEXTS, sample_letters: int = SAMPLE_LETTERS) -> list[TextModel]:
     """Models for poor quality and for toxic wording from ``doc_id``, ``text``, ``quality`` and ``toxic``.
 
-    A hash of the id draws about ``sample_texts`` of the labelled rows.
+    A hash of the id draws about ``sample_texts`` of the labelled rows, fewer if
+    they have more than ``sample_letters`` letters in all.
     """
     known = labelled.where("text is not null and (quality is not null or toxic is not null)")
-    share = min(1.0, sample_texts / max(1, labelled.select("doc_id").count()))
+    size = labelled.agg(F.count("*").alias("rows"), F.coalesce(F.sum(F.length("text")), F.lit(0)).alias("letters")).first()
+    share = min(1.0, sample_texts / max(1, size["rows"]), sample_letters / max(1, size["letters"]))
     rows = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003).select("text", "quality", "toxic").toArrow()
     models = []
     for name, value in (("quality", 0), ("toxic", 1)):
@@ -127,15 +132,14 @@ def train(labelled: DataFrame, *, sample_texts: int = SAMPLE_TEXTS) -> list[Text
     return models
 
 
-def text_evidence(docs: DataFrame, models: list[TextModel], id_col: str, text_col: str, host_col: str, path_col: str) -> DataFrame:
+def text_evidence(docs: DataFrame, models: Broadcast[list[TextModel]], id_col: str, text_col: str, host_col: str, path_col: str) -> DataFrame:
     """``id``, ``host``, ``path`` and ``evidence``, the chance by its text alone that a document is a reject; null without text."""
-    shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, ends in slices(batch, 3):
                 clean = np.ones(len(rows))
-                for model in shared.value:
+                for model in models.value:
                     clean *= 1 / (1 + np.exp(model.log_odds(model.features(data, ends))))
                 evidence = pa.array(1 - clean, mask=np.diff(ends) == 0)
                 yield pa.RecordBatch.from_arrays([*rows.columns[:3], evidence], names=["id", "host", "path", "evidence"])
@@ -149,40 +153,48 @@ def classify(
     docs: DataFrame, models: list[TextModel], *, id_col: str = "doc_id", text_col: str = "text", host_col: str = "host", path_col: str = "path"
 ) -> DataFrame:
     """``id_col``, ``evidence``, ``host_rate``, ``path_rate``, ``reject_chance`` and ``rejected`` for each row."""
-    seen = stage(text_evidence(docs, models, id_col, text_col, host_col, path_col), "evidence")
+    shared = docs.sparkSession.sparkContext.broadcast(models)
+    seen = stage(text_evidence(docs, shared, id_col, text_col, host_col, path_col), "evidence")
+    shared.destroy()
     sums = lambda *keys: seen.groupBy(*keys).agg(F.sum("evidence").alias("bad"), F.count("evidence").alias("n"))
     hosts = sums("host")
-    rate, strength = prior(hosts)
+    rate, host_strength = prior(hosts)
     hosts = hosts.select(F.col("host").alias("h"), F.col("bad").alias("host_bad"), F.col("n").alias("host_n"))
     paths = sums("host", "path").select(F.col("host").alias("ph"), F.col("path").alias("pp"), F.col("bad").alias("path_bad"), F.col("n").alias("path_n"))
     sites = paths.join(hosts, F.col("ph").eqNullSafe(F.col("h"))).drop("h")
+    path_strength = strength(sites.selectExpr("path_bad bad", "path_n n", "host_bad parent_bad", "host_n parent_n"))
 
     own, one = F.coalesce("evidence", F.lit(0.0)), F.col("evidence").isNotNull().cast("int")
     others = lambda name: (F.coalesce(f"{name}_bad", F.lit(0.0)) - own, F.col(f"{name}_n") - one)
-    shrunk = lambda bad, n, toward: F.least(F.greatest((bad + strength * toward) / (n + strength), F.lit(1e-6)), F.lit(1 - 1e-6))
+    shrunk = lambda bad, n, weight, toward: F.least(F.greatest((bad + weight * toward) / (n + weight), F.lit(1e-6)), F.lit(1 - 1e-6))
     odds = lambda p: F.log(p / (1 - p))
     held = F.least(F.greatest(F.coalesce("evidence", F.lit(rate)), F.lit(1e-9)), F.lit(1 - 1e-9))
     chance = 1 / (1 + F.exp(-(odds(held) + odds(F.col("path_rate")) - odds(F.lit(rate)))))
     return (
         seen.join(sites, F.col("host").eqNullSafe(F.col("ph")) & F.col("path").eqNullSafe(F.col("pp")))
-        .withColumn("host_rate", shrunk(*others("host"), F.lit(rate)))
-        .withColumn("path_rate", shrunk(*others("path"), F.col("host_rate")))
+        .withColumn("host_rate", shrunk(*others("host"), host_strength, F.lit(rate)))
+        .withColumn("path_rate", shrunk(*others("path"), path_strength, F.col("host_rate")))
         .select(F.col("id").alias(id_col), "evidence", "host_rate", "path_rate", chance.alias("reject_chance"), (chance > 0.5).alias("rejected"))
     )
 
 
 def prior(hosts: DataFrame) -> tuple[float, float]:
-    """The rate of rejects over all hosts, and how many documents' weight it has against a host's own record.
+    """The rate of rejects over all hosts, and how many documents' weight it has against a host's own record."""
+    total = hosts.agg(F.sum("bad").alias("bad"), F.sum("n").alias("n")).first()
+    bad, n = total["bad"] or 0.0, max(total["n"] or 0, 1)
+    return min(max(bad / n, 1e-6), 1 - 1e-6), strength(hosts.select("bad", "n", F.lit(bad).alias("parent_bad"), F.lit(n).alias("parent_n")))
 
-    The weight follows from the spread of the hosts' rates beyond what chance
+
+def strength(groups: DataFrame) -> float:
+    """How many documents' weight a parent's rate has against the record of a group within it.
+
+    ``groups`` has ``bad`` and ``n`` of each group and of its parent.  The weight
+    follows from the spread of the rates within parents beyond what chance
     explains, as for a beta prior fitted by its moments.
     """
-    total = hosts.agg(F.sum("bad").alias("bad"), F.sum("n").alias("n")).first()
-    rate = min(max((total["bad"] or 0.0) / max(total["n"] or 0, 1), 1e-6), 1 - 1e-6)
-    gap = F.col("bad") / F.col("n") - rate
-    spread = hosts.where("n > 0").agg(F.sum(F.col("n") * gap * gap).alias("sq"), F.count("*").alias("hosts"), F.sum(F.col("n") * F.col("n")).alias("n2")).first()
-    if not spread["hosts"] or spread["hosts"] < 2:
-        return rate, MOST_SHRINK
-    n, noise = total["n"], rate * (1 - rate)
-    between = (spread["sq"] - (spread["hosts"] - 1) * noise) / max(n - spread["n2"] / n, 1e-9)
-    return rate, min(max(noise / between - 1, LEAST_SHRINK), MOST_SHRINK) if between > 0 else MOST_SHRINK
+    rate = F.col("parent_bad") / F.col("parent_n")
+    gap, noise, free = F.col("bad") / F.col("n") - rate, rate * (1 - rate), 1 - F.col("n") / F.col("parent_n")
+    sums = {"spread": F.col("n") * gap * gap, "noise": noise * free, "free": F.col("n") * free, "mean": F.col("n") * noise, "n": F.col("n")}
+    found = groups.where("n > 0").agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("double").alias(name) for name, c in sums.items()]).first()
+    between = (found["spread"] - found["noise"]) / found["free"] if found["free"] > 1e-9 else 0
+    return min(max(found["mean"] / found["n"] / between - 1, LEAST_SHRINK), MOST_SHRINK) if between > 0 else MOST_SHRINK
