@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltaic.llm.token_ids import token_ids
+from voltaic.llm.token_ids import forget_token_ids, token_ids
 from voltaic.operators.materialize import stage
 
 SEQUENCE_IDS = 2048
@@ -150,7 +150,7 @@ def pack(
                 yield from _closed(out).to_batches()
         if held:
             yield from placed().to_batches()
-        token_ids(tokenizer_path).forget()
+        forget_token_ids()
 
     def pack_groups(level: int, last: bool) -> Callable[[tuple, pa.Table], pa.Table]:
         def pack_group(key: tuple, group: pa.Table) -> pa.Table:

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from voltaic.llm.token_ids import token_ids
+from voltaic.llm.token_ids import forget_token_ids, token_ids
 
 TIERS = (512, 1024, 2048, 4096)
 END_ID = 2
@@ -141,6 +141,7 @@ def pack(
                     held = 0
         if buffer:
             yield flush()
-        encoder.forget()
+        del encoder
+        forget_token_ids()
 
     return docs.select(docs[id_col].cast("long"), docs[text_col]).mapInArrow(packed, PIECES)

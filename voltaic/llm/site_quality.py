@@ -121,9 +121,11 @@ def train(labelled: DataFrame, *, sample_texts: int = SAMPLE_TEXTS, sample_lette
     they have more than ``sample_letters`` letters in all.
     """
     known = labelled.where("text is not null and (quality is not null or toxic is not null)")
-    size = labelled.agg(F.count("*").alias("rows"), F.coalesce(F.sum(F.length("text")), F.lit(0)).alias("letters")).first()
-    share = min(1.0, sample_texts / max(1, size["rows"]), sample_letters / max(1, size["letters"]))
-    rows = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003).select("text", "quality", "toxic").toArrow()
+    share = min(1.0, sample_texts / max(1, labelled.select("doc_id").count()))
+    drawn = lambda df, share: df.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003)
+    sample = stage(drawn(known, share).select("doc_id", "text", "quality", "toxic"), "labelled-texts")
+    letters = sample.agg(F.sum(F.length("text"))).first()[0] or 0
+    rows = drawn(sample, share * min(1.0, sample_letters / max(1, letters))).drop("doc_id").toArrow()
     models = []
     for name, value in (("quality", 0), ("toxic", 1)):
         pairs = [(t, v == value) for t, v in zip(rows["text"].to_pylist(), rows[name].to_pylist()) if v is not None]

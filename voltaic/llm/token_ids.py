@@ -13,8 +13,10 @@ import unicodedata
 from array import array
 from functools import lru_cache
 
+from voltaic.llm.word_hashes import give_back_memory
+
 #: Words a lookup table holds; with the one before it, twice as many are known.
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 100_000
 #: Letters below this one are classed alike by every version of Unicode.
 _LATIN_END = "ɐ"
 _PROBE = "ab  cd,ef\n12 .x é's  -5,-"
@@ -96,13 +98,15 @@ class TokenIds:
         self.words.age()
         return b"".join(map(self.words.__getitem__, text.lower().replace("\n", " ").split(" ")))
 
-    def forget(self) -> None:
-        """Release the known words at the end of a task; the vocabulary stays for the next one."""
-        self.words = _Words(self.tokenizer)
-
 
 @lru_cache(maxsize=1)
 def token_ids(path: str) -> TokenIds:
-    """The encoder for a file, loaded once in each Python worker."""
+    """The encoder for a file, loaded once in each task."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return TokenIds(path)
+
+
+def forget_token_ids() -> None:
+    """Release the encoder at the end of a task, as its worker may do other work next."""
+    token_ids.cache_clear()
+    give_back_memory()
