@@ -31,7 +31,6 @@ from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -211,10 +210,11 @@ def delete_repeated(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     )
 
 
-@F.pandas_udf(StringType())
-def without_blocks(texts: pd.Series, places: pd.Series, lines: pd.Series) -> pd.Series:
+@F.arrow_udf(StringType())
+def without_blocks(texts: pa.Array, places: pa.Array, lines: pa.Array) -> pa.Array:
     """Texts without the given blocks of lines; null for null."""
-    return pd.Series([None if t is None else _without(t, zip(p, n)) for t, p, n in zip(texts, places, lines)], dtype=object)
+    blocks = zip(places.to_pylist(), lines.to_pylist())
+    return pa.array([None if not text.is_valid else _without(text.as_py(), zip(*b)) for text, b in zip(texts, blocks)], pa.string())
 
 
 def _without(text: str, blocks: Iterable[tuple[int, int]]) -> str:
