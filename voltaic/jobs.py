@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltaic.operators.materialize import stage
-from voltaic.plans import advice, audits, demand, energy, energy_gate, impact, ingest, landing, reports, retail, runs, solar_units
+from voltaic.plans import advice, audits, demand, energy, energy_gate, impact, ingest, landing, planning, reports, retail, runs, solar_units, stations
 from voltaic.session import work_dir
 from voltaic.sources import payloads
 from voltaic.sources.sinks import path_exists, publish, read_current, read_text, replace_table, run_timestamp, write_text
@@ -341,6 +341,11 @@ def customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
     return retail.customer_cohorts(models["stage_customers"], models["stage_orders"])
 
 
+def product_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Products bought together, and how much more often than chance."""
+    return retail.product_pairs(_retail(spark, root)["stage_order_items"])
+
+
 def duplicate_supply_keys(spark: SparkSession, root: str) -> DataFrame:
     """Surrogate supply keys held by more than one row."""
     return retail.duplicate_supply_keys(_retail(spark, root)["stage_supplies"])
@@ -441,6 +446,34 @@ def solar_unit_impact(spark: SparkSession, root: str) -> DataFrame:
     return solar_units.unit_impact(stage(targets, "targets"), solar_units.solar_units(energy.kept_climate(t.climate)))
 
 
+def landing_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far newly landed weather differs from what is stored for the same area and season; stores no raw rows."""
+    t = _tables(spark, root)
+    responses = payloads.parsed_once(t.payloads.where(F.col("source") == payloads.WEATHER))
+    return stations.landing_drift(energy.kept_climate(t.climate), ingest.new_rows(responses, t.climate, payloads.WEATHER))
+
+
+def station_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """The day on which each weather station's temperature level shifts most, and by how much."""
+    return stations.station_breaks(energy.kept_climate(_tables(spark, root).climate))
+
+
+def climate_shocks(spark: SparkSession, root: str) -> DataFrame:
+    """Every heat wave and dry spell at each weather station."""
+    return stations.climate_shocks(energy.kept_climate(_tables(spark, root).climate))
+
+
+def rank_sensitivity(spark: SparkSession, root: str) -> DataFrame:
+    """How far each target's rank depends on the weights of the score."""
+    _, targets = _scores_and_targets(_tables(spark, root))
+    return planning.rank_sensitivity(stage(targets, "targets"))
+
+
+def target_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest other targets of each, with their distance."""
+    return planning.nearest_areas(targets_map(spark, root))
+
+
 def landing_impact(spark: SparkSession, root: str) -> DataFrame:
     """How accepting the landed responses would change every area's score, rank and tier; stores no raw rows."""
     t = _tables(spark, root)

@@ -411,3 +411,20 @@ def order_amount_violations(models: Mapping[str, DataFrame]) -> DataFrame:
         )
         out = bad if out is None else out.unionByName(bad)
     return out
+
+
+def product_pairs(order_items: DataFrame) -> DataFrame:
+    """Pairs of products in the same orders, and how much more often than chance they meet there.
+
+    Each order's distinct products are paired once, so an order with many lines
+    of one product counts like any other.
+    """
+    baskets = order_items.where("product_id is not null").groupBy("order_id").agg(F.sort_array(F.collect_set("product_id")).alias("products"))
+    first = baskets.select("products", F.posexplode("products").alias("place", "product_a"))
+    later = F.slice("products", F.col("place") + 2, F.size("products"))
+    pairs = first.select("product_a", F.explode(later).alias("product_b")).groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together"))
+    orders = order_items.where("product_id is not null").select("order_id", "product_id").distinct().groupBy("product_id").agg(F.count("*").alias("orders"))
+    side = lambda name: orders.select(F.col("product_id").alias(f"product_{name}"), F.col("orders").alias(f"orders_{name}"))
+    joined = pairs.join(side("a"), "product_a").join(side("b"), "product_b").crossJoin(F.broadcast(baskets.agg(F.count("*").alias("n"))))
+    lift = F.col("orders_together").cast("double") * F.col("n") / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return joined.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
