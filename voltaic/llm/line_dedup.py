@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from voltaic.llm.word_hashes import mix, slices, words
+from voltaic.llm.word_hashes import give_back_memory, mix, slices, words
 from voltaic.operators.materialize import stage
 
 PART_WORDS = 4
@@ -213,8 +213,9 @@ def delete_repeated(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
 @F.arrow_udf(StringType())
 def without_blocks(texts: pa.Array, places: pa.Array, lines: pa.Array) -> pa.Array:
     """Texts without the given blocks of lines; null for null."""
-    blocks = zip(places.to_pylist(), lines.to_pylist())
-    return pa.array([None if not text.is_valid else _without(text.as_py(), zip(*b)) for text, b in zip(texts, blocks)], pa.string())
+    left = [_without(text.as_py(), zip(p.as_py(), n.as_py())) if text.is_valid else None for text, p, n in zip(texts, places, lines)]
+    give_back_memory()
+    return pa.array(left, pa.string())
 
 
 def _without(text: str, blocks: Iterable[tuple[int, int]]) -> str:
