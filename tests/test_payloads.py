@@ -156,3 +156,16 @@ def test_whole_body_must_be_json(spark):
     df = spark.createDataFrame(rows, "payload_id long, source string, http_status int, body string")
     got = {r.payload_id: r.status for r in pl.classify_payloads(df).collect()}
     assert got == {0: "malformed", 1: "malformed", 2: "empty", 3: "empty", 4: "malformed", 5: "malformed", 6: "http_error", 7: "malformed"}
+
+
+def test_years_as_numbers_and_times_that_are_no_dates(spark):
+    """A year counts with or without quotes; a time that is no date is counted but gives no row."""
+    rows = [
+        ind([{}, [{"date": 2023, "value": 1.0}]]),
+        ind([{}, [{"date": 2023.5, "value": 1.0}]]),
+        ("weather", 200, json.dumps({"daily": {"time": ["2024-01-01", "soon", None]}}), {"city": "c"}),
+    ]
+    assert _status(spark, rows) == {1: ("ok", 1), 2: ("malformed", 0), 3: ("ok", 2)}
+    df = _frame(spark, rows)
+    assert [r.year for r in pl.decode_indicators(df).collect()] == [2023]
+    assert [str(r.date) for r in pl.decode_daily_weather(df).collect()] == ["2024-01-01"]
