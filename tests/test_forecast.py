@@ -10,7 +10,7 @@ import random
 import numpy as np
 import pytest
 
-from voltaic.operators.forecast import fit_predict
+from voltaic.operators.forecast import TrendSeasonModel, fit_predict, future_bounds, trend_shifts
 from voltaic.plans import demand
 
 DAY0 = dt.date(2019, 1, 1)
@@ -60,6 +60,41 @@ def test_one_point_and_constant_series():
     assert np.allclose(est, 3.0, atol=1e-3)
 
 
+def test_simulated_trends_spread_as_their_changes_do():
+    ahead = np.array([0.1, 0.25, 0.25, 0.5, 1.0])
+    shifts = trend_shifts(ahead, 20.0, 0.3, 40_000, np.random.default_rng(1))
+    # Changes at even times with variance 2 * size^2 give a variance of rate * 2 * size^2 * time^3 / 3.
+    assert np.allclose(shifts.var(axis=0), 20.0 * 2 * 0.3**2 * ahead**3 / 3, rtol=0.08)
+    assert np.allclose(shifts[:, 1], shifts[:, 2]) and np.all(np.abs(shifts.mean(axis=0)) < 0.02)
+
+
+def test_one_path_equals_its_changes_added_one_by_one():
+    ahead, rate, size = np.linspace(0.01, 2, 50), 6.0, 1.0
+    got = trend_shifts(ahead, rate, size, 3, np.random.default_rng(5))
+    rng = np.random.default_rng(5)
+    counts = rng.poisson(rate * 2.0, 3)
+    when, change = rng.uniform(0, 2.0, counts.sum()), rng.laplace(0, size, counts.sum())
+    draw = np.repeat(np.arange(3), counts)
+    for k in range(3):
+        want = sum(c * np.maximum(0.0, ahead - w) for c, w in zip(change[draw == k], when[draw == k]))
+        assert np.allclose(got[k], want)
+
+
+def test_bounds_are_repeatable_widen_and_need_no_order():
+    model = TrendSeasonModel()
+    ahead = np.linspace(0.001, 1, 300)
+    low, high = future_bounds(ahead, 25, 0.2, 0.1, model)
+    again = future_bounds(ahead, 25, 0.2, 0.1, model)
+    assert np.array_equal(low, again[0]) and np.array_equal(high, again[1])
+    width = high - low
+    assert width[0] == pytest.approx(2 * 1.96 * 0.1, rel=0.05) and width[-1] > 3 * width[0]
+    assert np.all(np.diff(width[::30]) > 0)
+    days, future = np.arange(0, 900), np.arange(800, 1200)
+    y, n = _series(days), np.ones(900)
+    forward, backward = (fit_predict(days, n, y, y * y, f) for f in (future, future[::-1]))
+    assert all(np.allclose(a, b[::-1]) for a, b in zip(forward, backward))
+
+
 def _climate_rows(spark):
     rnd = random.Random(11)
     rows = []
@@ -130,3 +165,27 @@ def test_held_out_days_beat_the_historical_mean(spark, sf001):
         areas += 1
     assert areas >= 3
     assert model_err < 0.8 * flat_err
+
+
+def test_bounds_cover_unseen_days_near_and_far(spark, sf001):
+    """Of the rows in the last year, unseen by the fit, 90 to 99 % lie inside the bounds in each quarter."""
+    from pyspark.sql import functions as F
+
+    from voltaic.plans import energy
+
+    index = demand.demand_index(energy.kept_climate(spark.read.parquet(os.path.join(sf001, "raw_climate.parquet"))))
+    pdf = index.where("demand_index is not null").select("country_code", F.unix_date("date").alias("day"), "demand_index").toPandas()
+    inside, rows = np.zeros(4), np.zeros(4)
+    for _, own in pdf.groupby("country_code"):
+        cut = own["day"].max() - 365
+        value = own[own["day"] <= cut].groupby("day")["demand_index"]
+        if value.ngroups < 730:
+            continue
+        s2 = value.apply(lambda v: float((v * v).sum()))
+        test = own[own["day"] > cut]
+        _, low, high = fit_predict(s2.index.to_numpy(), value.count().to_numpy(float), value.sum().to_numpy(), s2.to_numpy(), test["day"].to_numpy())
+        quarter = np.minimum((test["day"].to_numpy() - cut - 1) // 92, 3)
+        held = (test["demand_index"].to_numpy() >= low) & (test["demand_index"].to_numpy() <= high)
+        inside += np.bincount(quarter, held, 4)
+        rows += np.bincount(quarter, minlength=4)
+    assert np.all(rows > 0) and np.all((inside / rows > 0.9) & (inside / rows < 0.99)), inside / rows

@@ -6,6 +6,11 @@ the first 80% of history, shrunk by a Laplace prior, plus a Fourier series of
 period 365.25 days with a Gaussian prior.  The posterior mode is found by
 iteratively reweighted ridge regression in numpy.
 
+Bounds of future days come from simulated paths of the trend: changes arrive as
+often as in the fitted past and are as large, so bounds widen with the horizon
+as far as the series' own trend has moved.  The draws are seeded, so a forecast
+is the same on every run.
+
 Spark runs one fit per series with ``groupBy(keys).applyInPandas``.  Before
 the grouped step the daily rows are reduced to one row per (series, date)
 holding the count, sum and sum of squares of ``y``, so a series that pools
@@ -36,6 +41,8 @@ class TrendSeasonModel:
     period_days: float = 365.25
     interval_width: float = 0.95
     iterations: int = 40
+    draws: int = 1000
+    seed: int = 20
 
 
 def _z(width: float) -> float:
@@ -54,6 +61,34 @@ def _design(t: np.ndarray, days: np.ndarray, cps: np.ndarray, order: int, period
     return np.column_stack([c if c.ndim == 2 else c[:, None] for c in cols])
 
 
+def trend_shifts(ahead: np.ndarray, rate: float, size: float, draws: int, rng: np.random.Generator) -> np.ndarray:
+    """Simulated departures from the last trend: a row for each draw, a column for each time ``ahead`` of the end (rising).
+
+    Changes of slope arrive at ``rate`` per unit of time; their sizes follow a
+    Laplace distribution with mean magnitude ``size``.
+    """
+    horizon = float(ahead[-1])
+    draw = np.repeat(np.arange(draws), rng.poisson(rate * horizon, draws))
+    when = rng.uniform(0.0, horizon, len(draw))
+    change = rng.laplace(0.0, size, len(draw))
+    # A change moves every later time by change * (time - when); both terms add up along the row.
+    cell = draw * len(ahead) + np.searchsorted(ahead, when)
+    add_up = lambda values: np.cumsum(np.bincount(cell, values, draws * len(ahead)).reshape(draws, -1), axis=1)
+    return add_up(change) * ahead - add_up(change * when)
+
+
+def future_bounds(ahead: np.ndarray, rate: float, size: float, sigma: float, model: TrendSeasonModel) -> tuple[np.ndarray, np.ndarray]:
+    """How far below and above the estimate the interval reaches at each time ``ahead`` of the end (rising)."""
+    rng = np.random.default_rng(model.seed)
+    # Noise is spread evenly over its quantiles, in random order.
+    noise = np.array([NormalDist().inv_cdf((k + 0.5) / model.draws) for k in rng.permutation(model.draws)])
+    paths = trend_shifts(ahead, rate, size, model.draws, rng) + sigma * noise[:, None]
+    low, high = np.quantile(paths, [0.5 - model.interval_width / 2.0, 0.5 + model.interval_width / 2.0], axis=0)
+    # A trend that may change is never surer than one that does not.
+    known = _z(model.interval_width) * sigma
+    return np.minimum(low, -known), np.maximum(high, known)
+
+
 def fit_predict(
     hist_days: np.ndarray,
     n: np.ndarray,
@@ -116,13 +151,14 @@ def fit_predict(
 
     Xp = _design(tp, pred_days.astype(float), cps, model.yearly_order, model.period_days)
     yhat = Xp @ beta
-    # Future trend changes arrive at the historical changepoint rate with the
-    # fitted mean magnitude; their variance grows with the cube of the horizon.
-    lam = float(np.mean(np.abs(beta[hinge]))) if len(cps) else 0.0
-    h = np.maximum(tp - 1.0, 0.0)
-    var = sigma2 + (2.0 / 3.0) * len(cps) * lam**2 * h**3
-    half = _z(model.interval_width) * np.sqrt(var)
-    return yhat * scale, (yhat - half) * scale, (yhat + half) * scale
+    low = np.full(len(yhat), -_z(model.interval_width) * np.sqrt(sigma2))
+    high = -low
+    future = np.flatnonzero(tp > 1.0)
+    if len(future) and len(cps):
+        future = future[np.argsort(tp[future], kind="stable")]
+        size = float(np.mean(np.abs(beta[hinge])))
+        low[future], high[future] = future_bounds(tp[future] - 1.0, len(cps), size, float(np.sqrt(sigma2)), model)
+    return yhat * scale, (yhat + low) * scale, (yhat + high) * scale
 
 
 def forecast_group(pdf: pd.DataFrame, model: TrendSeasonModel = TrendSeasonModel()) -> pd.DataFrame:
