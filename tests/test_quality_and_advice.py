@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from voltaic.operators.quality import Check, QualityGateError, enforce, quality_report
+from voltaic.operators.quality import Check, CheckedWriter, QualityGateError, enforce, quality_report
 from voltaic.plans import advice
 
 
@@ -32,6 +32,31 @@ def test_each_check_fails_on_its_defect_and_nulls_pass(spark):
     }
 
 
+def test_row_checks_are_counted_while_a_table_is_written(spark, tmp_path):
+    checks = [
+        Check("not_null", "t", "k"),
+        Check("expression", "t", "1", predicate="k < 90", severity="warn"),
+        Check("unique", "t", "k"),
+        Check("not_null", "empty", "k"),
+        Check("not_null", "other", "k"),
+    ]
+    table = spark.range(100).selectExpr("nullif(id % 99, 5) as k").repartition(7)
+    frames = {"t": table, "empty": table.where("k > 1000"), "other": table.where("k is null")}
+
+    def write(df, name):
+        df.write.parquet(f"{tmp_path}/{name}")
+        return spark.read.parquet(f"{tmp_path}/{name}")
+
+    writer = CheckedWriter(checks, write)
+    stored = {name: writer(df, name) for name, df in frames.items() if name != "other"}
+    assert writer.failures["not_null:t.k"] == 1 and writer.failures["expression:t.1"] == 9
+    report = quality_report(checks, stored | {"other": frames["other"]}, writer.failures)
+    assert sorted(report.collect()) == sorted(quality_report(checks, frames).collect())
+    # Only the key check reads the stored table.
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parquet") == 1
+
+
 def test_warning_passes_the_gate_and_error_stops_it(spark):
     df = spark.createDataFrame([(None,)], "x int")
     warn_only = quality_report([Check("not_null", "t", "x", severity="warn")], {"t": df})

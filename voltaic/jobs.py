@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltaic.operators.materialize import stage
+from voltaic.operators.quality import CheckedWriter
 from voltaic.plans import advice, audits, demand, energy, energy_gate, impact, ingest, landing, planning, reports, retail, runs, solar_units, stations
 from voltaic.session import work_dir
 from voltaic.sources import payloads
@@ -244,7 +245,9 @@ def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
 def energy_quality_gate(spark: SparkSession, root: str) -> DataFrame:
     """The fourteen energy data tests, one row each with failures and status."""
     t = _tables(spark, root)
-    return energy_gate.energy_quality_gate(energy.energy_models(t.indicators, t.climate, t.displacement, stage))
+    writer = CheckedWriter(energy_gate.ENERGY_CHECKS, stage)
+    models = energy.energy_models(t.indicators, t.climate, t.displacement, writer)
+    return energy_gate.energy_quality_gate(models, writer.failures)
 
 
 # ---------------------------------------------------------------------------
@@ -364,10 +367,14 @@ def order_amount_violations(spark: SparkSession, root: str) -> DataFrame:
 def retail_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """The 27 declared shop tests, one row each with failures and status.
 
-    The marts are materialized once, as the tests read each along several
-    branches.
+    The marts are written once, as the tests read each along several branches;
+    tests of single rows are counted during that write.
     """
-    return retail.retail_quality_report(_retail(spark, root, stage))
+    writer = CheckedWriter(retail.RETAIL_CHECKS, stage)
+    models = _retail(spark, root, writer)
+    for name in runs.MART_TABLES:
+        models[name]
+    return retail.retail_quality_report(models, writer.failures)
 
 
 # ---------------------------------------------------------------------------

@@ -5,18 +5,23 @@ Checks are declared as :class:`Check` values and evaluated together by
 count and status.  Row checks on the same frame (not-null, expression) are
 counted in one aggregation pass over that frame; key checks (unique,
 accepted values, relationships) are one aggregation or anti-join each.
+
+Where the frames are about to be written as tables anyway,
+:class:`CheckedWriter` counts the row checks during the write, and the report
+then reads the tables for key checks only.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 ERROR = "error"
 WARN = "warn"
+ROW_KINDS = ("not_null", "expression")
 
 
 def not_null_failures(df: DataFrame, column: str) -> DataFrame:
@@ -74,8 +79,37 @@ class Check:
     def test_name(self) -> str:
         return self.name or f"{self.kind}:{self.target}.{self.column}"
 
+    @property
+    def row_failures(self) -> Column:
+        """Number of failing rows, for the checks that look at one row at a time."""
+        failing = F.col(self.column).isNull() if self.kind == "not_null" else ~F.coalesce(F.expr(self.predicate), F.lit(True))
+        return F.count_if(failing).cast("bigint")
+
+
+class CheckedWriter:
+    """Writes tables with ``write(df, name)`` and counts the failures of their row checks on the way.
+
+    ``failures`` holds the counts by test name.  A table whose write reported no
+    counts is left out, so that a report reads it instead.
+    """
+
+    def __init__(self, checks: Sequence[Check], write: Callable[[DataFrame, str], DataFrame]) -> None:
+        self.checks = [c for c in checks if c.kind in ROW_KINDS]
+        self.write = write
+        self.failures: dict[str, int] = {}
 
-def _count_failures(check: Check, frames: dict[str, DataFrame]) -> DataFrame:
+    def __call__(self, df: DataFrame, name: str) -> DataFrame:
+        own = [c for c in self.checks if c.target == name]
+        if not own:
+            return self.write(df, name)
+        seen = Observation()
+        stored = self.write(df.observe(seen, *[c.row_failures.alias(f"c{i}") for i, c in enumerate(own)]), name)
+        counts = seen.get
+        self.failures |= {c.test_name: counts[f"c{i}"] for i, c in enumerate(own) if f"c{i}" in counts}
+        return stored
+
+
+def _count_failures(check: Check, frames: Mapping[str, DataFrame]) -> DataFrame:
     df = frames[check.target]
     if check.kind == "unique":
         fails = unique_failures(df, [check.column])
@@ -90,30 +124,36 @@ def _count_failures(check: Check, frames: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def _row_checks(target: str, checks: list[Check], frames: dict[str, DataFrame]) -> DataFrame:
+def _row_checks(target: str, checks: list[Check], frames: Mapping[str, DataFrame]) -> DataFrame:
     """Count every not-null and expression check on one frame in a single pass."""
-    df = frames[target]
-    counts = []
-    for i, c in enumerate(checks):
-        failing = F.col(c.column).isNull() if c.kind == "not_null" else ~F.coalesce(F.expr(c.predicate), F.lit(True))
-        counts.append(F.count_if(failing).cast("bigint").alias(f"c{i}"))
-    row = df.agg(*counts)
+    row = frames[target].agg(*[c.row_failures.alias(f"c{i}") for i, c in enumerate(checks)])
     stack = ", ".join(f"'{c.test_name}', '{c.severity}', c{i}" for i, c in enumerate(checks))
     return row.select(F.expr(f"stack({len(checks)}, {stack}) as (test, severity, failures)"))
 
 
-def quality_report(checks: Sequence[Check], frames: dict[str, DataFrame]) -> DataFrame:
-    """One row per check: test, severity, failures, status ('pass' or the severity)."""
-    parts = []
-    row_kinds = ("not_null", "expression")
+def _known(checks: Sequence[Check], failures: Mapping[str, int], spark: SparkSession) -> DataFrame:
+    """Report rows of checks whose failures are counted already."""
+    rows = [F.struct(F.lit(c.test_name).alias("test"), F.lit(c.severity).alias("severity"), F.lit(failures[c.test_name]).cast("bigint").alias("failures")) for c in checks]
+    return spark.range(1).select(F.inline(F.array(*rows)))
+
+
+def quality_report(checks: Sequence[Check], frames: Mapping[str, DataFrame], counted: Mapping[str, int] | None = None) -> DataFrame:
+    """One row per check: test, severity, failures, status ('pass' or the severity).
+
+    ``counted`` gives failures that are known by test name, as from :class:`CheckedWriter`.
+    """
+    counted = counted or {}
+    known = [c for c in checks if c.test_name in counted]
+    checks = [c for c in checks if c.test_name not in counted]
+    parts = [_known(known, counted, frames[known[0].target].sparkSession)] if known else []
     by_target: dict[str, list[Check]] = {}
     for c in checks:
-        if c.kind in row_kinds:
+        if c.kind in ROW_KINDS:
             by_target.setdefault(c.target, []).append(c)
     for target, group in by_target.items():
         parts.append(_row_checks(target, group, frames))
     for c in checks:
-        if c.kind not in row_kinds:
+        if c.kind not in ROW_KINDS:
             parts.append(_count_failures(c, frames))
     out = parts[0]
     for p in parts[1:]:

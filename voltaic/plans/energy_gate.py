@@ -7,6 +7,8 @@ continue.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from voltaic.operators.quality import WARN, Check, quality_report
@@ -29,6 +31,6 @@ ENERGY_CHECKS = [
 ]
 
 
-def energy_quality_gate(models: dict[str, DataFrame]) -> DataFrame:
-    """One row per test: test, severity, failures, status."""
-    return quality_report(ENERGY_CHECKS, models)
+def energy_quality_gate(models: Mapping[str, DataFrame], counted: Mapping[str, int] | None = None) -> DataFrame:
+    """One row per test: test, severity, failures, status; ``counted`` as in :func:`quality_report`."""
+    return quality_report(ENERGY_CHECKS, models, counted)

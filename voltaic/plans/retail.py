@@ -351,9 +351,9 @@ RETAIL_CHECKS = [
 ]
 
 
-def retail_quality_report(models: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per declared shop test: test, severity, failures, status."""
-    return quality_report(RETAIL_CHECKS, models)
+def retail_quality_report(models: Mapping[str, DataFrame], counted: Mapping[str, int] | None = None) -> DataFrame:
+    """One row per declared shop test: test, severity, failures, status; ``counted`` as in :func:`quality_report`."""
+    return quality_report(RETAIL_CHECKS, models, counted)
 
 
 def duplicate_supply_keys(supplies: DataFrame) -> DataFrame:

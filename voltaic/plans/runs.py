@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from voltaic.operators.materialize import stage
-from voltaic.operators.quality import QualityGateError, enforce
+from voltaic.operators.quality import CheckedWriter, QualityGateError, enforce
 from voltaic.plans import advice, demand, energy, energy_gate, ingest, landing, retail
 from voltaic.sources import payloads as pl
 from voltaic.sources.seeds import SEED_SCHEMAS, read_seeds
@@ -100,6 +100,7 @@ def energy_refresh_run(
         run.log.add(step, "ok", sum(taken.values()), ", ".join(f"{name}: {rows}" for name, rows in taken.items()))
 
     stored: dict[str, DataFrame] = {}
+    writer = CheckedWriter(energy_gate.ENERGY_CHECKS, lambda df, name: replace_table(df, run.table(name)))
     step = "models"
     if run.done(step):
         run.log.add(step, "skipped", detail="finished earlier")
@@ -110,12 +111,12 @@ def energy_refresh_run(
             materialize=lambda df, name: replace_table(df, run.table(f"work/{name}")),
         )
         for name, df in models.items():
-            stored[name] = publish(replace_table(df, run.table(name)), name)
+            stored[name] = publish(writer(df, name), name)
         run.finish(step)
         run.log.add(step, "ok", stored["resilience_scores"].count(), "score rows")
 
     step = "quality_gate"
-    report = replace_table(energy_gate.energy_quality_gate(stored), run.table("energy_quality_gate"))
+    report = replace_table(energy_gate.energy_quality_gate(stored, writer.failures), run.table("energy_quality_gate"))
     try:
         result = enforce(report)
         run.log.add(step, "ok", len(result.rows), "tests passed or warned")
@@ -153,12 +154,13 @@ def publish_recommendations(
     the stored table is left as it was and the failure is logged.
     """
     tables = Tables(spark, root)
-    models = energy.energy_models(tables.indicators, tables.climate, tables.displacement, materialize=stage)
+    writer = CheckedWriter(energy_gate.ENERGY_CHECKS, stage)
+    models = energy.energy_models(tables.indicators, tables.climate, tables.displacement, writer)
     recs = advice.deployment_recommendations(
         models["deployment_targets"], models["resilience_scores"], run_timestamp(run_ts)
     )
     try:
-        enforce(energy_gate.energy_quality_gate(models))
+        enforce(energy_gate.energy_quality_gate(models, writer.failures))
     except QualityGateError as err:
         log.warning("recommendations table not replaced: %s", err)
         return recs
@@ -187,7 +189,8 @@ def retail_build_run(spark: SparkSession, raw: dict[str, DataFrame], warehouse:
     tables.  Returns the data-test report over what was published.
     """
     base = warehouse.rstrip("/")
-    models = retail.RetailModels(raw, lambda df, name: replace_table(df, f"{base}/tables/{name}"))
+    writer = CheckedWriter(retail.RETAIL_CHECKS, lambda df, name: replace_table(df, f"{base}/tables/{name}"))
+    models = retail.RetailModels(raw, writer)
     published: dict[str, DataFrame] = {}
     for name in SEED_SCHEMAS:
         publish(raw[name], name)
@@ -199,4 +202,4 @@ def retail_build_run(spark: SparkSession, raw: dict[str, DataFrame], warehouse:
     published["supply_cost_per_product"] = models["supply_cost_per_product"]
     for name in MART_TABLES:
         published[name] = publish(models[name], name)
-    return replace_table(retail.retail_quality_report(published), f"{base}/tables/retail_quality_report")
+    return replace_table(retail.retail_quality_report(published, writer.failures), f"{base}/tables/retail_quality_report")
