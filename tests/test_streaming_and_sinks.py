@@ -60,6 +60,21 @@ def test_replayed_batch_does_not_count_twice(spark):
     assert m.days_recorded == 2 and m.avg_max_temp_c == 21.0
 
 
+def test_merged_pieces_give_the_same_months(spark, tmp_path):
+    source, paths = str(tmp_path / "in"), weather.WeatherStreamPaths.under(str(tmp_path))
+    rows = [_row(k, f"s{k % 2}", 1 + k // 2, 20.0 + k, k) for k in range(5)]
+    for row in rows:
+        _daily(spark, [row]).write.mode("append").parquet(source)
+        weather.start_weather_stream(spark, source, paths, merge_every=2).awaitTermination()
+    assert {r[0] for r in read_current(spark, paths.merged_pieces).select(weather.BATCH).collect()} == {3}
+    assert {r[0] for r in weather.monthly_parts(spark, paths).select(weather.BATCH).collect()} == {3, 4}
+    expected = energy.monthly_climate(energy.kept_climate(_daily(spark, rows))).collect()
+    assert weather.live_monthly_climate(spark, paths).collect() == expected
+    # A merge that is run again, as after a stop, changes nothing.
+    weather.merge_pieces(spark, paths, 4)
+    assert weather.live_monthly_climate(spark, paths).collect() == expected
+
+
 def test_append_new_keys_is_idempotent(spark):
     target = tempfile.mkdtemp(prefix="append-") + "/t"
     df = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")

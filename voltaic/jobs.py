@@ -73,6 +73,13 @@ def displacement_rates(spark: SparkSession, root: str) -> DataFrame:
     return publish(df, "displacement_rates")
 
 
+def displacement_burden(spark: SparkSession, root: str) -> DataFrame:
+    """Displacement counts as a share of the last population known by their year, with the age of that figure."""
+    t = _tables(spark, root)
+    ind = energy.kept_indicators(t.indicators, [energy.POPULATION_CODE])
+    return energy.displacement_burden(energy.kept_displacement(t.displacement), ind)
+
+
 def resilience_scores(spark: SparkSession, root: str) -> DataFrame:
     """Scores per (area, name, year); stored as the table ``resilience_scores``."""
     return publish(_scores(_tables(spark, root)), "resilience_scores")

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltaic.functions.numeric import clamp, dlit, exact, exact_mean, round_half_up, rounded_ratio
+from voltaic.operators.asof import join_last_known
 from voltaic.operators.dedupe import first_per_key, first_per_key_keep_nulls
 from voltaic.operators.ranking import global_rank, latest_per_key
 
@@ -246,6 +247,27 @@ def displacement_rates(kept_disp: DataFrame, kept_ind: DataFrame) -> DataFrame:
     return as_doubles(displacement_rates_exact(kept_disp, kept_ind), ["displacement_rate_pct"])
 
 
+def displacement_burden(kept_disp: DataFrame, kept_ind: DataFrame) -> DataFrame:
+    """Displaced people as a share of the last population known by that year, and how old that figure is.
+
+    Counts of displaced people often appear before the year's population does;
+    the plain yearly rate is then NULL just where it is needed most.
+    """
+    known = population_by_year(kept_ind).where("population is not null")
+    rows = join_last_known(kept_disp, known, "country_code", "year", ["population"])
+    rate = rounded_ratio(F.col("total_displaced").cast("decimal(20,0)") * 100, F.col("population"), 4)
+    return rows.select(
+        "country_code",
+        "country_name",
+        F.col("year").cast("int").alias("year"),
+        F.col("total_displaced").cast("bigint").alias("total_displaced"),
+        "population",
+        F.col("year_known").cast("int").alias("population_year"),
+        (F.col("year") - F.col("year_known")).cast("int").alias("years_old"),
+        F.when(F.col("population") != 0, rate).cast("double").alias("displacement_rate_pct"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Scores
 

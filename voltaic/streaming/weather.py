@@ -18,6 +18,11 @@ recorded in the checkpoint) produces the same files instead of duplicates.
 The checkpoint records which input files were consumed, so a restart
 continues where it stopped.  Monthly climate is the sum of the pieces per
 month; a late row adds a piece to an old month and so updates it.
+
+Every ``MERGE_EVERY`` batches the pieces of all finished batches are added up
+into one table, so that reading the monthly climate costs the same however long
+the stream has run.  Finished batches never change, so a stop during a merge
+loses nothing: the last complete merge stays in force.
 """
 
 from __future__ import annotations
@@ -31,10 +36,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from voltaic.operators.dedupe import first_per_key
 from voltaic.plans import energy
-from voltaic.sources.sinks import without_keys
+from voltaic.sources.sinks import path_exists, read_current, replace_table, without_keys
 
 BATCH = "_batch"
 MONTH = "_month"
+MERGE_EVERY = 50
 
 CLIMATE_SCHEMA = T.StructType(
     [
@@ -61,17 +67,12 @@ class WeatherStreamPaths:
     landed: str
     monthly_pieces: str
     checkpoint: str
+    merged_pieces: str
 
     @classmethod
     def under(cls, folder: str) -> WeatherStreamPaths:
         base = folder.rstrip("/")
-        return cls(f"{base}/landed_daily", f"{base}/monthly_pieces", f"{base}/_checkpoint")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+        return cls(f"{base}/landed_daily", f"{base}/monthly_pieces", f"{base}/_checkpoint", f"{base}/merged_pieces")
 
 
 def _write_batch(df: DataFrame, batch_id: int, path: str, *parts: str) -> None:
@@ -85,24 +86,42 @@ def _landed(spark: SparkSession, paths: WeatherStreamPaths) -> DataFrame:
     return spark.read.schema(LANDED_SCHEMA).parquet(paths.landed)
 
 
-def land_batch(batch: DataFrame, batch_id: int, paths: WeatherStreamPaths, monthly: bool) -> None:
+def monthly_parts(spark: SparkSession, paths: WeatherStreamPaths) -> DataFrame:
+    """Pieces that add up to all landed rows: the last merged ones, and those of later batches."""
+    pieces = spark.read.parquet(paths.monthly_pieces)
+    if not path_exists(spark, paths.merged_pieces):
+        return pieces
+    merged = read_current(spark, paths.merged_pieces)
+    upto = merged.agg(F.coalesce(F.max(BATCH), F.lit(-1))).first()[0]
+    return pieces.where(F.col(BATCH) > upto).unionByName(merged)
+
+
+def merge_pieces(spark: SparkSession, paths: WeatherStreamPaths, batch_id: int) -> None:
+    """Add up the pieces of all batches before ``batch_id``, which are finished."""
+    earlier = monthly_parts(spark, paths).where(F.col(BATCH) < batch_id).drop(BATCH)
+    replace_table(energy.combine_monthly_partials(earlier).withColumn(BATCH, F.lit(batch_id - 1)), paths.merged_pieces)
+
+
+def land_batch(batch: DataFrame, batch_id: int, paths: WeatherStreamPaths, monthly: bool, merge_every: int = MERGE_EVERY) -> None:
     """Process one micro-batch; safe to run again for the same ``batch_id``.
 
     Landed rows are partitioned by month, and a batch reads the keys of its
     own months only.
     """
     spark = batch.sparkSession
+    if monthly and batch_id and batch_id % merge_every == 0 and path_exists(spark, paths.monthly_pieces):
+        merge_pieces(spark, paths, batch_id)
     month = (F.year("date") * 100 + F.month("date")).cast("int")
     rows = batch.select(*CLIMATE_COLUMNS, month.alias(MONTH)).filter(F.col("date").isNotNull())
     months = [r[0] for r in rows.select(MONTH).distinct().collect()]
     if not months:
         return
     first = first_per_key(rows, energy.CLIMATE_KEY)
-    if _exists(spark, paths.landed):
+    if path_exists(spark, paths.landed):
         earlier = _landed(spark, paths).filter(F.col(MONTH).isin(months) & (F.col(BATCH) != batch_id))
         first = without_keys(first, earlier, energy.CLIMATE_KEY)
     _write_batch(first, batch_id, paths.landed, MONTH)
-    if monthly and _exists(spark, paths.landed):
+    if monthly and path_exists(spark, paths.landed):
         written = _landed(spark, paths).filter(F.col(MONTH).isin(months) & (F.col(BATCH) == batch_id))
         _write_batch(energy.monthly_partials(written.drop(BATCH, MONTH)), batch_id, paths.monthly_pieces)
 
@@ -115,6 +134,7 @@ def start_weather_stream(
     files_per_batch: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    merge_every: int = MERGE_EVERY,
 ) -> StreamingQuery:
     """Start the landing stream over Parquet files arriving in ``source``.
 
@@ -126,7 +146,7 @@ def start_weather_stream(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(source)
-    writer = stream.writeStream.foreachBatch(lambda df, bid: land_batch(df, bid, paths, monthly)).option(
+    writer = stream.writeStream.foreachBatch(lambda df, bid: land_batch(df, bid, paths, monthly, merge_every)).option(
         "checkpointLocation", paths.checkpoint
     )
     if available_now:
@@ -138,16 +158,16 @@ def start_weather_stream(
 
 def landed_daily(spark: SparkSession, paths: WeatherStreamPaths) -> DataFrame:
     """The landed daily table: one row per (area, station, date), the first write."""
-    if not _exists(spark, paths.landed):
+    if not path_exists(spark, paths.landed):
         return spark.createDataFrame([], CLIMATE_SCHEMA)
     return _landed(spark, paths).select(*CLIMATE_COLUMNS)
 
 
 def live_monthly_climate(spark: SparkSession, paths: WeatherStreamPaths) -> DataFrame:
     """Monthly climate over everything landed so far, from the monthly pieces."""
-    if not _exists(spark, paths.monthly_pieces):
+    if not path_exists(spark, paths.monthly_pieces):
         return energy.monthly_climate(spark.createDataFrame([], CLIMATE_SCHEMA))
-    pieces = spark.read.parquet(paths.monthly_pieces).drop(BATCH)
+    pieces = monthly_parts(spark, paths).drop(BATCH)
     return energy.as_doubles(
         energy.finish_monthly(energy.combine_monthly_partials(pieces)), energy.MEASURES.values()
     )
