@@ -17,6 +17,7 @@ keep a row each.  An empty table gives an empty result.  Spans count characters
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import product
 from re import _parser as regex_tree
@@ -52,6 +53,7 @@ MORE_RULES = (
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
 )
 MOST_ALTERNATIVES = 64
+BLOCK_MATCHES = 256
 
 
 def trigram_query(pattern: str) -> list[frozenset[str]] | None:
@@ -116,25 +118,47 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...], id_col: str = "doc_id",
 
 
 def find_spans(text: Column, rule: Rule, rank: int) -> Column:
-    """Matches of a rule in a text as an array of (start, rank, end, kind)."""
+    """Matches of a rule in a text as an array of (start, rank, end, kind).
+
+    Positions are first counted within blocks of ``BLOCK_MATCHES`` matches and then
+    moved by what stands before each block, so work grows with the matches and not
+    with their square.
+    """
     pattern = F.lit(rule.pattern)
     matches = F.regexp_extract_all(text, pattern, F.lit(0))
     sized = F.regexp_extract_all(text, pattern, F.lit(rule.group)) if rule.group else matches
     # Between the matches lies what a split leaves, so lengths add up to positions.
     parts = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"), matches.alias("match"), sized.alias("sized"))
     kind = "array<struct<start:bigint,rank:int,end:bigint,kind:string>>"
+    none = F.array().cast(kind)
+
+    def span(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind"))
 
     def step(seen: Column, part: Column) -> Column:
         start = seen["at"] + F.char_length(part["gap"])
         end = start + F.coalesce(F.char_length(part["match"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind"))
         keep = F.coalesce(F.char_length(part["sized"]) >= rule.least, F.lit(False))
-        spans = F.when(keep, F.concat(seen["spans"], F.array(span))).otherwise(seen["spans"])
+        spans = F.when(keep, F.concat(seen["spans"], F.array(span(start, end)))).otherwise(seen["spans"])
         return F.struct(end.cast("long").alias("at"), spans.cast(kind).alias("spans"))
 
-    none = F.array().cast(kind)
-    found = F.aggregate(parts, F.struct(F.lit(0).cast("long").alias("at"), none.alias("spans")), step, lambda seen: seen["spans"])
-    return F.when(text.rlike(rule.pattern), found).otherwise(none)
+    def blocks(parts: Column) -> Column:
+        first = F.sequence(F.lit(1), F.size(parts), F.lit(BLOCK_MATCHES))
+        start = F.struct(F.lit(0).cast("long").alias("at"), none.alias("spans"))
+        return F.transform(first, lambda k: F.aggregate(F.slice(parts, k, F.lit(BLOCK_MATCHES)), start, step))
+
+    def moved(blocks: Column) -> Column:
+        before = F.aggregate(blocks, F.array(F.lit(0).cast("long")), lambda ends, b: F.concat(ends, F.array(F.element_at(ends, -1) + b["at"])))
+        shift = lambda b, by: F.transform(b["spans"], lambda s: span(s["start"] + by, s["end"] + by))
+        return F.flatten(F.zip_with(blocks, F.slice(before, F.lit(1), F.size(blocks)), shift))
+
+    found = _bound(_bound(parts, blocks), moved)
+    return F.when(text.rlike(rule.pattern), found.cast(kind)).otherwise(none)
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def scan(
