@@ -130,7 +130,8 @@ def test_stages_take_odd_documents(spark, docs, data_dir):
     for name, apply in corpus_pipeline.STAGES[:-1]:
         left = apply(spark, odd, root)
         assert left.columns == stored.columns, name
-        kept = {r.doc_id for r in left.select("doc_id").collect()}
-        # Texts without words can't be judged or repeated, so they stay.
-        assert {1, 3, 4, 5, 8, None} <= kept, name
+        kept = ids(left.select("doc_id").collect())
+        assert kept <= EVERY, name
+        # The quality stage judges texts without words by their site, which is a poor one here; later stages leave them alone.
+        assert name == "quality" or {1, 3, 4, 5, 8, None} <= set(kept), name
         assert apply(spark, odd.limit(0), root).count() == 0, name
