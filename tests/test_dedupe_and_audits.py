@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from voltaic.operators.dedupe import first_per_key, first_per_key_keep_nulls
-from voltaic.plans import audits
+from voltaic.plans import audits, energy
 
 SCHEMA = "id long, k1 string, k2 int, v double, ingested_at timestamp_ntz"
 
@@ -90,3 +90,18 @@ def test_area_name_conflicts_sorted_by_code_point(spark):
     b = spark.createDataFrame([("A", "alpha"), ("A", "Alpha"), ("B", "Same")], "country_code string, country_name string")
     rows = audits.area_name_conflicts(a, b).collect()
     assert [(r.country_code, r.names, r.name_list) for r in rows] == [("A", 4, "Alpha | Alpha  | Zeta | alpha")]
+
+
+def test_kept_days_of_a_month_lie_together(spark):
+    days = spark.range(600).selectExpr(
+        "id", "concat('C', id % 3) country_code", "'name' country_name", "concat('s', id % 5) city", "date_add(date'2024-01-01', int(id div 5)) date", "timestamp_ntz'2024-06-01 00:00:00' ingested_at"
+    )
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        kept = energy.kept_climate(days).withColumn("task", F.spark_partition_id())
+        tasks = kept.groupBy("country_code", F.month("date")).agg(F.count_distinct("task").alias("tasks"), F.count("*").alias("n")).collect()
+    finally:
+        spark.conf.set(name, before)
+    assert {r.tasks for r in tasks} == {1} and sum(r.n for r in tasks) == 600

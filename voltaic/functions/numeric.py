@@ -29,6 +29,22 @@ def dlit(text: str) -> Column:
     return F.lit(Decimal(text))
 
 
+def exact_sum(col: Column | str) -> Column:
+    """The sum of the decimal values of numbers as written; NULL without numbers.
+
+    Numbers below a million with at most four decimals, which most measured
+    values are, add up as whole ten-thousandths: as exact, and much faster.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    units = F.rint(c * 10_000)
+    short = (F.abs(c) < 1_000_000) & (units / 10_000 == c)
+    whole = F.sum(F.when(short, units.cast("bigint"))).cast("decimal(20,0)") * dlit("0.0001")
+    rest = F.sum(F.when(~short, exact(c)))
+    zero = F.lit(0).cast("decimal(37,18)")
+    total = F.coalesce(whole.cast("decimal(37,18)"), zero) + F.coalesce(rest.cast("decimal(37,18)"), zero)
+    return F.when(F.count(c) > 0, total).cast("decimal(38,18)")
+
+
 def round_half_up(col: Column, places: int) -> Column:
     """Round a decimal half away from zero (Spark's ``round`` on decimals)."""
     return F.round(col, places)

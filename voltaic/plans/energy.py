@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltaic.functions.numeric import clamp, dlit, exact, exact_mean, round_half_up, rounded_ratio
+from voltaic.functions.numeric import clamp, dlit, exact, exact_mean, exact_sum, round_half_up, rounded_ratio
 from voltaic.operators.asof import join_last_known
 from voltaic.operators.dedupe import first_per_key, first_per_key_keep_nulls
 from voltaic.operators.ranking import global_rank, latest_per_key
@@ -82,9 +82,15 @@ def kept_indicators(raw_indicators: DataFrame, codes: list[str] | None = None) -
 
 
 def kept_climate(raw_climate: DataFrame) -> DataFrame:
-    """One daily row per (code, station, date): the first one loaded; undated rows dropped."""
-    df = raw_climate.filter(F.col("date").isNotNull())
-    return first_per_key(df, CLIMATE_KEY)
+    """One daily row per (code, station, date): the first one loaded; undated rows dropped.
+
+    The rows of an area's month go to one task, so that sums per day, month or year
+    taken from the kept rows are complete there, and only the sums move again.
+    """
+    df = raw_climate.filter(F.col("date").isNotNull()).withColumn("_month", F.trunc("date", "month"))
+    # Rows are sorted by key there; numbers that differ between keys compare faster than their texts.
+    together = df.repartition("country_code", "_month").withColumn("_hash", F.xxhash64(*CLIMATE_KEY))
+    return first_per_key(together, ["_hash", *CLIMATE_KEY, "_month"]).drop("_hash", "_month")
 
 
 def kept_displacement(raw_displacement: DataFrame) -> DataFrame:
@@ -131,7 +137,7 @@ def monthly_partials(kept: DataFrame) -> DataFrame:
     )
     aggs = []
     for src in MEASURES:
-        aggs.append(F.sum(exact(src)).cast("decimal(38,18)").alias(f"{src}__sum"))
+        aggs.append(exact_sum(src).alias(f"{src}__sum"))
         aggs.append(F.count(src).cast("bigint").alias(f"{src}__n"))
     aggs.append(F.count(F.lit(1)).cast("bigint").alias("days_recorded"))
     return grouped.agg(*aggs)
