@@ -7,8 +7,10 @@ import os
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from tests.energy_tables import write_tables
 from voltaic import jobs
-from voltaic.plans import demand, impact, reports
+from voltaic.plans import demand, impact, ingest, reports
+from voltaic.sources.tables import Tables
 
 TARGET = "country_code string, country_name string, year int, resilience_priority_score double, deployment_priority_rank int, priority_tier string"
 
@@ -62,3 +64,10 @@ def test_backtest_beats_a_flat_mean(spark, sf001):
     ).first()
     assert total.model_error <= 0.85 * total.flat_error
     assert 0.90 <= total.coverage <= 0.99
+
+
+def test_only_landed_days_are_compared(spark, tmp_path):
+    t = Tables(spark, write_tables(spark, tmp_path / "tables"))
+    new = ingest.new_rows(t.payloads, t.climate, "weather")
+    assert [(r.city, str(r.date)) for r in new.collect()] == [("b1", "2023-05-03")]
+    assert "LeftSemi" in new._jdf.queryExecution().optimizedPlan().toString()

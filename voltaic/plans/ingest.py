@@ -92,9 +92,15 @@ def decoded_keys(payloads: DataFrame, source: str) -> DataFrame:
 
 
 def new_rows(payloads: DataFrame, target: DataFrame, source: str) -> DataFrame:
-    """Decoded records whose key no row of ``target`` has (exact comparison, NULL equals NULL)."""
+    """Decoded records whose key no row of ``target`` has (exact comparison, NULL equals NULL).
+
+    Landed weather covers few of the days stored, and only rows of those days are compared.
+    """
     keys = KEYS[source]
     chosen = decoded_keys(payloads, source)
+    if source == pl.WEATHER:
+        landed = _decoded(payloads, source).select("date").distinct()
+        target = target.select(*keys).join(F.broadcast(landed), "date", "left_semi")
     return _typed(without_keys(chosen, target, keys), _COLUMNS[source])
 
 
