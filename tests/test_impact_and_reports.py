@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.energy_tables import write_tables
 from voltaic import jobs
-from voltaic.plans import demand, impact, ingest, reports
+from voltaic.plans import demand, energy, impact, ingest, reports
 from voltaic.sources.tables import Tables
 
 TARGET = "country_code string, country_name string, year int, resilience_priority_score double, deployment_priority_rank int, priority_tier string"
@@ -66,6 +66,14 @@ def test_backtest_beats_a_flat_mean(spark, sf001):
     assert 0.90 <= total.coverage <= 0.99
 
 
+def test_report_of_first_loads(spark, tmp_path):
+    rows = [(k, f"C{k % 4}", "name", "city", dt.date(2024, 1, 1 + k % 28), dt.datetime(2024, 3, 1)) for k in range(84)]
+    df = spark.createDataFrame(rows, "id long, country_code string, country_name string, city string, date date, ingested_at timestamp_ntz").repartition(6)
+    stored = reports.write_report(df, "weather", str(tmp_path), energy.first_daily_rows)
+    expected = sorted(rows[:28], key=lambda r: (r[1], r[4]))
+    assert [(r.position, r.id) for r in stored.orderBy("position").collect()] == [(n, r[0]) for n, r in enumerate(expected, 1)]
+
+
 def test_only_landed_days_are_compared(spark, tmp_path):
     t = Tables(spark, write_tables(spark, tmp_path / "tables"))
     new = ingest.new_rows(t.payloads, t.climate, "weather")

@@ -91,9 +91,11 @@ def deployment_targets(spark: SparkSession, root: str) -> DataFrame:
     return _stored(targets, root, "deployment_targets")
 
 
-def _scores(t: Tables) -> DataFrame:
+def _scores(t: Tables, daily: DataFrame | None = None) -> DataFrame:
     """The stored table ``resilience_scores``, rebuilt first if a raw table changed since.
 
+    ``daily`` are the kept rows of the daily weather, from callers that have them stored.
+
     Every panel reads the scores, and only a rebuild reads the daily weather.
     The state of the raw tables is noted once the scores are stored, together with
     the version it belongs to, so a rebuild that was stopped is done again.
@@ -104,14 +106,15 @@ def _scores(t: Tables) -> DataFrame:
     version = read_text(t.spark, f"{table}/_current")
     if version and read_text(t.spark, note) == f"{state} {version}":
         return read_current(t.spark, table)
-    scores = replace_table(energy.score_chain(t.indicators, t.climate, t.displacement), table)
+    pieces = None if daily is None else energy.monthly_partials(daily)
+    scores = replace_table(energy.score_chain(t.indicators, t.climate, t.displacement, monthly_pieces=pieces), table)
     write_text(t.spark, note, f"{state} {read_text(t.spark, f'{table}/_current')}")
     return scores
 
 
-def _scores_and_targets(t: Tables):
+def _scores_and_targets(t: Tables, daily: DataFrame | None = None):
     """The stored scores and the targets that follow from them."""
-    scores = _scores(t)
+    scores = _scores(t, daily)
     return scores, energy.deployment_targets(scores)
 
 
@@ -181,17 +184,19 @@ def forecast_comparison(spark: SparkSession, root: str, codes: list[str] | None
 def dashboard_reports(spark: SparkSession, root: str) -> DataFrame:
     """Store the dashboard's five tables as reports in reading order; return the place of every row."""
     t = _tables(spark, root)
-    scores, targets = _scores_and_targets(t)
-    daily = stage(energy.kept_climate(t.climate), "daily")
+    folder = f"{_warehouse(spark, root)}/reports"
+    # The weather report holds the kept daily rows, so the other reports read those.
+    weather = reports.write_report(t.climate.where("date is not null"), "weather", folder, energy.first_daily_rows)
+    daily = weather.drop("position")
+    scores, targets = _scores_and_targets(t, daily)
     tables = {
         "targets": targets,
         "recommendations": advice.deployment_recommendations(targets, scores, run_timestamp()),
         "scores": scores,
-        "forecast": demand.demand_forecast(daily, materialize=stage),
-        "weather": daily,
+        "forecast": stage(demand.demand_forecast(daily, materialize=stage), "forecast"),
     }
-    folder = f"{_warehouse(spark, root)}/reports"
-    return reports.report_index({name: reports.write_report(df, name, folder) for name, df in tables.items()})
+    written = {name: reports.write_report(df, name, folder) for name, df in tables.items()}
+    return reports.report_index({**written, "weather": weather})
 
 
 # ---------------------------------------------------------------------------

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from voltaic.operators.materialize import stage
 
@@ -75,3 +77,30 @@ def row_number_within(df: DataFrame, group: Sequence[str], order: Sequence[str],
     )
     same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys))
     return numbered.join(before, same).select(*df.columns, (F.col("_before") + F.col("_place")).cast(kind).alias(out))
+
+
+@contextmanager
+def numbered_in_order(
+    df: DataFrame, order: Sequence[str], out: str, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> Iterator[DataFrame]:
+    """All rows sorted by ``order`` and numbered from 1 in the bigint column ``out``, for one write within the block.
+
+    The rows move once, into sorted slices that are kept on the executors' disks
+    until the block ends.  A row's number is its place in its slice plus the rows
+    of earlier slices.  Ties in ``order`` are numbered in an unspecified order.
+
+    ``keep`` chooses among rows that are equal in ``order``, such as the first of
+    each key.  It runs once they lie in one slice, so it moves no row again.
+    """
+    # The id holds the slice in its upper bits and the place in the slice in the lower 33.
+    ranged = keep(df.repartitionByRange(*order)).sortWithinPartitions(*order).withColumn("_id", F.monotonically_increasing_id())
+    ranged = ranged.persist(StorageLevel.DISK_ONLY)
+    try:
+        part = F.shiftright("_id", 33)
+        earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        sizes = ranged.groupBy(part.alias("_slice")).agg(F.count(F.lit(1)).alias("_n"))
+        before = sizes.select("_slice", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+        place = F.col("_id").bitwiseAND((1 << 33) - 1) + 1
+        yield ranged.join(F.broadcast(before), part == F.col("_slice")).select(*df.columns, (F.col("_before") + place).alias(out))
+    finally:
+        ranged.unpersist()

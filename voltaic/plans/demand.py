@@ -3,6 +3,8 @@ calendar and the per-area forecast."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -94,11 +96,12 @@ def future_calendar(kept_climate: DataFrame, horizon: int = HORIZON_DAYS) -> Dat
     return _calendar_from_days(_per_day(kept_climate), horizon)
 
 
-def _calendar_from_days(days: DataFrame, horizon: int) -> DataFrame:
+def _calendar_from_days(days: DataFrame, horizon: int, values: Sequence[str] = ()) -> DataFrame:
     """The calendar from a per-(area, date) table with ``_name``, the smallest name that day.
 
-    One pass over the per-day rows: each observed date gives itself, and the
-    last observed date also gives the ``horizon`` days after it.
+    One pass over the per-day rows: each observed date gives itself with its
+    ``values`` (doubles), and the last observed date also gives the ``horizon``
+    days after it, where they are NULL.
     """
     w = Window.partitionBy("country_code")
     hist = days.select(
@@ -106,15 +109,17 @@ def _calendar_from_days(days: DataFrame, horizon: int) -> DataFrame:
         F.min(F.struct("date", "_name")).over(w).getField("_name").alias("country_name"),
         F.col("date").alias("_date"),
         F.max("date").over(w).alias("_last"),
+        *values,
     )
-    own = F.array(F.struct(F.col("_date").alias("forecast_date"), F.lit(True).alias("is_historical")))
+    own = F.array(F.struct(F.col("_date").alias("forecast_date"), F.lit(True).alias("is_historical"), *values))
+    unknown = [F.lit(None).cast("double").alias(c) for c in values]
     ahead = F.transform(
         F.sequence(F.date_add("_last", 1), F.date_add("_last", horizon)),
-        lambda d: F.struct(d.alias("forecast_date"), F.lit(False).alias("is_historical")),
+        lambda d: F.struct(d.alias("forecast_date"), F.lit(False).alias("is_historical"), *unknown),
     )
     dates = F.when(F.col("_date") == F.col("_last"), F.concat(own, ahead)).otherwise(own)
     return hist.select("country_code", "country_name", F.explode(dates).alias("_d")).select(
-        "country_code", "country_name", "_d.forecast_date", "_d.is_historical"
+        "country_code", "country_name", "_d.*"
     )
 
 
@@ -168,7 +173,7 @@ def demand_forecast(
     The daily rows are reduced once to :func:`daily_demand_sums` (one row per
     area and date); the global mean temperature, the calendar and the
     per-day (count, sum, sum of squares) of the demand index all come from
-    that small table, which ``materialize`` may store since three branches
+    that small table, which ``materialize`` may store since two branches
     read it.  One grouped pandas call per area then fits and predicts;
     historical rows hold fitted values.
 
@@ -184,7 +189,8 @@ def demand_forecast(
     zero = F.lit(0.0)
     stats = days.crossJoin(F.broadcast(mean)).select(
         "country_code",
-        F.col("date").alias("forecast_date"),
+        "_name",
+        "date",
         F.col("_rows").cast("double").alias("n"),
         (F.coalesce(F.col("_known_s1"), zero) + F.coalesce(F.col("_rest_s1"), zero) + F.lit(1.5) * mt * missing).alias("s1"),
         (
@@ -194,12 +200,9 @@ def demand_forecast(
             + F.lit(2.25) * mt * mt * missing
         ).alias("s2"),
     )
-    cal = _calendar_from_days(days, horizon)
     if codes is not None:
-        chosen = codes.select("country_code").distinct()
-        stats = stats.join(chosen, on="country_code", how="left_semi")
-        cal = cal.join(chosen, on="country_code", how="left_semi")
-    rows = cal.join(stats, on=["country_code", "forecast_date"], how="left").select(
+        stats = stats.join(codes.select("country_code").distinct(), on="country_code", how="left_semi")
+    rows = _calendar_from_days(stats, horizon, ["n", "s1", "s2"]).select(
         "country_code",
         "country_name",
         F.unix_date("forecast_date").cast("bigint").alias("day"),

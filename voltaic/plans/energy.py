@@ -93,6 +93,11 @@ def kept_climate(raw_climate: DataFrame) -> DataFrame:
     return first_per_key(together, ["_hash", *CLIMATE_KEY, "_month"]).drop("_hash", "_month")
 
 
+def first_daily_rows(dated: DataFrame) -> DataFrame:
+    """The rows that :func:`kept_climate` keeps, from dated rows that are already placed by area, date and station."""
+    return first_per_key(dated, ["country_code", "date", "city"])
+
+
 def kept_displacement(raw_displacement: DataFrame) -> DataFrame:
     """One displacement row per (code, year), the first loaded; rows without a year all stay."""
     return first_per_key_keep_nulls(raw_displacement, DISPLACEMENT_KEY, "year")
@@ -422,9 +427,13 @@ def score_chain(
     raw_climate: DataFrame,
     raw_displacement: DataFrame,
     materialize=None,
+    monthly_pieces: DataFrame | None = None,
 ) -> DataFrame:
     """Raw tables to the published resilience scores.
 
+    Callers that have the :func:`monthly_partials` of the daily table already
+    give them as ``monthly_pieces``; the daily table is then not read.
+
     ``materialize`` (e.g. :func:`voltaic.operators.materialize.stage`) is
     applied to the scores, for callers that read them along several
     branches.  Everything upstream is read once by the scores, so it runs
@@ -433,8 +442,8 @@ def score_chain(
     m = materialize or (lambda df, name="": df)
     ind = kept_indicators(raw_indicators, list(PANEL_INDICATORS))
     panel = energy_access_by_year(ind)
-    monthly = monthly_climate_exact(kept_climate(raw_climate))
-    annual = annual_climate_exact(monthly)
+    pieces = monthly_partials(kept_climate(raw_climate)) if monthly_pieces is None else monthly_pieces
+    annual = annual_climate_exact(finish_monthly(pieces))
     rates = displacement_rates_exact(kept_displacement(raw_displacement), ind)
     return m(resilience_scores(panel, annual, rates), "resilience_scores")
 

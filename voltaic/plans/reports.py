@@ -7,13 +7,13 @@ pulled into the driver to be reshaped.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltaic.operators.ranking import row_number_within
+from voltaic.operators.ranking import numbered_in_order
 from voltaic.sources.sinks import replace_table
 
 COMPONENTS = [
@@ -158,10 +158,14 @@ READING_ORDERS = {
 }
 
 
-def write_report(df: DataFrame, name: str, folder: str) -> DataFrame:
-    """Store a report in reading order with each row's ``position``; its files in name order give the rows in order."""
-    numbered = row_number_within(df, [], READING_ORDERS[name][0], "position", "bigint")
-    return replace_table(numbered.orderBy("position"), f"{folder.rstrip('/')}/{name}")
+def write_report(df: DataFrame, name: str, folder: str, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """Store a report in reading order with each row's ``position``; its files in name order give the rows in order.
+
+    ``df`` should be stored, as drawing the bounds of the sort reads it once more.
+    ``keep`` may choose among rows in the same place, see :func:`numbered_in_order`.
+    """
+    with numbered_in_order(df, READING_ORDERS[name][0], "position", keep) as numbered:
+        return replace_table(numbered, f"{folder.rstrip('/')}/{name}")
 
 
 def report_index(reports: Mapping[str, DataFrame]) -> DataFrame:
