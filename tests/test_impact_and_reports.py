@@ -79,3 +79,10 @@ def test_only_landed_days_are_compared(spark, tmp_path):
     new = ingest.new_rows(t.payloads, t.climate, "weather")
     assert [(r.city, str(r.date)) for r in new.collect()] == [("b1", "2023-05-03")]
     assert "LeftSemi" in new._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_impact_chooses_daily_rows_once(spark, tmp_path, monkeypatch):
+    calls, keep = [], energy.kept_climate
+    monkeypatch.setattr(energy, "kept_climate", lambda raw: calls.append(raw) or keep(raw))
+    jobs.landing_impact(spark, write_tables(spark, tmp_path / "tables")).collect()
+    assert len(calls) == 1

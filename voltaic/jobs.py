@@ -498,8 +498,13 @@ def landing_impact(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     raw = {payloads.INDICATORS: t.indicators, payloads.WEATHER: t.climate, payloads.DISPLACEMENT: t.displacement}
     responses = payloads.parsed_once(t.payloads)
-    landed = [impact.with_landed(table, ingest.new_rows(responses, table, source)) for source, table in raw.items()]
-    before, after = (energy.deployment_targets(energy.score_chain(*tables, stage)) for tables in (raw.values(), landed))
+    new = {source: ingest.new_rows(responses, table, source) for source, table in raw.items()}
+    landed = [impact.with_landed(table, new[source]) for source, table in raw.items()]
+    # No landed day replaces a stored one, so its sums add to those of the stored days.
+    pieces = stage(energy.monthly_partials(energy.kept_climate(t.climate)), "monthly-pieces")
+    more = energy.combine_monthly_partials(pieces.unionByName(energy.monthly_partials(new[payloads.WEATHER])))
+    sides = [(raw.values(), pieces), (landed, more)]
+    before, after = (energy.deployment_targets(energy.score_chain(*tables, stage, monthly)) for tables, monthly in sides)
     return impact.compare_targets(before, after)
 
 
